@@ -54,12 +54,9 @@ class LatestVehicleState(LiveTable):
         return states.writeStream.outputMode("update").foreachBatch(self.absorb)
 
     def absorb(self, changed: DataFrame, batch: int) -> None:
-        # Spark commits the state only as the batch is read, so read all of it once, even on a replay.
-        changed.persist().count()
-        try:
-            self.stored("bucket").upsert(batch, changed, replace_by_key(VEHICLE))
-        finally:
-            changed.unpersist()
+        # Spark commits the state only as the batch is read, so it is read even when it is a replay.
+        table = self.stored("bucket")
+        table.upsert(batch, changed, replace_by_key(VEHICLE), touched=table.partitions_of(changed))
 
     def read(self) -> DataFrame:
         return self.stored("bucket").read().drop("bucket")
