@@ -1,7 +1,9 @@
-"""Comparing a Spark result with SQL run by DuckDB."""
+"""Inspecting Spark results, and comparing them with each other or with SQL run by DuckDB."""
 
+import io
 import math
 from collections.abc import Callable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -48,6 +50,22 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple], ordered
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def assert_same_result(actual: DataFrame, expected: DataFrame) -> None:
+    assert sorted(actual.dtypes) == sorted(expected.dtypes), f"got {actual.dtypes}, expected {expected.dtypes}"
+    assert_same_rows(tuples(actual), tuples(expected.select(*actual.columns)))
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def data_files(folder: Path | str) -> dict[str, int]:
+    """Each Parquet file below a folder with the time it was last written."""
+    return {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in Path(folder).rglob("*.parquet")}
+
+
 def assert_matches_definition(result: DataFrame, query: Callable, folder: str) -> None:
     """Check a result's column names, types and rows, and their order if the SQL ends in ORDER BY."""
     definition = sql_definition(query)

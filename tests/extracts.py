@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from timepoint.functions.clock import midnight_epoch
+from timepoint.functions.geo import METRES_PER_DEGREE
 from timepoint.schemas import FEED_TYPES, TABLE_COLUMNS
 
 ARROW_TYPES = {
@@ -23,6 +24,7 @@ ARROW_TYPES = {
     "date": pa.date32(),
 }
 
+NOON = midnight_epoch(dt.date(2026, 3, 10)) + 12 * 3600
 NAN, INFINITY = float("nan"), float("inf")
 URLS = ["https://a.example/rt", "https://b.example/?>>>~" + "x" * 80, " https://ö.example/ "]
 KEYS = [*(base64.urlsafe_b64encode(url.encode()).decode().rstrip("=") for url in URLS), "00123", "a=b/c d"]
@@ -47,6 +49,33 @@ def write_extract(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def march(day: int) -> dt.date:
+    return dt.date(2026, 3, day)
+
+
+def feed_row(day: int = 10, feed: str = "feed", **fields: object) -> dict:
+    """A row of any feed table, filed on a day of March 2026."""
+    return {"date": march(day), "base64url": feed, **fields}
+
+
+def ping(second: int | None, north_m: float = 0, east_m: float = 0, **fields: object) -> dict:
+    """A position of one bus, by default filed on 10 March and counting seconds from that day's noon UTC."""
+    timestamp = None if second is None else NOON + second
+    return feed_row(**{"vehicle_id": "bus", "timestamp": timestamp, **coordinates(north_m, east_m), **fields})
+
+
+def coordinates(north_m: float, east_m: float, names: tuple[str, str] = ("latitude", "longitude")) -> dict:
+    """A point near the equator, where a degree is equally long both ways."""
+    return dict(zip(names, (north_m / METRES_PER_DEGREE, 30 + east_m / METRES_PER_DEGREE)))
+
+
+def entry(number: int, **fields: object) -> dict:
+    """An inventory entry for the feed that `feed_row` uses."""
+    listed = {"url": "https://town.example/rt", "base64url": "feed", "feed_type": "vehicle_positions"}
+    covered = {"date_min": march(9), "date_max": march(11), "total_bytes": 3000}
+    return {"entry_no": number, "agency_id": "town", "agency_name": "Town", **listed, **covered, **fields}
+
+
 class AwkwardTables:
     def __init__(self, seed: int):
         self.random = random.Random(seed)

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint.catalog.feeds import with_agency
+from timepoint.enrichment.completed import complete_locations
 from timepoint.enrichment.gps_quality import grade_reports
 from timepoint.enrichment.reports import agency_locations, vehicle_reports
+from timepoint.enrichment.stop_relationship import stop_relationships
 from timepoint.enrichment.trip_matching import match_reports
 from timepoint.enrichment.trip_type import type_reports
 from timepoint.functions.clock import instant
@@ -46,6 +48,27 @@ def match_unassigned_trips(spark: SparkSession, folder: str) -> DataFrame:
     return _publish(unassigned, "trip_id_performed", "trip_id_scheduled", "service_date", "matched_by")
 
 
+def stop_schedule_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stop of each operated trip as Scheduled, Skipped, Added or Missing."""
+    extract = Extract(spark, folder)
+    return stop_relationships(
+        extract.positions, extract.trip_updates, extract.inventory, extract.scheduled_trips, extract.stop_times
+    )
+
+
+def completed_vehicle_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """The standard's vehicle locations with every column filled that the inputs allow."""
+    extract = Extract(spark, folder)
+    return complete_locations(
+        extract.positions,
+        extract.inventory,
+        extract.zones,
+        extract.scheduled_trips,
+        extract.stop_times,
+        extract.stops,
+    )
+
+
 def _reports(extract: Extract) -> DataFrame:
     return with_agency(vehicle_reports(extract.positions), extract.inventory, how="left")
 

@@ -20,7 +20,7 @@ class LocationTable:
         self._table = PartitionedTable(spark, path, ["service_date"])
 
     def merge(self, positions: DataFrame) -> bool:
-        """Merge the partitions of `positions` that are new, and say whether there were any."""
+        """Merge the new partitions of `positions`, which have row ids, and say whether there were any."""
         self._table.declare(_locations(positions).schema)
         batch = claim_new_partitions(self._table, positions)
         if batch:

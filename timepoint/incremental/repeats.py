@@ -14,7 +14,7 @@ def remove_repeats(spark: SparkSession, archive: str, feed_type: str) -> DataFra
     Affected partitions are found by shuffling row hashes. Only their rows are then compared in full and
     rewritten; the files of the others are not touched.
     """
-    rows = read_feed(spark, archive, feed_type).drop("_uuid")
+    rows = read_feed(spark, archive, feed_type)
     columns = FEED_COLUMNS[feed_type]
     # The hash skips nulls, so their places are hashed too.
     digest = F.xxhash64(*columns, *map(F.isnull, columns))

@@ -1,6 +1,6 @@
 """How long riders wait, measured from positions alone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.filters import present, seen_at_stop
@@ -50,7 +50,7 @@ def transfer_waits(positions: DataFrame, min_wait_s: int = 60, max_wait_s: int =
     arrivals = visits.groupBy(*stop, F.col("route_id").alias("from_route_id"), "arrived_at").count()
     departures = visits.select(*stop, F.col("route_id").alias("to_route_id"), "left_at").distinct()
 
-    def slot(second):
+    def slot(second: Column) -> Column:
         return F.floor(second / max_wait_s)
 
     slots_served = F.sequence(slot(F.col("left_at") - max_wait_s), slot(F.col("left_at") - min_wait_s))

@@ -1,6 +1,6 @@
 """Numbering and dropping the rows that share a key. Null counts as a value of the key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +34,25 @@ def number_copies(rows: DataFrame, keys: Sequence[str], row_id: str, hot_rows: i
     return _number_in_one_task(rows.where(~is_hot), keys, row_id).unionByName(hot.orderBy(*keys, "copy_no"))
 
 
+def count_distinct_in_repeats(
+    rows: DataFrame, keys: Sequence[str], counted: Mapping[str, str], hot_rows: int = HOT_ROWS
+) -> DataFrame:
+    """For each key with several rows, its `copy_count` and the distinct values of each `counted` column.
+
+    Spark shuffles every row once per distinct count. That is only worth it for hot keys; the others have
+    at most `hot_rows` rows, and are shuffled once and counted in place.
+    """
+
+    def count(part: DataFrame, distinct: Callable[[str], Column]) -> DataFrame:
+        counts = [distinct(column).cast("bigint").alias(name) for name, column in counted.items()]
+        return part.groupBy(*keys).agg(F.count("*").alias("copy_count"), *counts).where("copy_count > 1")
+
+    is_hot = hot_key_test(rows, keys, hot_rows)
+    small = rows if is_hot is None else rows.where(~is_hot)
+    in_place = count(small.repartition(*keys), lambda column: F.size(F.collect_set(column)))
+    return in_place if is_hot is None else in_place.unionByName(count(rows.where(is_hot), F.count_distinct))
+
+
 def _number_in_one_task(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy(row_id)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -11,9 +11,11 @@ from timepoint.plans.marts import feed_summary, vehicle_activity
 from timepoint.plans.staging import stage_feed, stage_inventory
 from timepoint.schemas import FEED_TYPES, VEHICLE_POSITIONS
 from timepoint.sources.archive import read_feed
-from timepoint.sources.inventory import read_inventory
+from timepoint.sources.inventory import INVENTORY_FILE, read_inventory
 from timepoint.sources.tables import replace_table
 
+DEFAULT_WAREHOUSE = "warehouse"
+
 FEED_MODELS = {f"stg_{feed_type}": feed_type for feed_type in FEED_TYPES}
 
 # The inventory is fetched from elsewhere and changes there, so its model is stored. The rest are views.
@@ -33,26 +35,29 @@ MODELS = (*FEED_MODELS, INVENTORY_MODEL, *POSITION_MODELS)
 def build_models(
     spark: SparkSession,
     archive: str,
-    inventory: str,
-    warehouse: str,
+    inventory: str | None = None,
+    warehouse: str = DEFAULT_WAREHOUSE,
     select: Sequence[str] = MODELS,
     foreign_types: bool = False,
 ) -> dict[str, DataFrame]:
     """Build all models or the selected ones, and register each under its name for `spark.sql`.
 
-    `inventory` is the path of the JSON inventory, and `warehouse` the folder for stored tables. A view
-    covers the files that the archive holds now; building again picks up new ones and is otherwise harmless.
+    `inventory` locates the JSON inventory if the archive has none of its own, and `warehouse` is the folder
+    for stored tables. A view covers the files that the archive holds now; building again picks up new ones
+    and is otherwise harmless.
     """
     if unknown := [name for name in select if name not in MODELS]:
         raise ValueError(f"Unknown model {', '.join(unknown)}. Choose from: {', '.join(MODELS)}")
 
     @cache
     def staged(feed_type: str) -> DataFrame:
-        return stage_feed(read_feed(spark, archive, feed_type, foreign_types=foreign_types), feed_type)
+        rows = read_feed(spark, archive, feed_type, row_ids=True, foreign_types=foreign_types)
+        return stage_feed(rows, feed_type)
 
     def build(name: str) -> DataFrame:
         if name == INVENTORY_MODEL:
-            return replace_table(stage_inventory(read_inventory(spark, inventory)), f"{warehouse}/{name}")
+            entries = read_inventory(spark, inventory or f"{archive}/{INVENTORY_FILE}")
+            return replace_table(stage_inventory(entries), f"{warehouse}/{name}")
         if name in FEED_MODELS:
             return staged(FEED_MODELS[name])
         return POSITION_MODELS[name](staged(VEHICLE_POSITIONS))

@@ -44,7 +44,7 @@ def stg_available_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 def int_tides_vehicle_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Every position in the standard vehicle locations layout."""
-    return locations.location_pings(stage_positions(Extract(spark, folder).positions))
+    return locations.location_pings(stage_positions(Extract(spark, folder).positions_with_ids))
 
 
 def fct_tides_vehicle_locations_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,10 +69,10 @@ def vehicle_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_data_tests(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of the declared not-null and uniqueness tests of the location models."""
-    staged = stage_positions(Extract(spark, folder).positions)
+    staged = stage_positions(Extract(spark, folder).positions_with_ids)
     return run_data_tests(lambda name: build.POSITION_MODELS[name](staged))
 
 
 def _stage_through_archive(spark: SparkSession, folder: str, feed_type: str) -> DataFrame:
     archive = Extract(spark, folder).as_archive([feed_type])
-    return stage_feed(read_feed(spark, archive, feed_type), feed_type)
+    return stage_feed(read_feed(spark, archive, feed_type, row_ids=True), feed_type)

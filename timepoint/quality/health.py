@@ -29,7 +29,7 @@ def field_completeness(feeds: Mapping[str, DataFrame]) -> DataFrame:
         )
 
     def profile_feeds(rows: DataFrame) -> DataFrame:
-        fields = [profile(*field) for field in rows.drop(*PARTITION, "_uuid").dtypes]
+        fields = [profile(*field) for field in rows.drop(*PARTITION).dtypes]
         profiled = rows.groupBy("feed_base64").agg(F.array(*fields).alias("fields"))
         return profiled.select("feed_base64", F.inline("fields"))
 

@@ -1,10 +1,11 @@
 """The feed archive: Parquet files in FEED_TYPE/date=YYYY-MM-DD/base64url=KEY/ folders.
 
-Readers return *feed rows*, which every job takes as input: `partition_date` and `feed_base64` from the path,
-the file's columns unchanged, and a unique `_uuid`. Spark computes the id only for jobs that use it.
+Readers return *feed rows*, which every job takes as input: `partition_date` and `feed_base64` from the path
+and the file's columns unchanged. With `row_ids` they end in a unique `_uuid`, which the archive itself lacks.
 """
 
 import datetime as dt
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -18,27 +19,27 @@ from timepoint.sources import files
 
 DATA_FILES = "*.parquet"
 
+_ROW_ID = "md5(concat_ws('#', substring_index(_metadata.file_path, '/', -4), _metadata.row_index)) AS _uuid"
+
 # Up to this many feed keys are named in a filter, which lets Spark skip the other folders unopened.
 _NAMED_FEEDS = 20
 
 
-def feed_rows(stored: DataFrame, feed_type: str) -> DataFrame:
+def feed_rows(stored: DataFrame, feed_type: str, row_ids: bool = False) -> DataFrame:
     """Turn a batch or streaming file scan of one feed type into feed rows.
 
     The id hashes the row's place in its file and the file's place in the archive. It therefore tells
     identical rows apart, and stays the same when a task is retried or the archive is moved.
     """
-    file_in_archive = F.substring_index("_metadata.file_path", "/", -4)
-    return stored.select(
-        F.col("date").alias("partition_date"),
-        F.coalesce("base64url", F.lit("")).alias("feed_base64"),
-        *FEED_COLUMNS[feed_type],
-        F.md5(F.concat_ws("#", file_in_archive, "_metadata.row_index")).alias("_uuid"),
-    )
+    # A folder name cannot tell the empty key from null, and keys are never null.
+    columns = ["date AS partition_date", "coalesce(base64url, '') AS feed_base64"]
+    columns += [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in FEED_COLUMNS[feed_type].items()]
+    return stored.selectExpr(*columns, _ROW_ID) if row_ids else stored.selectExpr(*columns)
 
 
-def no_feed_rows(spark: SparkSession, feed_type: str) -> DataFrame:
-    return spark.createDataFrame([], ddl(_feed_row_types(feed_type))).limit(0)
+def no_feed_rows(spark: SparkSession, feed_type: str, row_ids: bool = False) -> DataFrame:
+    rows = feed_rows(spark.createDataFrame([], ddl(TABLE_COLUMNS[feed_type])).limit(0), feed_type)
+    return rows.withColumn("_uuid", F.lit("")) if row_ids else rows
 
 
 def stored_rows(rows: DataFrame, feed_type: str) -> DataFrame:
@@ -56,6 +57,7 @@ def read_feed(
     feed_type: str,
     first_day: dt.date = dt.date.min,
     last_day: dt.date = dt.date.max,
+    row_ids: bool = False,
     foreign_types: bool = False,
 ) -> DataFrame:
     """The feed rows of one type, from an inclusive range of days.
@@ -72,21 +74,23 @@ def read_feed(
         types.update((name, kind) for name, kind in sample.dtypes if name in FEED_COLUMNS[feed_type])
     stored = _scan_days(spark, reader.schema(ddl(types)), root, days)
     if stored is None:
-        return no_feed_rows(spark, feed_type)
-    return feed_rows(stored, feed_type).selectExpr(
-        *[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in _feed_row_types(feed_type).items()]
-    )
+        return no_feed_rows(spark, feed_type, row_ids)
+    return feed_rows(stored, feed_type, row_ids)
 
 
 def stream_feed(
     spark: SparkSession, archive: str, feed_type: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The feed rows of one type as a stream of the files that arrive in the archive."""
-    reader = spark.readStream.schema(ddl(TABLE_COLUMNS[feed_type])).option("pathGlobFilter", DATA_FILES)
+    """The feed rows of one type, with ids, as a stream of the files that arrive in the archive."""
+    root = f"{archive}/{feed_type}"
+    files.make_folder(root)
+    # Spark puts path columns last. Declaring them there lets a stream start before the first folder exists.
+    reader = spark.readStream.schema(ddl({**FEED_COLUMNS[feed_type], **PATH_COLUMNS}))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Files that are copied in keep their old modification time, and by default Spark would pass them over.
-    return feed_rows(reader.option("maxFileAge", "36500d").parquet(f"{archive}/{feed_type}"), feed_type)
+    # Files that are moved in keep their old modification time, and by default Spark would pass them over.
+    arriving = reader.options(pathGlobFilter=DATA_FILES, maxFileAge="36500d").parquet(root)
+    return feed_rows(arriving, feed_type, row_ids=True)
 
 
 def write_feed(rows: DataFrame, archive: str, feed_type: str) -> None:
@@ -115,10 +119,6 @@ def only_partitions(rows: DataFrame, partitions: DataFrame) -> DataFrame:
     return join_lookup(rows, wanted, PARTITION, "left_semi")
 
 
-def _feed_row_types(feed_type: str) -> dict[str, str]:
-    return {"partition_date": "date", "feed_base64": "string", **FEED_COLUMNS[feed_type], "_uuid": "string"}
-
-
 def _is_day_within(folder: str, first_day: dt.date, last_day: dt.date) -> bool:
     try:
         return first_day <= dt.datetime.strptime(folder, "date=%Y-%m-%d").date() <= last_day
@@ -130,11 +130,12 @@ def _scan_days(spark: SparkSession, reader: DataFrameReader, root: str, days: Se
     """Scan the feed folders of the given day folders, or return None if they hold nothing."""
     if not days:
         return None
+    pattern = re.sub(r"[][{}*?\\]", r"\\\g<0>", root) + "/{" + ",".join(days) + "}/base64url=*"
     # Spark would start one listing task per folder, which costs more than the listing itself.
     tasks = 2 * spark.sparkContext.defaultParallelism
     with configured(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
         try:
-            return reader.parquet(f"{root}/{{{','.join(days)}}}/base64url=*")
+            return reader.parquet(pattern)
         except AnalysisException as error:
             if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 return None

@@ -1,4 +1,8 @@
-"""An extract: a folder with one flat Parquet table per input, each named TABLE.parquet."""
+"""An extract: a folder with one flat Parquet table per input, each named TABLE.parquet.
+
+An archive is an extract too. Its partitioned FEED_TYPE folders and its inventory.json are read where the
+flat tables are absent, so every query runs on a synced archive as it is.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.schemas import FEED_TYPES, SERVICE_ALERTS, TABLE_COLUMNS, TRIP_UPDATES, VEHICLE_POSITIONS, ddl
 from timepoint.session import scratch_folder, side_by_side
-from timepoint.sources.archive import feed_rows, write_feed
-from timepoint.sources.inventory import write_inventory
+from timepoint.sources import files
+from timepoint.sources.archive import feed_rows, read_feed, write_feed
+from timepoint.sources.inventory import INVENTORY_FILE, read_inventory, write_inventory
 
 
 @dataclass(frozen=True)
@@ -21,8 +26,10 @@ class Extract:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(ddl(TABLE_COLUMNS[name])).parquet(f"{self.folder}/{name}.parquet")
 
-    def feed(self, feed_type: str) -> DataFrame:
-        return feed_rows(self.table(feed_type), feed_type)
+    def feed(self, feed_type: str, row_ids: bool = False) -> DataFrame:
+        if self._has_instead(feed_type, feed_type):
+            return read_feed(self.spark, self.folder, feed_type, row_ids=row_ids)
+        return feed_rows(self.table(feed_type), feed_type, row_ids)
 
     @property
     def feeds(self) -> dict[str, DataFrame]:
@@ -32,6 +39,10 @@ class Extract:
     def positions(self) -> DataFrame:
         return self.feed(VEHICLE_POSITIONS)
 
+    @property
+    def positions_with_ids(self) -> DataFrame:
+        return self.feed(VEHICLE_POSITIONS, row_ids=True)
+
     @property
     def trip_updates(self) -> DataFrame:
         return self.feed(TRIP_UPDATES)
@@ -42,6 +53,8 @@ class Extract:
 
     @property
     def inventory(self) -> DataFrame:
+        if self._has_instead("feed_inventory", INVENTORY_FILE):
+            return read_inventory(self.spark, f"{self.folder}/{INVENTORY_FILE}")
         return self.table("feed_inventory")
 
     @property
@@ -79,3 +92,6 @@ class Extract:
         folder = scratch_folder(self.spark, "inventory")
         write_inventory(self.inventory, folder)
         return folder
+
+    def _has_instead(self, table: str, name: str) -> bool:
+        return not files.exists(f"{self.folder}/{table}.parquet") and files.exists(f"{self.folder}/{name}")

@@ -3,16 +3,20 @@
 import os
 import posixpath
 import re
+from typing import BinaryIO
+from urllib.request import urlopen
 
 from pyarrow import fs
 
 WEB_TIMEOUT_S = 60
 
-_URI = re.compile(r"(?P<scheme>[A-Za-z][A-Za-z0-9+.-]+):(?P<rest>/.*)", re.DOTALL)
+_URI = re.compile(r"(?P<scheme>[A-Za-z][A-Za-z0-9+.-]+):(//(?P<host>[^/]*))?(?P<path>/.*|)", re.DOTALL)
 
 # Hadoop's names for stores that Arrow knows under another scheme.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_connections: dict[str, tuple[fs.FileSystem, str]] = {}
+
 
 def is_web_address(location: str) -> bool:
     return location.startswith(("http://", "https://"))
@@ -21,11 +25,13 @@ def is_web_address(location: str) -> bool:
 def locate(location: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI as Spark takes it, and the path within that file system."""
     uri = _URI.fullmatch(location)
-    if uri is None:
-        return fs.LocalFileSystem(), os.path.abspath(location)
-    if uri["scheme"] == "file":
-        return fs.LocalFileSystem(), "/" + uri["rest"].lstrip("/")
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(uri['scheme'], uri['scheme'])}:{uri['rest']}")
+    if uri is None or uri["scheme"] == "file":
+        return fs.LocalFileSystem(), os.path.abspath(uri["path"] if uri else location)
+    address = f"{_ARROW_SCHEMES.get(uri['scheme'], uri['scheme'])}://{uri['host'] or ''}/"
+    if address not in _connections:
+        _connections[address] = fs.FileSystem.from_uri(address)
+    store, root = _connections[address]
+    return store, root.rstrip("/") + uri["path"]
 
 
 def entries(store: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
@@ -42,9 +48,21 @@ def exists(location: str) -> bool:
     return store.get_file_info(path).type != fs.FileType.NotFound
 
 
-def read_text(location: str) -> str:
+def make_folder(location: str) -> None:
+    store, path = locate(location)
+    store.create_dir(path)
+
+
+def open_file(location: str) -> BinaryIO:
+    """Open a file for reading, by path or by web address."""
+    if is_web_address(location):
+        return urlopen(location, timeout=WEB_TIMEOUT_S)
     store, path = locate(location)
-    with store.open_input_stream(path) as stream:
+    return store.open_input_stream(path)
+
+
+def read_text(location: str) -> str:
+    with open_file(location) as stream:
         return stream.read().decode()
 
 

@@ -1,27 +1,24 @@
 """The archive's inventory, which is published as a single JSON array with one object per feed."""
 
-from urllib.request import urlopen
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint.schemas import INVENTORY_COLUMNS, ddl
-from timepoint.sources.files import WEB_TIMEOUT_S, is_web_address
+from timepoint.sources.files import is_web_address, read_text
+
+INVENTORY_FILE = "inventory.json"
 
 
 def read_inventory(spark: SparkSession, location: str) -> DataFrame:
     """One row per entry of the inventory at a path or web address.
 
     `entry_no` is the entry's place in the array, which matters because later entries replace earlier ones.
+    A malformed array is an error, not an empty inventory.
     """
-    if not is_web_address(location):
-        return parse_inventory(spark.read.text(location, wholetext=True))
-    with urlopen(location, timeout=WEB_TIMEOUT_S) as response:
-        return parse_inventory(spark.createDataFrame([(response.read().decode(),)], "value string"))
-
-
-def parse_inventory(document: DataFrame) -> DataFrame:
-    """The entries of the JSON array in a `value` column. A malformed array is an error, not an empty list."""
+    if is_web_address(location):
+        document = spark.createDataFrame([(read_text(location),)], "value string")
+    else:
+        document = spark.read.text(location, wholetext=True)
     entries = F.from_json("value", f"array<struct<{ddl(INVENTORY_COLUMNS)}>>", {"mode": "FAILFAST"})
     numbered = document.select(F.posexplode(entries).alias("entry_no", "entry"))
     return numbered.select(F.col("entry_no").cast("bigint"), "entry.*")

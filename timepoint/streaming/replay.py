@@ -1,12 +1,11 @@
 """Backfilling a live table from an extract."""
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.session import scratch_folder, side_by_side
 from timepoint.sources import files
+from timepoint.sources.archive import stored_rows
 from timepoint.sources.extract import Extract
 from timepoint.streaming.live import LiveTable
 
@@ -21,12 +20,14 @@ def replay(extract: Extract, table: LiveTable, deliveries: int = 3) -> DataFrame
     pending, archive = f"{folder}/pending", f"{folder}/archive"
 
     def pack(feed_type: str) -> None:
-        rows = extract.table(feed_type)
-        first, last = [day or dt.date.today() for day in rows.agg(F.min("date"), F.max("date")).first()]
+        rows = stored_rows(extract.feed(feed_type), feed_type)
+        first, last = rows.agg(F.min("date"), F.max("date")).first()
+        if first is None:
+            # The table comes into being with its first batch, so even no rows must arrive as a file.
+            rows.write.parquet(f"{archive}/{feed_type}")
+            return
         delivery = F.floor(F.datediff("date", F.lit(first)) * deliveries / ((last - first).days + 1))
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{pending}/{feed_type}")
-        # A stream needs its folder from the start, and a first batch to create the table.
-        rows.limit(0).write.parquet(f"{archive}/{feed_type}")
 
     side_by_side(extract.spark, pack, table.feed_types)
     store, root = files.locate(folder)

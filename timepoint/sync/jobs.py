@@ -96,7 +96,9 @@ def sync_and_build_day(source: Source, inventory: DataFrame, day: dt.date, archi
     sync_partitions(current.select(*FEED, F.lit(day).alias("partition_date")).distinct(), source, archive)
 
     spark = inventory.sparkSession
-    staged = {kind: stage_feed(read_feed(spark, archive, kind, day, day), kind) for kind in FEED_TYPES}
+    staged = {
+        kind: stage_feed(read_feed(spark, archive, kind, day, day, row_ids=True), kind) for kind in FEED_TYPES
+    }
     landed = (
         owned.join(archived_partitions(staged), FEED, "left")
         .groupBy("agency_id")
