@@ -122,7 +122,7 @@ def test_causes_follow_the_whole_wording_whatever_its_case(extract_of):
 
 def test_causes_of_held_out_alerts(medium):
     found = predict_causes(medium.alerts, TRAIN_BEFORE)
-    assert found.agg(F.avg((F.col("known_cause") == F.col("predicted_cause")).cast("int"))).first()[0] > 0.4
+    assert found.agg(F.avg((F.col("known_cause") == F.col("predicted_cause")).cast("int"))).first()[0] > 0.8
 
 
 def test_speed_profiles(awkward):

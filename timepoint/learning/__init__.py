@@ -1 +1 @@
-"""Models learnt from the archive with Spark ML. Each trains on earlier days and answers for later ones."""
+"""Models learnt from the archive. Each trains on earlier days and answers for later ones."""

@@ -1,52 +1,63 @@
-"""Reading an alert's cause from its wording, for the many alerts whose publisher leaves it unknown."""
+"""Reading an alert's cause from its wording, for the many alerts whose publisher leaves it unknown.
+
+Most of an alert is boilerplate and place names, and one or two words give the cause away. Naive Bayes lets
+the boilerplate outvote them unless there are thousands of examples. Here each word votes by how exclusively
+it has gone with a cause, as in a decision list (Yarowsky, 1994), so a single telling word decides.
+"""
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, NGram
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.alerts.history import ALERT
 from timepoint.functions.filters import present
+from timepoint.operators.joins import join_lookup
 from timepoint.session import materialize
 
 # The codes that name a real cause; 1 is "unknown" and 2 is "other".
 FIRST_CAUSE, LAST_CAUSE = 3, 12
 
-_HASHED_TERMS = 2**16
+# The higher the power, the more an exclusive word outweighs many that only lean towards a cause.
+_SHARPNESS = 8
+# Votes are whole numbers, so that equal wording adds up to the same result in any order.
+_FULL_VOTE = 10**12
 
 
 def predict_causes(alerts: DataFrame, train_before: dt.date) -> DataFrame:
-    """Train on the alerts with a known cause that were first archived before a day, and label all others.
+    """Train on the alerts with a known cause that were first archived before a day, and label all others."""
+    words = _words(alerts)
+    is_training = present("known_cause") & (F.col("first_day") < train_before)
+    return (
+        join_lookup(words.where(~is_training), materialize(_votes(words.where(is_training))), ["word"], "left")
+        .groupBy(*ALERT, "known_cause", "cause")
+        .agg(F.sum("vote").alias("votes"))
+        .groupBy(*ALERT, "known_cause")
+        .agg(F.max(F.struct("votes", "cause"))["cause"].alias("predicted_cause"))
+    )
+
+
+def _words(alerts: DataFrame) -> DataFrame:
+    """One row per alert and distinct word of its header and description.
 
-    The model is naive Bayes over the words and word pairs of the whole header and description.
+    Every alert also has the empty word, whose faint vote gives unfamiliar wording the commonest cause.
     """
+    named_cause = F.when(F.col("cause").between(FIRST_CAUSE, LAST_CAUSE), F.col("cause"))
+    wording = F.lower(F.concat_ws(" ", F.min("header_text"), F.min("description_text")))
+    words = F.array_union(F.regexp_extract_all(wording, F.lit(r"\p{L}+"), 0), F.lit([""]))
     worded = materialize(
         alerts.where(present("entity_id"))
         .groupBy(*ALERT)
-        .agg(
-            F.min(F.when(F.col("cause").between(FIRST_CAUSE, LAST_CAUSE), F.col("cause"))).alias("known_cause"),
-            F.min("partition_date").alias("first_day"),
-            F.concat_ws(" ", F.min("header_text"), F.min("description_text")).alias("wording"),
-        )
-        .withColumn("words", F.regexp_extract_all(F.lower("wording"), F.lit(r"\p{L}+"), 0))
-        .drop("wording")
+        .agg(F.min(named_cause).alias("known_cause"), F.min("partition_date").alias("first_day"), words.alias("word"))
+    )
+    return worded.withColumn("word", F.explode("word"))
+
+
+def _votes(training: DataFrame) -> DataFrame:
+    """The model: each word's vote for each cause. One imagined counterexample keeps rare words modest."""
+    share = F.col("count") / (F.sum("count").over(Window.partitionBy("word")) + 1)
+    return (
+        training.groupBy("word", F.col("known_cause").alias("cause"))
+        .count()
+        .select("word", "cause", F.floor(share**_SHARPNESS * _FULL_VOTE).alias("vote"))
     )
-    terms = NGram(n=2, inputCol="words", outputCol="pairs").transform(worded)
-    terms = terms.withColumn("terms", F.concat("words", "pairs"))
-    is_training = present("known_cause") & (F.col("first_day") < train_before)
-    training, others = terms.where(is_training), terms.where(~is_training)
-
-    causes = sorted(row.known_cause for row in training.select("known_cause").distinct().collect())
-    if not causes:
-        return others.select(*ALERT, "known_cause", F.lit(None).cast("int").alias("predicted_cause"))
-    model = Pipeline(
-        stages=[
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True),
-            NaiveBayes(modelType="complement"),
-        ]
-    ).fit(training.withColumn("label", F.array_position(F.lit(causes), F.col("known_cause")) - 1))
-    predicted = F.get(F.lit(causes), F.col("prediction").cast("int"))
-    return model.transform(others).select(*ALERT, "known_cause", predicted.alias("predicted_cause"))

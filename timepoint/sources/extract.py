@@ -27,7 +27,7 @@ class Extract:
         return self.spark.read.schema(ddl(TABLE_COLUMNS[name])).parquet(f"{self.folder}/{name}.parquet")
 
     def feed(self, feed_type: str, row_ids: bool = False) -> DataFrame:
-        if self._has_instead(feed_type, feed_type):
+        if self._is_archived(feed_type):
             return read_feed(self.spark, self.folder, feed_type, row_ids=row_ids)
         return feed_rows(self.table(feed_type), feed_type, row_ids)
 
@@ -53,7 +53,7 @@ class Extract:
 
     @property
     def inventory(self) -> DataFrame:
-        if self._has_instead("feed_inventory", INVENTORY_FILE):
+        if self._is_archived("feed_inventory"):
             return read_inventory(self.spark, f"{self.folder}/{INVENTORY_FILE}")
         return self.table("feed_inventory")
 
@@ -93,5 +93,6 @@ class Extract:
         write_inventory(self.inventory, folder)
         return folder
 
-    def _has_instead(self, table: str, name: str) -> bool:
-        return not files.exists(f"{self.folder}/{table}.parquet") and files.exists(f"{self.folder}/{name}")
+    def _is_archived(self, table: str) -> bool:
+        names = set(files.names_in(self.folder))
+        return f"{table}.parquet" not in names and not names.isdisjoint([*FEED_TYPES, INVENTORY_FILE])
