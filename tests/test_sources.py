@@ -81,8 +81,8 @@ def test_files_with_protobuf_types_and_missing_columns_are_cast(spark, tmp_path)
 
 
 def test_the_inventory_is_one_json_array_in_entry_order(spark, awkward, tmp_path):
-    inventory.write_inventory(awkward.inventory, str(tmp_path))
-    (document,) = tmp_path.glob("*.txt")
+    inventory.write_inventory(awkward.inventory, str(tmp_path / "inventory"))
+    (document,) = tmp_path.glob("inventory/*.txt")
     in_order = tuples(awkward.inventory.orderBy("entry_no").drop("entry_no"))
     assert [listed["agency_name"] for listed in json.loads(document.read_text("utf-8"))] == [e[3] for e in in_order]
     assert tuples(inventory.read_inventory(spark, str(document))) == [(n, *e) for n, e in enumerate(in_order)]
@@ -105,6 +105,13 @@ def test_a_replaced_table_keeps_nothing_old(spark, tmp_path):
     assert tuples(replace_table(spark.range(1).withColumn("part", F.col("id")), str(tmp_path), ["part"])) == [(0, 0)]
 
 
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "thesis.tex").write_text("mine")
+    with pytest.raises(FileExistsError):
+        replace_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "thesis.tex").read_text() == "mine"
+
+
 def add_up(stored, changes):
     return stored.unionByName(changes).groupBy("day", "key").agg(F.sum("total").alias("total"))
 
@@ -131,15 +138,15 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(totals):
 def test_a_batch_counts_once_even_if_it_dies_with_a_partition_half_replaced(totals, monkeypatch):
     table, rows = totals
     changes = rows((march(1), "a", 10), (march(2), "a", 10))
-    replace_partitions = PartitionedTable.replace_partitions
+    overwrite = PartitionedTable._overwrite
 
     def die_half_way(self, merged):
-        replace_partitions(self, merged.where(F.col("day") == march(1)))
+        overwrite(self, merged.where(F.col("day") == march(1)))
         shutil.rmtree(f"{self.path}/day={march(2)}")
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(PartitionedTable, "replace_partitions", die_half_way)
+        patch.setattr(PartitionedTable, "_overwrite", die_half_way)
         table.upsert(2, changes, add_up)
     table.upsert(2, changes, add_up)
     table.upsert(2, changes, add_up)

@@ -6,17 +6,19 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_result, assert_same_rows, tuples
+from tests.comparing import assert_matches_definition, assert_same_result, assert_same_rows, tuples
 from tests.extracts import NOON, entry, feed_row, march, ping
 from timepoint.plans.locations import PING_ID, PING_KEY, location_pings
 from timepoint.plans.staging import stage_positions
 from timepoint.schemas import VEHICLE_POSITIONS
 from timepoint.sources.archive import read_feed, write_feed
+from timepoint.streaming import queries
 from timepoint.streaming.alerts import AlertBoard
 from timepoint.streaming.delays import DelaysAtStops, LateTripEpisodes
 from timepoint.streaming.live import LiveTable
 from timepoint.streaming.models import FeedSummary, Locations, StagedFeed
-from timepoint.streaming.vehicles import LatestVehicleState, VehicleSessions
+from timepoint.streaming.sessions import VehicleSessions
+from timepoint.streaming.vehicles import LatestVehicleState
 
 TRIP = {"start_date": "20260310", "trip_id": "t"}
 
@@ -99,6 +101,28 @@ def test_a_late_report_joins_two_sessions_across_midnight(spark, deliver, tmp_pa
     assert tuples(sessions) == [(midnight - 600, midnight + 600, 3, 2)]
 
 
+def test_a_session_of_several_days_is_extended_at_either_end(spark, deliver, tmp_path):
+    table, days = VehicleSessions(spark, str(tmp_path / "live")), 3 * 86400
+    deliver(table, vehicle_positions=[ping(second) for second in range(0, days, 600)] + [ping(86400, vehicle_id="b")])
+    deliver(table, vehicle_positions=[ping(days, day=13)])
+    deliver(table, vehicle_positions=[ping(-600, day=14)])
+    sessions = table.read().select(*seconds("session_start", "session_end"), "report_count")
+    assert set(tuples(sessions)) == {(-600, days, days // 600 + 2), (86400, 86400, 1)}
+
+
+@pytest.mark.parametrize(
+    "kind, query", [(VehicleSessions, queries.stream_vehicle_sessions), (AlertBoard, queries.stream_alert_board)]
+)
+def test_tables_that_mend_old_rows_do_not_depend_on_the_order_of_arrival(spark, medium, tmp_path, kind, query):
+    table, archive = kind(spark, str(tmp_path / "live")), str(tmp_path / "archive")
+    (feed_type,) = table.feed_types
+    for turn in (2, 0, 1):
+        rows = medium.table(feed_type).where(F.dayofmonth("date") % 3 == turn)
+        rows.write.mode("append").parquet(f"{archive}/{feed_type}")
+        table.catch_up(archive)
+    assert_matches_definition(table.read(), query, medium.folder)
+
+
 def test_a_late_snapshot_splits_an_episode(spark, deliver, tmp_path):
     def update(second: int, delay: int, day: int) -> dict:
         return feed_row(day, feed_timestamp=NOON + second, trip_delay=delay, **TRIP)

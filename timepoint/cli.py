@@ -21,7 +21,7 @@ from timepoint.session import materialize, open_session
 from timepoint.sources import files
 from timepoint.sources.archive import read_feed
 from timepoint.sources.inventory import INVENTORY_FILE, read_inventory
-from timepoint.streaming import alerts, delays, models, vehicles
+from timepoint.streaming import alerts, delays, models, sessions, vehicles
 from timepoint.sync import jobs
 from timepoint.sync.copier import count_statuses
 from timepoint.sync.transports import ArchiveSource
@@ -33,7 +33,7 @@ LIVE_TABLES = {
     "feed_summary": models.FeedSummary,
     "vehicle_activity": models.VehicleActivity,
     "latest_vehicle_state": vehicles.LatestVehicleState,
-    "vehicle_sessions": vehicles.VehicleSessions,
+    "vehicle_sessions": sessions.VehicleSessions,
     "late_trip_episodes": delays.LateTripEpisodes,
     "alert_board": alerts.AlertBoard,
 }

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.schemas import PARTITION
-from timepoint.sources import files
 from timepoint.sources.archive import only_partitions
 from timepoint.sources.tables import PartitionedTable
 
@@ -28,14 +27,10 @@ def claim_new_partitions(table: PartitionedTable, rows: DataFrame) -> Batch | No
     """
     table.recover()
     ledger = PartitionedTable(table.spark, f"{table.path}/_ledger/partitions", ["batch"])
-    claimed = [int(name.removeprefix("batch=")) for name in files.names_in(ledger.path) if "=" in name]
-    number = max(claimed, default=0) + 1
-
-    new = rows.select(*PARTITION).distinct()
-    if ledger.exists():
-        taken = ledger.read([f"batch={applied}" for applied in table.applied_batches()])
-        new = new.join(taken, list(PARTITION), "left_anti")
-    ledger.replace_partitions(new.withColumn("batch", F.lit(number)))
-    if not files.exists(f"{ledger.path}/batch={number}"):
-        return None
-    return Batch(number, only_partitions(rows, ledger.read([f"batch={number}"])))
+    number = 1 + max((int(name.removeprefix("batch=")) for name in ledger.partitions()), default=0)
+    delivered = rows.select(*PARTITION, F.lit(number).alias("batch")).distinct()
+    ledger.declare(delivered.schema)
+    taken = ledger.read(f"batch={applied}" for applied in table.applied_batches())
+    ledger.replace_partitions(delivered.join(taken, list(PARTITION), "left_anti"))
+    claim = f"batch={number}"
+    return Batch(number, only_partitions(rows, ledger.read([claim]))) if claim in ledger.partitions() else None

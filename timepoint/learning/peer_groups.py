@@ -51,7 +51,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, restarts: int = 4)
     points = materialize(distinct.sortWithinPartitions("shares").withColumn("features", array_to_vector("shares")))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, weightCol="count", predictionCol="cluster_id", maxIter=200, tol=1e-6, seed=seed).fit(points)
+        until_stable = KMeans(k=clusters, weightCol="count", predictionCol="cluster_id", maxIter=200, tol=1e-6)
+        return until_stable.setSeed(seed).fit(points)
 
     models = side_by_side(profiles.sparkSession, fit, range(restarts))
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -25,7 +25,7 @@ def read_inventory(spark: SparkSession, location: str) -> DataFrame:
 
 
 def write_inventory(inventory: DataFrame, folder: str) -> None:
-    """Publish inventory rows as a folder holding one JSON array, in `entry_no` order.
+    """Publish inventory rows as a new folder holding one JSON array, in `entry_no` order.
 
     The format is one file, so one task streams the sorted lines out; it never holds the array in memory.
     """
@@ -38,4 +38,4 @@ def write_inventory(inventory: DataFrame, folder: str) -> None:
     )
     brackets = inventory.sparkSession.sql("VALUES (0, 0L, '['), (2, 0L, ']')")
     document = lines.union(brackets).repartition(1).sortWithinPartitions("section", "entry_no")
-    document.select("line").write.mode("overwrite").text(folder)
+    document.select("line").write.text(folder)

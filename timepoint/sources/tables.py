@@ -1,7 +1,7 @@
 """Output tables: plain Parquet folders that are rebuilt in full or changed one partition at a time."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +18,16 @@ Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make `rows` the whole content of the table at `path`, and return the table as read back."""
-    _write(rows, path, partition_by, "static")
+    """Make `rows` the whole content of the table at `path`, and return the table as read back.
+
+    A folder that holds anything but such a table is refused, so that a mistyped path costs no data.
+    """
+    table_files = ("part-", "_", ".", *[f"{name}=" for name in partition_by])
+    if foreign := [name for name in files.names_in(path) if not name.startswith(table_files)]:
+        raise FileExistsError(f"{path} is not a table that can be replaced: it holds {foreign[0]}")
+    _clustered(rows, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+        path, partitionBy=list(partition_by)
+    )
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -37,65 +45,62 @@ def replace_by_key(keys: Sequence[str]) -> Merge:
 class PartitionedTable:
     """A table that one writer keeps up to date by rewriting only the partitions that a batch touches.
 
-    The first partition column is a date or a bucket number, so that its values are few enough to list.
+    Partitions go by the names of their top-level folders. The first partition column is a day or a bucket
+    number, so that those are few enough to list.
     """
 
     spark: SparkSession
     path: str
     partition_by: Sequence[str]
 
-    def exists(self) -> bool:
-        return files.exists(self._schema_file)
-
     def declare(self, schema: StructType) -> None:
-        """Record the schema, without which a table that has no rows yet could not be read."""
-        if not self.exists():
+        """Record the schema if the table is new. Without it, a table with no rows yet could not be read."""
+        if not files.exists(self._schema_file):
             files.write_text(self._schema_file, schema.json())
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The whole table, or only the folders that `partitions_of` named."""
-        schema = self._schema()
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        if partitions is None:
-            return reader.parquet(self.path).select(*schema.names)
-        folders = [f"{self.path}/{name}" for name in set(partitions).intersection(files.names_in(self.path))]
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return reader.parquet(*folders).select(*schema.names)
+    def partitions(self) -> list[str]:
+        return [name for name in files.names_in(self.path) if name.startswith(f"{self.partition_by[0]}=")]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The top-level folders in which `rows` belong."""
+        """The partitions in which `rows` belong."""
         column = self.partition_by[0]
         values = rows.select(column).distinct().select(F.col(column).cast("string")).collect()
         return [f"{column}={value or _NULL_PARTITION}" for (value,) in values]
 
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The whole table, or the given partitions without listing the others."""
+        schema, stored = self._schema(), self.partitions()
+        chosen = stored if partitions is None else sorted(set(partitions).intersection(stored))
+        if not chosen:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*[f"{self.path}/{name}" for name in chosen]).select(*schema.names)
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which `rows` belong. Doing so twice is the same as doing it once."""
         self.declare(rows.schema)
-        _write(rows, self.path, self.partition_by, "dynamic")
+        self._overwrite(_clustered(rows, self.partition_by))
 
     def applied_batches(self) -> list[int]:
         """The batches that `upsert` has completed."""
         return sorted(int(name) for name in files.names_in(f"{self.path}/_applied") if name.isdigit())
 
-    def upsert(
-        self, batch: int, changes: DataFrame, merge: Merge, touched: Sequence[str] | None = None
-    ) -> None:
-        """Replace the touched partitions by `merge(stored rows, changes)`, exactly once per batch number.
+    def upsert(self, batch: int, changes: DataFrame, merge: Merge, touched: Sequence[str] | None = None) -> None:
+        """Replace the `touched` partitions by `merge(their rows, changes)`, exactly once per batch number.
 
-        The merged rows are written aside before any partition is replaced. If the application dies in
-        between, the next call publishes them again instead of merging into a half-changed table. A caller
-        that knows the `touched` partitions saves a pass over the changes.
+        By default those are the partitions of the changes. The merged rows are written aside before any
+        partition is replaced. If the application dies in between, the next call publishes them again
+        instead of merging into a half-changed table.
         """
         self.recover()
         if files.exists(f"{self.path}/_applied/{batch}"):
             return
         self.declare(changes.schema)
+        touched = self.partitions_of(changes) if touched is None else touched
         staged = f"{self.path}/_staged/{batch}"
         is_own = not files.exists(staged)
-        stored = self.read(self.partitions_of(changes) if touched is None else touched)
-        merge(stored, changes).write.mode("overwrite").parquet(staged)
-        files.write_text(f"{staged}/_READY")
+        replace_table(merge(self.read(touched), changes), staged, self.partition_by)
+        files.write_text(f"{staged}/_TOUCHED", json.dumps(touched))
         self.recover()
         if is_own:
             store, folder = files.locate(staged)
@@ -105,10 +110,21 @@ class PartitionedTable:
         """Publish any batch that is completely merged but not yet applied."""
         for batch in files.names_in(f"{self.path}/_staged"):
             staged, applied = f"{self.path}/_staged/{batch}", f"{self.path}/_applied/{batch}"
-            if files.exists(f"{staged}/_READY") and not files.exists(applied):
-                self.replace_partitions(self.spark.read.schema(self._schema()).parquet(staged))
+            if files.exists(f"{staged}/_TOUCHED") and not files.exists(applied):
+                self._publish(staged)
                 files.write_text(applied)
 
+    def _publish(self, staged: str) -> None:
+        merged = self.spark.read.schema(self._schema()).parquet(staged)
+        self._overwrite(merged)
+        touched = set(json.loads(files.read_text(f"{staged}/_TOUCHED")))
+        for emptied in touched.intersection(self.partitions()).difference(files.names_in(staged)):
+            replace_table(merged.drop(self.partition_by[0]).limit(0), f"{self.path}/{emptied}")
+
+    def _overwrite(self, rows: DataFrame) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self.partition_by).parquet(self.path)
+
     @property
     def _schema_file(self) -> str:
         return f"{self.path}/_schema.json"
@@ -117,25 +133,18 @@ class PartitionedTable:
         return StructType.fromJson(json.loads(files.read_text(self._schema_file)))
 
 
-class BatchLog:
-    """Partial results that accumulate batch by batch and are read back by partition."""
+class BatchLog(PartitionedTable):
+    """A table of partial results that only grows, by one folder per partition and batch."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str):
-        self._table = PartitionedTable(spark, path, [partition_by, "batch"])
+        super().__init__(spark, path, [partition_by, "batch"])
 
     def add(self, batch: int, rows: DataFrame) -> list[str]:
         """Store a batch's rows, in place of an earlier attempt's, and name the partitions they fall in."""
-        path = self._table.path
-        self._table.replace_partitions(rows.withColumn("batch", F.lit(batch)))
-        folders = [name for name in files.names_in(path) if "=" in name]
-        return [name for name in folders if files.exists(f"{path}/{name}/batch={batch}")]
-
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        return self._table.read(partitions)
+        self.replace_partitions(rows.withColumn("batch", F.lit(batch)))
+        return [name for name in self.partitions() if files.exists(f"{self.path}/{name}/batch={batch}")]
 
 
-def _write(rows: DataFrame, path: str, partition_by: Sequence[str], overwrite: str) -> None:
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-    writer.partitionBy(*partition_by).parquet(path)
+def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring each partition's rows together for writing. Spark splits a partition that is too large."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows

@@ -60,18 +60,21 @@ def thin_polyline(trace: np.ndarray, tolerance: float) -> list[int]:
 
 
 def _fewest_points(trace: np.ndarray, tolerance: float) -> list[int]:
-    """The stops after the first on a path of fewest shortcuts; of those the longest, which hugs corners."""
+    """The points after the first on a path of fewest shortcuts; of those the longest, which hugs corners."""
     allowed = _ray_passes(trace, tolerance) & _ray_passes(trace[::-1], tolerance)[::-1, ::-1].T
     lengths = np.where(allowed, np.abs(trace - trace[:, None]), -np.inf)
-    longest = lengths[0]
-    came_from = []
-    while longest[-1] == -np.inf:
-        extended = longest[:, None] + lengths
-        came_from.append(extended.argmax(axis=0))
-        longest = extended.max(axis=0)
+    # A breadth-first search, with the longest way to each point of the frontier.
+    came_from = np.full(len(trace), -1)
+    frontier, longest = np.array([0]), np.array([0.0])
+    while came_from[-1] < 0:
+        extended = longest[:, None] + lengths[frontier]
+        best = extended.max(axis=0)
+        reached = np.flatnonzero((best >= 0) & (came_from < 0))
+        came_from[reached] = frontier[extended.argmax(axis=0)[reached]]
+        frontier, longest = reached, best[reached]
     path = [len(trace) - 1]
-    for step in reversed(came_from):
-        path.append(int(step[path[-1]]))
+    while step := int(came_from[path[-1]]):
+        path.append(step)
     return path[::-1]
 
 

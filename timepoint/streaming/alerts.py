@@ -1,58 +1,80 @@
 """A live board of alerts."""
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from timepoint.alerts.history import ALERT, postings
-from timepoint.functions.clock import instants
+from timepoint.functions.clock import instant, utc_date
 from timepoint.functions.filters import present
 from timepoint.operators.scan import following, scan
 from timepoint.schemas import SERVICE_ALERTS
-from timepoint.streaming.live import DerivedTable, feed_bucket
+from timepoint.streaming.live import LiveTable, feed_bucket
 
 
-class AlertBoard(DerivedTable):
+class AlertBoard(LiveTable):
     """Every alert, and whether it is still posted.
 
-    Feeds don't announce a withdrawal. An alert is withdrawn by its feed's first snapshot without it, so a
-    batch is condensed to one row per alert and, with a null entity_id, one per snapshot.
+    Feeds don't announce a withdrawal: an alert is withdrawn by its feed's first snapshot without it. The
+    times of all snapshots are therefore logged, and a batch reads those from its own earliest day on.
     """
 
     feed_types = (SERVICE_ALERTS,)
-    partition_column = "bucket"
-
-    def condense(self, rows: DataFrame) -> DataFrame:
-        fetched = F.col("feed_timestamp")
-        sightings = postings(rows).withColumns({"first_seen": fetched, "last_seen": fetched})
-        snapshots = sightings.select("feed_base64", "last_seen").distinct()
-        return _per_alert(sightings).unionByName(snapshots, allowMissingColumns=True)
-
-    def derive(self, condensed: DataFrame) -> DataFrame:
-        is_alert = present("entity_id")
-        snapshots = condensed.where(~is_alert).select("feed_base64", "last_seen").distinct()
-        timeline = _per_alert(condensed.where(is_alert)).unionByName(snapshots, allowMissingColumns=True)
-        # A snapshot sorts before the alerts last seen in it, so the one that follows them is a later one.
-        next_snapshot = {"withdrawn_at": following(F.when(~is_alert, F.col("last_seen")))}
-        return (
-            scan(timeline, ["feed_base64"], ["last_seen", "entity_id"], next_snapshot)
-            .where(is_alert)
-            .select(
-                *ALERT,
-                *instants("first_seen", "last_seen"),
-                "header_text",
-                F.isnull("withdrawn_at").alias("is_posted"),
-                *instants("withdrawn_at"),
-            )
+
+    def sink(self, *streams: DataFrame) -> DataStreamWriter:
+        fetched = instant("feed_timestamp")
+        sightings = postings(*streams).select(
+            *ALERT,
+            fetched.alias("first_seen"),
+            fetched.alias("last_seen"),
+            "header_text",
+            F.lit(True).alias("is_posted"),
+            F.lit(None).cast("timestamp").alias("withdrawn_at"),
+            feed_bucket().alias("bucket"),
         )
+        return sightings.where(present("last_seen")).writeStream.foreachBatch(self.absorb)
+
+    def absorb(self, sightings: DataFrame, batch: int) -> None:
+        log = self.log("snapshots", "day_no")
+        day_no = F.unix_date(utc_date(F.col("last_seen"))).alias("day_no")
+        touched = log.add(batch, sightings.select("feed_base64", "last_seen", day_no).distinct())
+        earliest = min(map(_number, touched), default=0)
+        recent = log.read(name for name in log.partitions() if touched and _number(name) >= earliest)
+        self.stored("bucket").upsert(batch, sightings, partial(_merge, recent.select("feed_base64", "last_seen")))
+
+    def read(self) -> DataFrame:
+        return self.stored("bucket").read().drop("bucket")
 
-    def partition(self) -> Column:
-        return feed_bucket()
 
+def _number(partition: str) -> int:
+    return int(partition.partition("=")[2])
 
-def _per_alert(sightings: DataFrame) -> DataFrame:
-    newest_with_text = F.struct(-F.col("last_seen"), F.isnull("header_text"), "header_text")
-    return sightings.groupBy(*ALERT).agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.min(newest_with_text)["header_text"].alias("header_text"),
+
+def _merge(snapshots: DataFrame, board: DataFrame, sightings: DataFrame) -> DataFrame:
+    newest_with_text = F.struct(-F.unix_seconds("last_seen"), F.isnull("header_text"), "header_text")
+    alerts = (
+        board.unionByName(sightings)
+        .groupBy(*ALERT, "bucket")
+        .agg(
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.min(newest_with_text)["header_text"].alias("header_text"),
+            F.when(F.max("withdrawn_at") > F.max("last_seen"), F.max("withdrawn_at")).alias("known_absent_at"),
+        )
+    )
+    # A snapshot has a null entity_id and sorts before the alerts last seen in it, so the next is a later one.
+    timeline = scan(
+        alerts.unionByName(snapshots.distinct(), allowMissingColumns=True),
+        ["feed_base64"],
+        ["last_seen", "entity_id"],
+        {"next_snapshot": following(F.when(F.isnull("entity_id"), F.col("last_seen")))},
+        block=utc_date(F.col("last_seen")),
+    )
+    return (
+        timeline.where(present("entity_id"))
+        .withColumn("withdrawn_at", F.least("known_absent_at", "next_snapshot"))
+        .withColumn("is_posted", F.isnull("withdrawn_at"))
+        .select(*board.columns)
     )

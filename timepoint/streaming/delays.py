@@ -11,7 +11,7 @@ from timepoint.operators.joins import join_nearby
 from timepoint.operators.spells import spells
 from timepoint.predictions.punctuality import LATE_ABOVE_S
 from timepoint.schemas import AGENCY_RUN, RUN, TRIP_UPDATES, VEHICLE_POSITIONS
-from timepoint.streaming.live import DerivedTable
+from timepoint.streaming.live import DailyTable
 
 MATCH_WITHIN_S = 120
 
@@ -21,7 +21,7 @@ def _service_day() -> Column:
     return compact_date(F.regexp_replace("start_date", "[^0-9]", ""))
 
 
-class LateTripEpisodes(DerivedTable):
+class LateTripEpisodes(DailyTable):
     """The episodes in which a run is more than five minutes late, and when it recovered."""
 
     feed_types = (TRIP_UPDATES,)
@@ -48,11 +48,11 @@ class LateTripEpisodes(DerivedTable):
             )
         )
 
-    def partition(self) -> Column:
+    def day(self) -> Column:
         return _service_day()
 
 
-class DelaysAtStops(DerivedTable):
+class DelaysAtStops(DailyTable):
     """Each report of a vehicle at a stop, with the delays published for its trip around that time.
 
     The two streams are read as one, so it makes no difference which side arrives first.
@@ -94,5 +94,5 @@ class DelaysAtStops(DerivedTable):
             )
         )
 
-    def partition(self) -> Column:
+    def day(self) -> Column:
         return _service_day()

@@ -33,7 +33,7 @@ class LiveTable(ABC):
         """Take in the archive's new files every `interval`; without one, catch up once and stop."""
         streams = [stream_feed(self.spark, archive, kind, files_per_batch) for kind in self.feed_types]
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return self.sink(*streams).option("checkpointLocation", f"{self.path}/checkpoint").trigger(**trigger).start()
+        return self.sink(*streams).trigger(**trigger).start(checkpointLocation=f"{self.path}/checkpoint")
 
     def catch_up(self, archive: str, files_per_batch: int | None = None) -> None:
         """Take in all files that have arrived since the last run."""
@@ -47,42 +47,40 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The table as it stands."""
 
-    def stored(self, *partition_by: str, name: str = "table") -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.path}/{name}", partition_by)
+    def stored(self, partition_by: str, name: str = "table") -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.path}/{name}", [partition_by])
 
+    def log(self, name: str, partition_by: str) -> BatchLog:
+        return BatchLog(self.spark, f"{self.path}/{name}", partition_by)
 
-class DerivedTable(LiveTable):
-    """A live table whose touched partitions are derived again from the condensed rows of all batches.
+
+class DailyTable(LiveTable):
+    """A live table whose touched days are derived again from the condensed rows of all batches.
 
     Both writes replace what a first attempt left, so a repeated batch changes nothing, and the order in
-    which rows arrive cannot matter.
+    which rows arrive cannot matter. More input must never leave a day of the table without rows.
     """
 
-    partition_column = "day"
-
     @abstractmethod
     def condense(self, rows: DataFrame) -> DataFrame:
         """Reduce one batch to the least that the table needs of it."""
 
     @abstractmethod
     def derive(self, condensed: DataFrame) -> DataFrame:
-        """The table's rows, from all condensed rows of some partitions."""
+        """The table's rows, from all condensed rows of some days."""
 
     @abstractmethod
-    def partition(self) -> Column:
-        """The partition of a condensed row, and of the table rows that depend on it."""
+    def day(self) -> Column:
+        """The day of a condensed row, and of the table rows that depend on it."""
 
     def sink(self, *streams: DataFrame) -> DataStreamWriter:
         (rows,) = streams
         return rows.writeStream.foreachBatch(self.absorb)
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
-        log = BatchLog(self.spark, f"{self.path}/state", self.partition_column)
-        touched = log.add(batch, self.condense(rows).withColumn(self.partition_column, self.partition()))
-        self.publish(self.derive(log.read(touched)).withColumn(self.partition_column, self.partition()))
-
-    def publish(self, rows: DataFrame) -> None:
-        self.stored(self.partition_column).replace_partitions(rows)
+        log = self.log("condensed", "day")
+        touched = log.add(batch, self.condense(rows).withColumn("day", self.day()))
+        self.stored("day").replace_partitions(self.derive(log.read(touched)).withColumn("day", self.day()))
 
     def read(self) -> DataFrame:
-        return self.stored(self.partition_column).read().drop(self.partition_column)
+        return self.stored("day").read().drop("day")

@@ -9,7 +9,7 @@ from timepoint.plans import marts
 from timepoint.plans.locations import PING_KEY, drop_duplicates, location_pings
 from timepoint.plans.staging import stage_feed, stage_positions
 from timepoint.sources.archive import no_feed_rows
-from timepoint.streaming.live import DerivedTable, LiveTable
+from timepoint.streaming.live import DailyTable, LiveTable
 
 
 class StagedFeed(LiveTable):
@@ -17,14 +17,15 @@ class StagedFeed(LiveTable):
 
     def __init__(self, spark: SparkSession, path: str, feed_type: str):
         super().__init__(spark, path)
+        self.feed_type = feed_type
         self.feed_types = (feed_type,)
 
     def sink(self, *streams: DataFrame) -> DataStreamWriter:
-        staged = stage_feed(*streams, *self.feed_types)
+        staged = stage_feed(*streams, self.feed_type)
         return staged.writeStream.format("parquet").partitionBy("partition_date").option("path", self._table)
 
     def read(self) -> DataFrame:
-        schema = stage_feed(no_feed_rows(self.spark, *self.feed_types), *self.feed_types).schema
+        schema = stage_feed(no_feed_rows(self.spark, self.feed_type, row_ids=True), self.feed_type).schema
         return self.spark.read.schema(schema).parquet(self._table).select(*schema.names)
 
     @property
@@ -40,18 +41,17 @@ class Locations(LiveTable):
 
     def absorb(self, pings: DataFrame, batch: int) -> None:
         """Append the keys that earlier batches haven't stored. Only the keys of touched days are read."""
-        table = self.stored("service_date", "batch")
-        new = drop_duplicates(pings)
-        if table.exists():
-            seen = table.read(table.partitions_of(pings)).where(F.col("batch") < batch)
-            new = new.join(seen, [new[name].eqNullSafe(seen[name]) for name in PING_KEY], "left_anti")
-        table.replace_partitions(new.withColumn("batch", F.lit(batch)))
+        table = self.log("table", "service_date")
+        table.declare(pings.withColumn("batch", F.lit(batch)).schema)
+        seen = table.read(table.partitions_of(pings)).where(F.col("batch") < batch)
+        firsts = drop_duplicates(pings)
+        table.add(batch, firsts.join(seen, [firsts[name].eqNullSafe(seen[name]) for name in PING_KEY], "left_anti"))
 
     def read(self) -> DataFrame:
-        return self.stored("service_date", "batch").read().drop("batch")
+        return self.log("table", "service_date").read().drop("batch")
 
 
-class FeedSummary(DerivedTable):
+class FeedSummary(DailyTable):
     """The daily feed summary, with exact distinct counts."""
 
     def condense(self, rows: DataFrame) -> DataFrame:
@@ -60,11 +60,11 @@ class FeedSummary(DerivedTable):
     def derive(self, condensed: DataFrame) -> DataFrame:
         return marts.summarize_feed_days(condensed)
 
-    def partition(self) -> Column:
+    def day(self) -> Column:
         return F.col("date")
 
 
-class VehicleActivity(DerivedTable):
+class VehicleActivity(DailyTable):
     """Each vehicle by route and hour."""
 
     def condense(self, rows: DataFrame) -> DataFrame:
@@ -73,5 +73,5 @@ class VehicleActivity(DerivedTable):
     def derive(self, condensed: DataFrame) -> DataFrame:
         return marts.summarize_vehicle_hours(condensed)
 
-    def partition(self) -> Column:
+    def day(self) -> Column:
         return utc_date(F.col("hour"))

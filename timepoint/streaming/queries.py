@@ -8,7 +8,7 @@ from timepoint.plans.locations import PING_ID, PING_KEY
 from timepoint.schemas import FEED_TYPES, PARTITION
 from timepoint.session import scratch_folder, side_by_side
 from timepoint.sources.extract import Extract
-from timepoint.streaming import alerts, delays, models, vehicles
+from timepoint.streaming import alerts, delays, models, sessions, vehicles
 from timepoint.streaming.live import LiveTable
 from timepoint.streaming.replay import replay
 
@@ -52,7 +52,7 @@ def stream_latest_vehicle_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_vehicle_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each vehicle's sessions of unbroken tracking."""
-    return _replay(spark, folder, vehicles.VehicleSessions)
+    return _replay(spark, folder, sessions.VehicleSessions)
 
 
 def stream_position_delay_join(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,20 +1,16 @@
-"""Live tables about vehicles: where each was last seen, and when it was being tracked."""
+"""A live table of where each vehicle was last seen."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from timepoint.functions.clock import instant, instants, utc_date
+from timepoint.functions.clock import instant
 from timepoint.functions.filters import positive, present
 from timepoint.functions.geo import has_fix
-from timepoint.operators.scan import time_block
-from timepoint.operators.spells import chain_intervals
 from timepoint.schemas import VEHICLE
 from timepoint.session import configured
 from timepoint.sources.tables import replace_by_key
-from timepoint.streaming.live import FEED_BUCKETS, DerivedTable, LiveTable, feed_bucket
-
-SESSION_GAP_S = 600
+from timepoint.streaming.live import FEED_BUCKETS, LiveTable, feed_bucket
 
 
 class LatestVehicleState(LiveTable):
@@ -60,50 +56,3 @@ class LatestVehicleState(LiveTable):
 
     def read(self) -> DataFrame:
         return self.stored("bucket").read().drop("bucket")
-
-
-class VehicleSessions(DerivedTable):
-    """Each vehicle's sessions of unbroken tracking.
-
-    Reports are cut into *fragments*, the part of a session within one block of time and one trip, and only
-    the touched days' fragments are derived again. A late row can join sessions that each last for days, so
-    sessions are then chained from the stored fragments, of which there are about as many as trips.
-    """
-
-    def condense(self, rows: DataFrame) -> DataFrame:
-        reports = rows.where(present("vehicle_id") & positive("timestamp"))
-        return reports.select(*VEHICLE, "timestamp", "trip_id").distinct()
-
-    def partition(self) -> Column:
-        return utc_date(instant("timestamp"))
-
-    def derive(self, condensed: DataFrame) -> DataFrame:
-        in_time = Window.partitionBy("block", *VEHICLE).orderBy("timestamp")
-        opens = F.isnull("gap") | (F.col("gap") > SESSION_GAP_S)
-        return (
-            condensed.withColumn("block", time_block("timestamp"))
-            .withColumn("gap", F.col("timestamp") - F.lag("timestamp").over(in_time))
-            .withColumn("opened_at", F.max(F.when(opens, F.col("timestamp"))).over(in_time))
-            .groupBy("block", *VEHICLE, "opened_at", "trip_id")
-            .agg(F.max("timestamp").alias("last_at"), F.count_if(~F.col("gap").eqNullSafe(0)).alias("reports"))
-            .select(*VEHICLE, F.col("opened_at").alias("timestamp"), "trip_id", "last_at", "reports")
-        )
-
-    def publish(self, rows: DataFrame) -> None:
-        fragments = self.stored(self.partition_column, name="fragments")
-        fragments.replace_partitions(rows)
-        sessions = (
-            chain_intervals(fragments.read(), VEHICLE, ["timestamp", "trip_id"], "last_at", SESSION_GAP_S)
-            .groupBy(*VEHICLE, "chain_no")
-            .agg(
-                F.min("timestamp").alias("session_start"),
-                F.max("last_at").alias("session_end"),
-                F.sum("reports").alias("report_count"),
-                F.count_distinct("trip_id").alias("trip_count"),
-            )
-            .select(*VEHICLE, *instants("session_start", "session_end"), "report_count", "trip_count")
-        )
-        self.stored("bucket").replace_partitions(sessions.withColumn("bucket", feed_bucket()))
-
-    def read(self) -> DataFrame:
-        return self.stored("bucket").read().drop("bucket")
