@@ -28,6 +28,7 @@ def replay(extract: Extract, table: LiveTable, deliveries: int = 3) -> DataFrame
             return
         delivery = F.floor(F.datediff("date", F.lit(first)) * deliveries / ((last - first).days + 1))
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{pending}/{feed_type}")
+        files.make_folder(f"{archive}/{feed_type}")
 
     side_by_side(extract.spark, pack, table.feed_types)
     store, root = files.locate(folder)
