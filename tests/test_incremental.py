@@ -1,3 +1,5 @@
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,3 +83,11 @@ def test_only_partitions_with_exact_repeats_are_rewritten(spark, extract_of, tmp
     stored = data_files(tmp_path)
     assert remove_repeats(spark, archive, TRIP_UPDATES).where("rewritten").isEmpty()
     assert data_files(tmp_path) == stored
+
+
+def test_rewriting_keeps_columns_that_no_model_reads(spark, tmp_path):
+    folder = tmp_path / TRIP_UPDATES / "date=2026-03-10/base64url=007"
+    folder.mkdir(parents=True)
+    pq.write_table(pa.table({"trip_id": ["t", "t", "t"], "platform": ["1", "1", "2"]}), folder / "data.parquet")
+    assert tuples(remove_repeats(spark, str(tmp_path), TRIP_UPDATES)) == [(march(10), "007", 3, 2, True)]
+    assert sorted(tuples(spark.read.parquet(str(folder)))) == [("t", "1"), ("t", "2")]

@@ -50,7 +50,7 @@ def test_the_marts_read_no_id_and_push_their_filter_down(spark, small):
 
 
 def test_zone_shift_and_scope_of_deduplication_can_be_chosen(extract_of):
-    staged = stage_positions(extract_of(vehicle_positions=[ping(0, feed="a"), ping(0, feed="b")]).positions)
+    staged = stage_positions(extract_of(vehicle_positions=[ping(0, feed="a"), ping(0, feed="b")]).positions_with_ids)
     pings = location_pings(staged, zone="Pacific/Honolulu", shift_hours=-4, keep=["feed_base64"])
     assert drop_duplicates(pings).count() == 1
     assert tuples(drop_duplicates(pings, within=["feed_base64"]).select("service_date")) == [(march(9),)] * 2

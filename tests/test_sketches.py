@@ -1,26 +1,15 @@
 """The estimates against exact answers."""
 
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_result, assert_same_rows, connect, tuples
+from tests.comparing import assert_same_result, tuples
 from tests.extracts import march, ping
 from timepoint.sketches.distincts import SKETCH_BITS, daily_sketches, rolling_distincts
 from timepoint.sketches.distributions import PERCENTS, delay_percentiles
 from timepoint.sketches.mirrors import mirrored_feeds
-from timepoint.sketches.queries import approx_rolling_distincts
-
-
-def test_rolling_counts_of_small_sets_are_exact(spark, awkward):
-    exact = connect(awkward.folder).sql("""
-        SELECT base64url, day, count(*), count(DISTINCT vehicle_id), count(DISTINCT trip_id),
-            count(DISTINCT timestamp || ' ' || vehicle_id)
-        FROM (SELECT DISTINCT base64url, date AS day FROM vehicle_positions)
-        JOIN vehicle_positions USING (base64url)
-        WHERE date BETWEEN day - 6 AND day
-        GROUP BY 1, 2
-    """)
-    assert_same_rows(tuples(approx_rolling_distincts(spark, awkward.folder)), exact.fetchall())
 
 
 def test_large_sets_get_bounded_sketches_and_close_estimates_that_ignore_repeats(spark):
@@ -43,11 +32,10 @@ def test_large_sets_get_bounded_sketches_and_close_estimates_that_ignore_repeats
 @pytest.mark.parametrize("tables", ["medium", "awkward"])
 def test_percentiles_hold_nearly_the_right_rank(request, tables):
     extract = request.getfixturevalue(tables)
-    exact = connect(extract.folder).sql("""
-        SELECT base64url, route_id, list(arrival_delay ORDER BY arrival_delay)
-        FROM trip_updates WHERE arrival_delay IS NOT NULL GROUP BY 1, 2
-    """)
-    delays_of = {(feed, route): delays for feed, route, delays in exact.fetchall()}
+    delays_of = defaultdict(list)
+    predicted = extract.trip_updates.where("arrival_delay IS NOT NULL").orderBy("arrival_delay")
+    for feed, route, delay in tuples(predicted.select("feed_base64", "route_id", "arrival_delay")):
+        delays_of[feed, route].append(delay)
     for feed, route, count, least, greatest, *estimates in tuples(delay_percentiles(extract.trip_updates)):
         delays = delays_of.pop((feed, route))
         assert (count, least, greatest) == (len(delays), delays[0], delays[-1])

@@ -1,19 +1,23 @@
 import itertools
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tests.comparing import connect, tuples
+from tests.comparing import tuples
 from tests.extracts import ping
 from timepoint.functions.geo import METRES_PER_DEGREE
+from timepoint.schemas import RUN
 from timepoint.spatial.grids import standing_hotspots
 from timepoint.spatial.shapes import route_shapes
 from timepoint.spatial.thinning import thin_polyline, thin_traces
 
 TOLERANCE = 25
+COORDINATES = ("latitude", "longitude")
 
 
 def distance_to_segment(point: complex, start: complex, end: complex) -> float:
@@ -58,29 +62,23 @@ def test_a_long_trace_keeps_its_corners_and_little_else():
 @pytest.mark.parametrize("tables, piece_points, allowance", [("small", 50_000, 1), ("awkward", 12, 2)])
 def test_every_run_is_thinned_faithfully(request, tables, piece_points, allowance):
     extract = request.getfixturevalue(tables)
-    database = connect(extract.folder, thinned=thin_traces(extract.positions, piece_points=piece_points))
-    runs = database.sql("""
-        WITH points AS (
-            SELECT base64url AS feed_base64, start_date, trip_id, latitude, longitude,
-                make_timestamp(timestamp * 1000000) AS event_timestamp
-            FROM vehicle_positions
-            WHERE start_date IS NOT NULL AND trip_id IS NOT NULL AND timestamp > 0
-                AND abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude <> 0 OR longitude <> 0)
-            QUALIFY row_number()
-                OVER (PARTITION BY base64url, start_date, trip_id, timestamp ORDER BY latitude, longitude) = 1
-        )
-        SELECT list([latitude, longitude, trace_points] ORDER BY event_timestamp)
-        FROM points
-        FULL JOIN thinned USING (feed_base64, start_date, trip_id, event_timestamp, latitude, longitude)
-        GROUP BY feed_base64, start_date, trip_id
-    """).fetchall()
+    full, thinned = defaultdict(dict), defaultdict(dict)
+    for *run, second, lat, lon in tuples(extract.positions.select(*RUN, "timestamp", *COORDINATES).dropna()):
+        if second > 0 and abs(lat) <= 90 and abs(lon) <= 180 and (lat or lon):
+            full[tuple(run)][second] = min((lat, lon), full[tuple(run)].get(second, (lat, lon)))
+    result = thin_traces(extract.positions, piece_points=piece_points)
+    for *run, second, lat, lon, size in tuples(result.withColumn("event_timestamp", F.unix_seconds("event_timestamp"))):
+        thinned[tuple(run)][second] = (lat, lon)
+        assert size == len(full[tuple(run)])
+
     kept_in_all = fewest_in_all = 0
-    for (points,) in runs:
-        squeeze = np.cos(np.radians(points[0][0]))
-        trace = [METRES_PER_DEGREE * complex(lon * squeeze, lat) for lat, lon, _ in points]
-        kept = [index for index, (*_, size) in enumerate(points) if size is not None]
+    for run, points in full.items():
+        seconds = sorted(points)
+        squeeze = np.cos(np.radians(points[seconds[0]][0]))
+        trace = [METRES_PER_DEGREE * complex(lon * squeeze, lat) for lat, lon in map(points.get, seconds)]
+        kept = [index for index, second in enumerate(seconds) if second in thinned[run]]
+        assert thinned[run].items() <= points.items()
         assert_faithful(trace, kept)
-        assert {points[index][2] for index in kept} == {len(points)}
         kept_in_all, fewest_in_all = kept_in_all + len(kept), fewest_in_all + fewest_points(trace)
     assert 0 < kept_in_all <= allowance * fewest_in_all
 

@@ -26,5 +26,5 @@ def sql_definition(query: Callable) -> Definition | None:
     if not path.exists():
         return None
     sql = path.read_text(encoding="utf-8")
-    left_out = re.search(r"^-- Leaves out: (.+)$", sql, re.MULTILINE)
-    return Definition(sql, tuple(left_out[1].split(", ")) if left_out else ())
+    notes = re.findall(r"^-- Leaves out: (.+)$", sql, re.MULTILINE)
+    return Definition(sql, tuple(column for note in notes for column in note.split(", ")))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.schemas import FEED_COLUMNS, PARTITION
+from timepoint.schemas import PARTITION
 from timepoint.session import materialize
-from timepoint.sources.archive import only_partitions, read_feed, write_feed
+from timepoint.sources.archive import only_partitions, read_feed, read_feed_verbatim, write_feed
 
 
 def remove_repeats(spark: SparkSession, archive: str, feed_type: str) -> DataFrame:
@@ -14,8 +14,8 @@ def remove_repeats(spark: SparkSession, archive: str, feed_type: str) -> DataFra
     Affected partitions are found by shuffling row hashes. Only their rows are then compared in full and
     rewritten; the files of the others are not touched.
     """
-    rows = read_feed(spark, archive, feed_type)
-    columns = FEED_COLUMNS[feed_type]
+    rows = read_feed_verbatim(spark, archive, feed_type)
+    columns = rows.drop(*PARTITION).columns
     # The hash skips nulls, so their places are hashed too.
     digest = F.xxhash64(*columns, *map(F.isnull, columns))
     before = materialize(

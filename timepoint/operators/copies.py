@@ -12,7 +12,7 @@ from timepoint.operators.skew import HOT_ROWS, hot_key_test
 _BLOCK_DIGITS = 4
 
 
-def first_copy(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_copy(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
     """The first whole row of each key.
 
     Spark applies the limit on the map side too, so a key sends at most one row per task to the shuffle.

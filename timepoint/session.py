@@ -34,7 +34,7 @@ def open_session(master: str | None = None, settings: Mapping[str, str] | None =
 
 @contextmanager
 def configured(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Change one session setting for the length of a block."""
+    """Change one session setting for the length of a block. Of overlapping blocks, the first restores it."""
     before = spark.conf.get(name, None)
     spark.conf.set(name, str(value))
     try:
@@ -42,7 +42,7 @@ def configured(spark: SparkSession, name: str, value: object) -> Iterator[None]:
     finally:
         if before is None:
             spark.conf.unset(name)
-        else:
+        elif before != str(value):
             spark.conf.set(name, before)
 
 

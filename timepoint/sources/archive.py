@@ -9,7 +9,7 @@ import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint.operators.joins import join_lookup
@@ -21,9 +21,6 @@ DATA_FILES = "*.parquet"
 
 _ROW_ID = "md5(concat_ws('#', substring_index(_metadata.file_path, '/', -4), _metadata.row_index)) AS _uuid"
 
-# Up to this many feed keys are named in a filter, which lets Spark skip the other folders unopened.
-_NAMED_FEEDS = 20
-
 
 def feed_rows(stored: DataFrame, feed_type: str, row_ids: bool = False) -> DataFrame:
     """Turn a batch or streaming file scan of one feed type into feed rows.
@@ -42,13 +39,9 @@ def no_feed_rows(spark: SparkSession, feed_type: str, row_ids: bool = False) ->
     return rows.withColumn("_uuid", F.lit("")) if row_ids else rows
 
 
-def stored_rows(rows: DataFrame, feed_type: str) -> DataFrame:
-    """Feed rows under the column names that files and folders use."""
-    return rows.select(
-        F.col("partition_date").alias("date"),
-        F.col("feed_base64").alias("base64url"),
-        *FEED_COLUMNS[feed_type],
-    )
+def stored_rows(rows: DataFrame) -> DataFrame:
+    """Feed rows with the columns that files and folders hold."""
+    return rows.drop("_uuid").withColumnsRenamed(dict(zip(PARTITION, PATH_COLUMNS)))
 
 
 def read_feed(
@@ -66,26 +59,30 @@ def read_feed(
     numbers are widened as they are read; pass `foreign_types` for files whose types need a cast, such as
     unsigned 64-bit epochs.
     """
+    root, types = f"{archive}/{feed_type}", TABLE_COLUMNS[feed_type]
+    days = _day_folders(root, first_day, last_day)
+    if foreign_types:
+        types = types | _footer_types(spark, root, days)
+    stored = _scan(spark, root, days, types)
+    return no_feed_rows(spark, feed_type, row_ids) if stored is None else feed_rows(stored, feed_type, row_ids)
+
+
+def read_feed_verbatim(spark: SparkSession, archive: str, feed_type: str) -> DataFrame:
+    """Like `read_feed`, but with the columns and types that the files have, for jobs that write them back."""
     root = f"{archive}/{feed_type}"
-    days = [name for name in files.names_in(root) if _is_day_within(name, first_day, last_day)]
-    reader = spark.read.options(basePath=root, pathGlobFilter=DATA_FILES)
-    types = dict(TABLE_COLUMNS[feed_type])
-    if foreign_types and (sample := _scan_days(spark, reader, root, days)) is not None:
-        types.update((name, kind) for name, kind in sample.dtypes if name in FEED_COLUMNS[feed_type])
-    stored = _scan_days(spark, reader.schema(ddl(types)), root, days)
-    if stored is None:
-        return no_feed_rows(spark, feed_type, row_ids)
-    return feed_rows(stored, feed_type, row_ids)
+    days = _day_folders(root, dt.date.min, dt.date.max)
+    if not (types := _footer_types(spark, root, days)):
+        return no_feed_rows(spark, feed_type)
+    stored = _scan(spark, root, days, PATH_COLUMNS | types).fillna({"base64url": ""})
+    return stored.withColumnsRenamed(dict(zip(PATH_COLUMNS, PARTITION)))
 
 
-def stream_feed(
-    spark: SparkSession, archive: str, feed_type: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_feed(spark: SparkSession, archive: str, feed_type: str, files_per_batch: int | None = None) -> DataFrame:
     """The feed rows of one type, with ids, as a stream of the files that arrive in the archive."""
     root = f"{archive}/{feed_type}"
     files.make_folder(root)
     # Spark puts path columns last. Declaring them there lets a stream start before the first folder exists.
-    reader = spark.readStream.schema(ddl({**FEED_COLUMNS[feed_type], **PATH_COLUMNS}))
+    reader = spark.readStream.schema(ddl(FEED_COLUMNS[feed_type] | PATH_COLUMNS))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Files that are moved in keep their old modification time, and by default Spark would pass them over.
@@ -98,38 +95,46 @@ def write_feed(rows: DataFrame, archive: str, feed_type: str) -> None:
 
     A small partition becomes one file; a large one is split between tasks.
     """
-    (
-        stored_rows(rows, feed_type)
-        .hint("rebalance", *PATH_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PATH_COLUMNS)
-        .parquet(f"{archive}/{feed_type}")
-    )
+    writer = stored_rows(rows).hint("rebalance", *PATH_COLUMNS).write.partitionBy(*PATH_COLUMNS)
+    # Small feeds cost by the file and not by the byte, so Spark must not give all of them to one task.
+    with configured(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4KB"):
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{archive}/{feed_type}")
 
 
 def only_partitions(rows: DataFrame, partitions: DataFrame) -> DataFrame:
-    """The feed rows of the given (partition_date, feed_base64) pairs, skipping other folders if possible."""
-    wanted = partitions.select(*PARTITION)
-    days = [row.partition_date for row in wanted.select("partition_date").distinct().collect()]
-    feeds = [row.feed_base64 for row in wanted.select("feed_base64").distinct().take(_NAMED_FEEDS + 1)]
-    rows = rows.where(F.col("partition_date").isin(days))
-    if len(feeds) <= _NAMED_FEEDS:
-        rows = rows.where(F.col("feed_base64").isin(feeds))
-    return join_lookup(rows, wanted, PARTITION, "left_semi")
+    """The feed rows of the given (partition_date, feed_base64) pairs.
 
+    The days and the range of keys are spelt out in a filter, so that Spark skips other folders unopened.
+    """
+    day, feed = map(F.col, PARTITION)
+    days, least, greatest = partitions.agg(F.collect_set(day), F.min(feed), F.max(feed)).first()
+    if not days:
+        return rows.limit(0)
+    nearby = rows.where(day.isin(days) & feed.between(least, greatest))
+    return join_lookup(nearby, partitions.select(day, feed), PARTITION, "left_semi")
 
-def _is_day_within(folder: str, first_day: dt.date, last_day: dt.date) -> bool:
-    try:
-        return first_day <= dt.datetime.strptime(folder, "date=%Y-%m-%d").date() <= last_day
-    except ValueError:
-        return False
+
+def _day_folders(root: str, first_day: dt.date, last_day: dt.date) -> list[str]:
+    def is_wanted(folder: str) -> bool:
+        try:
+            return first_day <= dt.datetime.strptime(folder, "date=%Y-%m-%d").date() <= last_day
+        except ValueError:
+            return False
+
+    return list(filter(is_wanted, files.names_in(root)))
 
 
-def _scan_days(spark: SparkSession, reader: DataFrameReader, root: str, days: Sequence[str]) -> DataFrame | None:
-    """Scan the feed folders of the given day folders, or return None if they hold nothing."""
+def _footer_types(spark: SparkSession, root: str, days: Sequence[str]) -> dict[str, str]:
+    found = _scan(spark, root, days, None)
+    return {} if found is None else dict(found.drop(*PATH_COLUMNS).dtypes)
+
+
+def _scan(spark: SparkSession, root: str, days: Sequence[str], types: dict[str, str] | None) -> DataFrame | None:
+    """Scan the given day folders, or return None if they hold nothing. Without `types`, ask all footers."""
     if not days:
         return None
+    reader = spark.read.options(basePath=root, pathGlobFilter=DATA_FILES)
+    reader = reader.schema(ddl(types)) if types else reader.option("mergeSchema", True)
     pattern = re.sub(r"[][{}*?\\]", r"\\\g<0>", root) + "/{" + ",".join(days) + "}/base64url=*"
     # Spark would start one listing task per folder, which costs more than the listing itself.
     tasks = 2 * spark.sparkContext.defaultParallelism

@@ -5,12 +5,12 @@ their speed, and those at the same distance along it are averaged into the next
 curve iteration of Hastie and Stuetzle (1989).
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions.geo import METRES_PER_DEGREE, distance_m, offset_from_segment
+from timepoint.operators.copies import first_copy
 from timepoint.operators.joins import join_lookup
-from timepoint.operators.scan import previous, row_number, running, scan
 from timepoint.session import materialize
 from timepoint.spatial.movement import MAX_LEG_S, MAX_SPEED_MPS, leg_speed, track_points, with_neighbours
 
@@ -21,7 +21,7 @@ _TRACE = (*LINE, "start_date", "trip_id", "vehicle_id")
 SPACING_M = 60
 CORRIDOR_M = 200
 
-_POOL_DEGREES = 0.0002
+_SPOT_DEGREES = 0.0002
 _INDEX_DEGREES = 0.004
 _MAX_SEGMENT_M = 5000
 # A reading this far off the draft has half the weight of one on it.
@@ -36,7 +36,8 @@ def route_shapes(positions: DataFrame, refinements: int = 2) -> DataFrame:
     is_confirmed = _is_plausible("previous") | _is_plausible("next")
     points = materialize(
         tracked.where(is_confirmed).select(
-            *_TRACE,
+            *LINE,
+            F.xxhash64(*_TRACE).alias("trace"),
             F.col("timestamp").alias("position"),
             "latitude",
             "longitude",
@@ -71,45 +72,55 @@ def _step(side: str) -> list[Column]:
     return [F.when(_is_plausible(side), move).alias(name) for name, move in moves.items()]
 
 
+def _spot() -> list[Column]:
+    """A point's small square of the map, and the quarter of the compass that it is heading for."""
+    square = [F.floor(F.col(name) / _SPOT_DEGREES) for name in ("latitude", "longitude")]
+    return [*square, F.col("north") > 0, F.col("east") > 0]
+
+
 def _pool(points: DataFrame) -> DataFrame:
-    """Merge readings of one spot and heading, so that refining grows with the map and not with history."""
-    spot = [F.floor(F.col(name) / _POOL_DEGREES) for name in ("latitude", "longitude")]
+    """Merge the readings of each spot, so that refining grows with the map and not with history."""
     means = ["latitude", "longitude", "north", "east"]
     return (
-        points.groupBy(*LINE, *spot, F.col("north") > 0, F.col("east") > 0)
+        points.groupBy(*LINE, *_spot())
         .agg(*[F.avg(name).alias(name) for name in means], F.count("*").alias("report_count"))
         .select(*LINE, *means, "report_count")
     )
 
 
 def _typical_traces(points: DataFrame) -> DataFrame:
-    """The points of one trace per line: neither a short turn, nor a detour, nor full of gaps."""
-    traces = points.groupBy(*_TRACE).agg(F.sum("step_m").alias("length"), F.max("step_m").alias("longest_step"))
+    """The first visit to each spot by one trace per line: no short turn, no detour, and not full of gaps."""
+    traces = materialize(
+        points.groupBy(*LINE, "trace").agg(F.sum("step_m").alias("length"), F.max("step_m").alias("longest_step"))
+    )
     full_lengths = traces.groupBy(*LINE).agg(F.percentile_approx("length", 0.75).alias("full_length"))
     flaw = F.abs(F.col("length") - F.col("full_length")) + F.col("longest_step")
-    chosen = (
-        traces.join(full_lengths, list(LINE))
-        .groupBy(*LINE)
-        .agg(F.min(F.struct(flaw, *_TRACE[len(LINE) :])).alias("best"))
-        .select(*LINE, *[f"best.{name}" for name in _TRACE[len(LINE) :]])
-    )
-    return join_lookup(points, materialize(chosen), _TRACE).select(*LINE, "position", "latitude", "longitude")
+    best = F.min(F.struct(flaw, "trace"))["trace"].alias("trace")
+    chosen = materialize(join_lookup(traces, full_lengths, LINE).groupBy(*LINE).agg(best))
+    visits = first_copy(join_lookup(points, chosen, [*LINE, "trace"]), [*LINE, *_spot()], ["position"])
+    return visits.select(*LINE, "position", "latitude", "longitude")
 
 
 def _measure(vertices: DataFrame) -> DataFrame:
     """Link each line's vertices in order of `position`, and add the distance travelled to each."""
-    ends = {"from_lat": previous("latitude"), "from_lon": previous("longitude"), "shape_pt_sequence": row_number()}
-    length = F.coalesce(distance_m("from_lat", "from_lon", "latitude", "longitude"), F.lit(0.0))
-    linked = scan(materialize(vertices), LINE, ["position"], ends).withColumn("length", length)
-    return materialize(scan(linked, LINE, ["position"], {"shape_dist_traveled": running(F.sum, "length")}))
+    along_line = Window.partitionBy(*LINE).orderBy("position")
+    links = {
+        "from_lat": F.lag("latitude").over(along_line),
+        "from_lon": F.lag("longitude").over(along_line),
+        "shape_pt_sequence": F.row_number().over(along_line).cast("bigint"),
+    }
+    return (
+        vertices.withColumns(links)
+        .withColumn("length", F.coalesce(distance_m("from_lat", "from_lon", "latitude", "longitude"), F.lit(0.0)))
+        .withColumn("shape_dist_traveled", F.sum("length").over(along_line))
+    )
 
 
 def _average_along(pools: DataFrame, shape: DataFrame) -> DataFrame:
     """Lay each pool of readings onto the nearest segment of its line, and average by distance along it."""
     share, offset = offset_from_segment("from_lat", "from_lon", "to_lat", "to_lon")
-    agreement = F.col("north") * (F.col("to_lat") - F.col("from_lat")) + F.col("east") * (
-        F.col("to_lon") - F.col("from_lon")
-    )
+    north, east = F.col("to_lat") - F.col("from_lat"), F.col("to_lon") - F.col("from_lon")
+    agreement = F.col("north") * north + F.col("east") * east
     along = F.col("shape_dist_traveled") - (1 - share) * F.col("length")
     cells = {
         "cell_lat": F.floor(F.col("latitude") / _INDEX_DEGREES),

@@ -20,7 +20,7 @@ def replay(extract: Extract, table: LiveTable, deliveries: int = 3) -> DataFrame
     pending, archive = f"{folder}/pending", f"{folder}/archive"
 
     def pack(feed_type: str) -> None:
-        rows = stored_rows(extract.feed(feed_type), feed_type)
+        rows = stored_rows(extract.feed(feed_type))
         first, last = rows.agg(F.min("date"), F.max("date")).first()
         if first is None:
             # The table comes into being with its first batch, so even no rows must arrive as a file.

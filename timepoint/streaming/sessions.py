@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from timepoint.functions.clock import instant, instants, utc_date
 from timepoint.functions.filters import positive, present
@@ -13,6 +14,11 @@ from timepoint.streaming.live import LiveTable
 
 SESSION_GAP_S = 600
 
+_SESSION_COLUMNS = """
+    feed_base64 string, vehicle_id string, session_start timestamp, session_end timestamp,
+    report_count bigint, trip_count bigint, day date
+"""
+
 
 class VehicleSessions(LiveTable):
     """Sessions, partitioned by the day on which they start.
@@ -32,7 +38,7 @@ class VehicleSessions(LiveTable):
         log, fragments, table = self.log("reports", "day"), self.stored("day", name="fragments"), self.stored("day")
         touched = log.add(batch, reports.distinct())
         fragments.replace_partitions(_fragments(log.read(touched)))
-        table.declare(_sessions(fragments.read([])).schema)
+        table.declare(StructType.fromDDL(_SESSION_COLUMNS))
 
         days = F.lit([name.removeprefix("day=") for name in touched]).cast("array<date>")
         is_near = F.arrays_overlap(_days_spanned(SESSION_GAP_S), days)
