@@ -3,7 +3,6 @@
 import itertools
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_result, tuples

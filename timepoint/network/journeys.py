@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from timepoint.functions.aggregates import with_most
 from timepoint.functions.clock import DAY, HOUR, timetable_seconds
 from timepoint.functions.filters import present
 from timepoint.network.structure import TRIP
@@ -14,8 +15,7 @@ from timepoint.session import materialize
 def hubs(stop_times: DataFrame) -> DataFrame:
     """Each agency's `hub_stop_id`; the least id on a tie."""
     served = stop_times.groupBy("agency_id", "stop_id").agg(F.count_distinct("trip_id").alias("trips"))
-    busiest = F.min(F.struct(-F.col("trips"), "stop_id"))["stop_id"]
-    return served.groupBy("agency_id").agg(busiest.alias("hub_stop_id"))
+    return served.groupBy("agency_id").agg(with_most("stop_id", "trips").alias("hub_stop_id"))
 
 
 def hops(stop_times: DataFrame) -> DataFrame:

@@ -1,24 +1,37 @@
 """Window functions over groups of any size.
 
 A plain window sorts each group in one task, so a placeholder vehicle id or one very large feed stalls the
-job. `scan` cuts every group into blocks along its order and works in three steps:
+job. `scan` cuts every group into blocks along its order, shuffles the rows by block, and then:
 
-1. each block is aggregated to one summary row, map side first;
-2. a window over the summaries finds what each block inherits from the rest of its group;
-3. that inheritance enters the block as one extra row, and a window over the block alone finishes.
+1. runs the window within each block;
+2. aggregates each block to one summary row, and runs the window over each group's summaries;
+3. joins what each block inherits from the others back to its rows, which stay where they are.
 
-The result equals the plain window's, and no task sees more than one block or one group's summaries.
+The result equals the plain window's, and no task sees more than one block or one group's summaries at a time.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 BLOCK_SECONDS = 6 * 3600
 
+Aggregate = Callable[[str], Column]
+
+# How a block's own result takes in the inherited one, for each kind of fold. Either may be null.
+_MERGE = {
+    None: F.coalesce,
+    F.sum: lambda own, inherited: F.coalesce(own + inherited, own, inherited),
+    F.min: F.least,
+    F.max: F.greatest,
+}
+
+# Feed keys are long and begin alike. With a hash in front, a sort seldom has to compare them.
+_BLOCK = ["_digest", "_block"]
+
 
 class Reach(Enum):
     """The rows of its group that a row looks at."""
@@ -31,20 +44,30 @@ class Reach(Enum):
 
 @dataclass(frozen=True)
 class Fold:
-    """A value gathered from other rows of the group. Without `combine`, the nearest non-null one."""
+    """A value gathered from other rows of the group. Without an `aggregate`, the nearest non-null one."""
 
     value: Column | str
     reach: Reach
-    combine: Callable[[str], Column] | None = None
+    aggregate: Aggregate | None = None
 
-    def gather(self, name: str) -> Column:
-        return self.combine(name) if self.combine else F.last(name, ignorenulls=True)
+    def within_block(self, name: str, in_order: WindowSpec) -> Column:
+        if self.reach is Reach.ALL:
+            return F.lit(None)
+        return self._over(name, in_order, 0 if self.reach is Reach.THROUGH else -1)
 
     def summarize(self, name: str, position: Column) -> Column:
-        if self.combine:
-            return self.combine(name)
+        if self.aggregate:
+            return self.aggregate(name)
         outermost = F.min_by if self.reach is Reach.AFTER else F.max_by
-        return outermost(name, F.when(F.col(name).isNotNull(), position))
+        return outermost(name, F.when(F.isnotnull(name), position))
+
+    def between_blocks(self, name: str, in_order: WindowSpec) -> Column:
+        return self._over(name, in_order, Window.unboundedFollowing if self.reach is Reach.ALL else -1)
+
+    def _over(self, name: str, in_order: WindowSpec, last_row: int) -> Column:
+        if self.aggregate:
+            return self.aggregate(name).over(in_order.rowsBetween(Window.unboundedPreceding, last_row))
+        return F.expr(f"{'lead' if self.reach is Reach.AFTER else 'lag'}(`{name}`) IGNORE NULLS").over(in_order)
 
 
 def previous(value: Column | str) -> Fold:
@@ -57,19 +80,19 @@ def following(value: Column | str) -> Fold:
     return Fold(value, Reach.AFTER)
 
 
-def before(combine: Callable[[str], Column], value: Column | str) -> Fold:
+def before(aggregate: Aggregate, value: Column | str) -> Fold:
     """`F.sum`, `F.min` or `F.max` of the earlier rows."""
-    return Fold(value, Reach.BEFORE, combine)
+    return Fold(value, Reach.BEFORE, aggregate)
 
 
-def running(combine: Callable[[str], Column], value: Column | str) -> Fold:
+def running(aggregate: Aggregate, value: Column | str) -> Fold:
     """`F.sum`, `F.min` or `F.max` of the earlier rows and the row itself."""
-    return Fold(value, Reach.THROUGH, combine)
+    return Fold(value, Reach.THROUGH, aggregate)
 
 
-def overall(combine: Callable[[str], Column], value: Column | str) -> Fold:
+def overall(aggregate: Aggregate, value: Column | str) -> Fold:
     """`F.sum`, `F.min` or `F.max` of the whole group."""
-    return Fold(value, Reach.ALL, combine)
+    return Fold(value, Reach.ALL, aggregate)
 
 
 def row_number() -> Fold:
@@ -93,46 +116,31 @@ def scan(
 
     `block` must never decrease along the order. By default the first order column counts seconds.
     """
-    blocked = rows.select(
-        "*",
-        (time_block(order[0]) if block is None else block).alias("_block"),
-        *[_column(fold.value).alias(name) for name, fold in folds.items()],
+    # Inside a struct, null keys are equal in the join as they are in a window.
+    in_block = F.struct((time_block(order[0]) if block is None else block).alias("_number"), *keys)
+    blocks = (
+        rows.withColumns({"_digest": F.xxhash64(in_block), "_block": in_block})
+        .drop(*keys)
+        .repartition(*_BLOCK)
+        .withColumns({name: _column(fold.value) for name, fold in folds.items()})
     )
-    inherited = _inherited(blocked, keys, order, folds).withColumn("_own", F.lit(False))
-    within = Window.partitionBy("_block", *keys)
-    forwards = within.orderBy("_own", *order)
-    backwards = within.orderBy("_own", *map(F.desc, order))
-
-    def finish(name: str, fold: Fold) -> Column:
-        direction = backwards if fold.reach is Reach.AFTER else forwards
-        frame = direction.rowsBetween(Window.unboundedPreceding, 0 if fold.reach is Reach.THROUGH else -1)
-        return (F.first(name) if fold.reach is Reach.ALL else fold.gather(name)).over(frame)
-
-    return (
-        blocked.withColumn("_own", F.lit(True))
-        .unionByName(inherited, allowMissingColumns=True)
-        .withColumns({name: finish(name, fold) for name, fold in folds.items()})
-        .where("_own")
-        .drop("_own", "_block")
+    in_order = Window.partitionBy(*_BLOCK).orderBy(*order)
+    own = blocks.withColumns({name: fold.within_block(name, in_order) for name, fold in folds.items()})
+    return own.join(_inherited(blocks, keys, order, folds).hint("merge"), _BLOCK).select(
+        *[f"_block.{name}" if name in keys else name for name in rows.columns],
+        *[_MERGE[fold.aggregate](F.col(name), F.col(f"_from_{name}")).alias(name) for name, fold in folds.items()],
     )
 
 
-def _inherited(
-    blocked: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]
-) -> DataFrame:
-    """One row per block, holding each fold's value over the other blocks in its reach."""
+def _inherited(blocks: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    """One row per block, holding each fold's value over the blocks in its reach."""
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    summaries = blocked.groupBy("_block", *keys).agg(
-        *[fold.summarize(name, position).alias(name) for name, fold in folds.items()]
+    in_order = Window.partitionBy(*[f"_block.{name}" for name in keys]).orderBy("_block._number")
+    return (
+        blocks.groupBy(*_BLOCK)
+        .agg(*[fold.summarize(name, position).alias(name) for name, fold in folds.items()])
+        .select(*_BLOCK, *[fold.between_blocks(name, in_order).alias(f"_from_{name}") for name, fold in folds.items()])
     )
-    group = Window.partitionBy(*keys)
-
-    def inherit(name: str, fold: Fold) -> Column:
-        direction = group.orderBy(F.desc("_block") if fold.reach is Reach.AFTER else "_block")
-        last = Window.unboundedFollowing if fold.reach is Reach.ALL else -1
-        return fold.gather(name).over(direction.rowsBetween(Window.unboundedPreceding, last))
-
-    return summaries.withColumns({name: inherit(name, fold) for name, fold in folds.items()})
 
 
 def _column(value: Column | str) -> Column:

@@ -44,7 +44,7 @@ def build_models(
 
     `inventory` locates the JSON inventory if the archive has none of its own, and `warehouse` is the folder
     for stored tables. A view covers the files that the archive holds now; building again picks up new ones
-    and is otherwise harmless.
+    and is otherwise harmless. Only the quality model reads positions while it is built, to find hot keys.
     """
     if unknown := [name for name in select if name not in MODELS]:
         raise ValueError(f"Unknown model {', '.join(unknown)}. Choose from: {', '.join(MODELS)}")

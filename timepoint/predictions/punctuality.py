@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from timepoint.functions.clock import instant
 from timepoint.functions.filters import positive, present
-from timepoint.schemas import RUN, STOP_SKIPPED, TRIP_CANCELLED
+from timepoint.schemas import RUN, RUN_FOR_SORTING, STOP_SKIPPED, TRIP_CANCELLED
 
 EARLY_BELOW_S = -60
 LATE_ABOVE_S = 300
@@ -33,7 +33,7 @@ def final_predictions(trip_updates: DataFrame) -> DataFrame:
     )
     return (
         trip_updates.where(present(*RUN, "stop_sequence") & positive("feed_timestamp"))
-        .groupBy(*reversed(RUN), "stop_sequence")
+        .groupBy(*RUN_FOR_SORTING, "stop_sequence")
         .agg(F.max(by_recency).alias("last"), F.count_distinct("feed_timestamp").alias("snapshot_count"))
         .select(
             *RUN,
@@ -97,7 +97,7 @@ def worst_segments(trip_updates: DataFrame, count: int = 10) -> DataFrame:
     calls = (
         credible_predictions(trip_updates)
         .where(present("stop_id"))
-        .groupBy(*reversed(RUN), "stop_sequence")
+        .groupBy(*RUN_FOR_SORTING, "stop_sequence")
         .agg(last)
     )
     along_run = Window.partitionBy(*RUN).orderBy("stop_sequence")

@@ -40,7 +40,8 @@ def field_completeness(feeds: Mapping[str, DataFrame]) -> DataFrame:
 def daily_health(positions: DataFrame) -> DataFrame:
     """Each partition's share of duplicates, its rows filed late, and the age of its reports when fetched."""
     fetched = F.when(positive("feed_timestamp"), F.col("feed_timestamp"))
-    aged = positions.withColumn("age", fetched - F.when(positive("timestamp"), F.col("timestamp")))
+    age = fetched - F.when(positive("timestamp"), F.col("timestamp"))
+    aged = positions.where(present(*PARTITION)).withColumn("age", age)
     counts = aged.groupBy(*PARTITION).agg(
         F.count("*").alias("total_rows"),
         F.count_distinct(fetched).alias("snapshots"),

@@ -11,6 +11,8 @@ FEED_TYPES = (VEHICLE_POSITIONS, TRIP_UPDATES, SERVICE_ALERTS)
 PARTITION = ("partition_date", "feed_base64")
 VEHICLE = ("feed_base64", "vehicle_id")
 RUN = ("feed_base64", "start_date", "trip_id")
+# The same key for aggregations that sort: feed keys begin alike, and trip ids tell rows apart much sooner.
+RUN_FOR_SORTING = RUN[::-1]
 # Positions and predictions come in separate feeds, which only the agency ties together.
 AGENCY_RUN = ("agency_id", "start_date", "trip_id")
 

@@ -30,7 +30,10 @@ def feed_rows(stored: DataFrame, feed_type: str, row_ids: bool = False) -> DataF
     """
     # A folder name cannot tell the empty key from null, and keys are never null.
     columns = ["date AS partition_date", "coalesce(base64url, '') AS feed_base64"]
-    columns += [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in FEED_COLUMNS[feed_type].items()]
+    # Even a cast that changes nothing keeps Spark from sharing a shuffle between two branches of a plan.
+    as_stored = set(stored.dtypes)
+    for name, kind in FEED_COLUMNS[feed_type].items():
+        columns.append(f"`{name}`" if (name, kind) in as_stored else f"CAST(`{name}` AS {kind}) AS `{name}`")
     return stored.selectExpr(*columns, _ROW_ID) if row_ids else stored.selectExpr(*columns)
 
 

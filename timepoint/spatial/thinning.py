@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from timepoint.functions.clock import instant
 from timepoint.functions.geo import METRES_PER_DEGREE
 from timepoint.operators.scan import overall, row_number, scan
-from timepoint.schemas import RUN
+from timepoint.schemas import RUN, RUN_FOR_SORTING
 from timepoint.spatial.movement import track_points
 
 PIECE_POINTS = 50_000
@@ -41,7 +41,7 @@ def thin_traces(positions: DataFrame, tolerance_m: float = 25, piece_points: int
         trace = (piece["x"].to_numpy() + 1j * piece["y"].to_numpy())[in_time]
         return piece.select(kept_columns).take(in_time[thin_polyline(trace, tolerance_m)])
 
-    thinned = planar.groupBy(*reversed(RUN), "piece").applyInArrow(thin, points.select(*kept_columns).schema)
+    thinned = planar.groupBy(*RUN_FOR_SORTING, "piece").applyInArrow(thin, points.select(*kept_columns).schema)
     return thinned.withColumn("timestamp", instant("timestamp")).withColumnRenamed("timestamp", "event_timestamp")
 
 
