@@ -99,7 +99,9 @@ def test(args: Arguments) -> int:
 def refresh(args: Arguments) -> None:
     """Merge the archive's new partitions into the stored locations and feed summary."""
     spark = open_session()
-    positions = read_feed(spark, args.archive, VEHICLE_POSITIONS, row_ids=True, foreign_types=args.foreign_types)
+    positions = read_feed(
+        spark, args.archive, VEHICLE_POSITIONS, args.since, row_ids=True, foreign_types=args.foreign_types
+    )
     LocationTable(spark, f"{args.warehouse}/locations").merge(positions)
     summary = FeedSummaryTable(spark, f"{args.warehouse}/feed_summary")
     _deliver(summary.changes(summary.refresh(positions)).where("refresh_action != 'kept'"), args)
@@ -195,9 +197,11 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--sql", help="a query over the built models")
 
     add(test, "--archive", "--foreign-types")
-    add(refresh, "--archive", "--warehouse", "--foreign-types")
     add(compact, "--archive", "--feed-type")
 
+    options = add(refresh, "--archive", "--warehouse", "--foreign-types")
+    options.add_argument("--since", default=dt.date.min, help="look for new partitions only from this day", **day)
+
     options = add(stream, "--archive", "--inventory", "--warehouse", has_result=False)
     options.add_argument("table", choices=[*FEED_TYPES, *LIVE_TABLES, "delays_at_stops"])
     options.add_argument("--every", help='keep running, e.g. "5 minutes" (default: catch up and stop)')

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from timepoint.operators.joins import join_lookup
@@ -19,6 +19,8 @@ from timepoint.session import materialize
 
 SHARD_EDGES = 500_000
 
+_ANY_TIME = -1
+
 
 def connected_components(
     links: DataFrame, keys: Sequence[str], regions: Sequence[str] = (), shard_edges: int = SHARD_EDGES
@@ -71,9 +73,9 @@ def shortest_paths(
     """Each `node` reachable from `starts` (`node`, `cost`), with its least `cost` and then fewest `hops`.
 
     An edge leads from `origin` to `target` and takes a non-negative `duration`. If its `leaves_at` is not
-    null, costs are times, and the edge can be taken only by waiting for that time. `position`, from 0 to 1,
-    decides which edges share a shard when a graph needs several; the fewer shards a path crosses, the
-    fewer passes it takes.
+    null, costs are times from 0, and the edge can be taken only by waiting for that time. `position`, from
+    0 to 1, decides which edges share a shard when a graph needs several; the fewer shards a path crosses,
+    the fewer passes it takes.
     """
     keys = list(keys)
     edges = materialize(edges)
@@ -136,7 +138,7 @@ def _local_components(sharded: DataFrame, keys: list[str], groups: list[str], se
         return pd.DataFrame({**{key: links[key].iat[0] for key in keys}, "node": nodes, "root": nodes[roots]})
 
     schema = sharded.select(*keys, F.col("origin").alias("node"), F.col("origin").alias("root")).schema
-    return sharded.groupBy(*groups, "_shard").applyInPandas(solve, schema)
+    return _by_shard(sharded, [*groups, "_shard"]).applyInPandas(solve, schema)
 
 
 def _least_connected(size: int, origins: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -154,10 +156,16 @@ def _local_paths(frontier: DataFrame, edges: DataFrame, keys: list[str], groups:
         reached = [(*group[: len(keys)], node, *label) for node, label in _dijkstra(starts, shard).items()]
         return pd.DataFrame(reached, columns=[*keys, "node", "cost", "hops"])
 
+    # Fresh column ids, since both sides may stem from one table.
     starts = frontier.select(*[F.col(name).alias(name) for name in groups], "node", "cost", "hops")
-    shards = edges.select(*groups, "origin", "target", "duration", "leaves_at")
+    shards = edges.select(*groups, "origin", "target", "duration", "leaves_at").fillna({"leaves_at": _ANY_TIME})
     schema = starts.drop("_shard").schema
-    return starts.groupBy(*groups).cogroup(shards.groupBy(*groups)).applyInPandas(solve, schema)
+    return _by_shard(starts, groups).cogroup(_by_shard(shards, groups)).applyInPandas(solve, schema)
+
+
+def _by_shard(rows: DataFrame, groups: Sequence[str]) -> GroupedData:
+    """Solving costs far more per byte than Spark assumes when it merges small partitions, so use every core."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *groups).groupBy(*groups)
 
 
 def _dijkstra(starts: pd.DataFrame, edges: pd.DataFrame) -> dict[object, tuple[int, int]]:
@@ -172,7 +180,7 @@ def _dijkstra(starts: pd.DataFrame, edges: pd.DataFrame) -> dict[object, tuple[i
             continue
         settled[node] = (cost, hops)
         for target, duration, leaves_at in leaving[node]:
-            start = cost if pd.isna(leaves_at) else int(leaves_at)
+            start = cost if leaves_at == _ANY_TIME else leaves_at
             if start >= cost and target not in settled:
                 heapq.heappush(queue, (start + duration, hops + 1, target))
     return settled

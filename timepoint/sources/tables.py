@@ -25,9 +25,8 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     table_files = ("part-", "_", ".", *[f"{name}=" for name in partition_by])
     if foreign := [name for name in files.names_in(path) if not name.startswith(table_files)]:
         raise FileExistsError(f"{path} is not a table that can be replaced: it holds {foreign[0]}")
-    _clustered(rows, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-        path, partitionBy=list(partition_by)
-    )
+    writer = _clustered(rows, partition_by).write.partitionBy(*partition_by)
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -35,7 +34,7 @@ def replace_by_key(keys: Sequence[str]) -> Merge:
     """The usual merge: a changed row takes the place of the stored row with the same key."""
 
     def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        both = changes.withColumn("_age", F.lit(0)).unionByName(stored.withColumn("_age", F.lit(1)))
+        both = stored.withColumn("_age", F.lit(1)).unionByName(changes.withColumn("_age", F.lit(0)))
         return first_copy(both, keys, ["_age"]).drop("_age")
 
     return merge

@@ -8,7 +8,7 @@ from timepoint.functions.clock import instant
 from timepoint.functions.filters import positive, present
 from timepoint.functions.geo import has_fix
 from timepoint.schemas import VEHICLE
-from timepoint.session import configured
+from timepoint.session import configured, materialize
 from timepoint.sources.tables import replace_by_key
 from timepoint.streaming.live import FEED_BUCKETS, LiveTable, feed_bucket
 
@@ -50,9 +50,8 @@ class LatestVehicleState(LiveTable):
         return states.writeStream.outputMode("update").foreachBatch(self.absorb)
 
     def absorb(self, changed: DataFrame, batch: int) -> None:
-        # Spark commits the state only as the batch is read, so it is read even when it is a replay.
-        table = self.stored("bucket")
-        table.upsert(batch, changed, replace_by_key(VEHICLE), touched=table.partitions_of(changed))
+        # Spark updates the state each time that the batch is read, so read it exactly once, even on a replay.
+        self.stored("bucket").upsert(batch, materialize(changed), replace_by_key(VEHICLE))
 
     def read(self) -> DataFrame:
         return self.stored("bucket").read().drop("bucket")
