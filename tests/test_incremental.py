@@ -1,3 +1,5 @@
+import shutil
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -85,6 +87,20 @@ def test_only_partitions_with_exact_repeats_are_rewritten(spark, extract_of, tmp
     assert data_files(tmp_path) == stored
 
 
+def test_a_rewrite_that_dies_with_a_partition_gone_loses_no_row(spark, extract_of, tmp_path, monkeypatch):
+    def die_in_the_commit(*arguments):
+        shutil.rmtree(tmp_path / TRIP_UPDATES / "date=2026-03-10")
+        raise ConnectionError
+
+    rows, archive = extract_of(trip_updates=[feed_row(), feed_row(), feed_row(trip_id="t")]).trip_updates, str(tmp_path)
+    write_feed(rows, archive, TRIP_UPDATES)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr("timepoint.incremental.repeats.write_feed", die_in_the_commit)
+        remove_repeats(spark, archive, TRIP_UPDATES)
+    remove_repeats(spark, archive, TRIP_UPDATES)
+    assert_same_result(read_feed(spark, archive, TRIP_UPDATES), rows.distinct())
+
+
 def test_rewriting_keeps_columns_that_no_model_reads(spark, tmp_path):
     folder = tmp_path / TRIP_UPDATES / "date=2026-03-10/base64url=007"
     folder.mkdir(parents=True)

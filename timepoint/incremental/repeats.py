@@ -6,14 +6,19 @@ from pyspark.sql import functions as F
 from timepoint.schemas import PARTITION
 from timepoint.session import materialize
 from timepoint.sources.archive import only_partitions, read_feed, read_feed_verbatim, write_feed
+from timepoint.sources.two_step import TwoStepWrite
 
 
 def remove_repeats(spark: SparkSession, archive: str, feed_type: str) -> DataFrame:
     """Replace each partition that has repeated rows by its distinct rows, and report all partitions' sizes.
 
     Affected partitions are found by shuffling row hashes. Only their rows are then compared in full and
-    rewritten; the files of the others are not touched.
+    rewritten; the files of the others are not touched. After a crash, run it again before anything else.
     """
+    rewrite = TwoStepWrite(
+        f"{archive}/_distinct/{feed_type}", lambda folder: write_feed(spark.read.parquet(folder), archive, feed_type)
+    )
+    rewrite.recover()
     rows = read_feed_verbatim(spark, archive, feed_type)
     columns = rows.drop(*PARTITION).columns
     # The hash skips nulls, so their places are hashed too.
@@ -23,7 +28,7 @@ def remove_repeats(spark: SparkSession, archive: str, feed_type: str) -> DataFra
     )
     affected = before.where(F.col("hashes") < F.col("rows_before"))
     if not affected.isEmpty():
-        write_feed(only_partitions(rows, affected).distinct(), archive, feed_type)
+        rewrite.run(only_partitions(rows, affected).distinct().write.parquet)
 
     after = read_feed(spark, archive, feed_type).groupBy(*PARTITION).agg(F.count("*").alias("rows_after"))
     rewritten = (F.col("rows_before") != F.col("rows_after")).alias("rewritten")

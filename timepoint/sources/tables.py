@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from timepoint.operators.copies import first_copy
 from timepoint.sources import files
+from timepoint.sources.two_step import TwoStepWrite
 
 # The folder name that Spark gives a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -96,29 +97,28 @@ class PartitionedTable:
             return
         self.declare(changes.schema)
         touched = self.partitions_of(changes) if touched is None else touched
-        staged = f"{self.path}/_staged/{batch}"
-        is_own = not files.exists(staged)
-        replace_table(merge(self.read(touched), changes), staged, self.partition_by)
-        files.write_text(f"{staged}/_TOUCHED", json.dumps(touched))
-        self.recover()
-        if is_own:
-            store, folder = files.locate(staged)
-            store.delete_dir(folder)
+
+        def prepare(folder: str) -> None:
+            replace_table(merge(self.read(touched), changes), folder, self.partition_by)
+            files.write_text(f"{folder}/_batch.json", json.dumps({"number": batch, "touched": touched}))
+
+        self._writes.run(prepare)
 
     def recover(self) -> None:
         """Publish any batch that is completely merged but not yet applied."""
-        for batch in files.names_in(f"{self.path}/_staged"):
-            staged, applied = f"{self.path}/_staged/{batch}", f"{self.path}/_applied/{batch}"
-            if files.exists(f"{staged}/_TOUCHED") and not files.exists(applied):
-                self._publish(staged)
-                files.write_text(applied)
-
-    def _publish(self, staged: str) -> None:
-        merged = self.spark.read.schema(self._schema()).parquet(staged)
+        self._writes.recover()
+
+    @property
+    def _writes(self) -> TwoStepWrite[None]:
+        return TwoStepWrite(f"{self.path}/_merged", self._publish)
+
+    def _publish(self, folder: str) -> None:
+        batch = json.loads(files.read_text(f"{folder}/_batch.json"))
+        merged = self.spark.read.schema(self._schema()).parquet(folder)
         self._overwrite(merged)
-        touched = set(json.loads(files.read_text(f"{staged}/_TOUCHED")))
-        for emptied in touched.intersection(self.partitions()).difference(files.names_in(staged)):
+        for emptied in set(batch["touched"]).intersection(self.partitions()).difference(files.names_in(folder)):
             replace_table(merged.drop(self.partition_by[0]).limit(0), f"{self.path}/{emptied}")
+        files.write_text(f"{self.path}/_applied/{batch['number']}")
 
     def _overwrite(self, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
