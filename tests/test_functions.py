@@ -56,7 +56,8 @@ def test_compact_dates(evaluate):
 
 
 def test_unknown_zones_are_null(evaluate):
-    cases = {"Europe/Berlin": "Europe/Berlin", **dict.fromkeys(["europe/berlin", "Mars/Olympus", "+01:00", ""])}
+    cases = {name: name for name in ("Europe/Berlin", "UTC", "Etc/GMT+5", "EST")}
+    cases |= dict.fromkeys(["europe/berlin", "Mars/Olympus", "+01:00", "UTC+1", "PST", "Z", ""])
     assert evaluate(clock.known_zone(F.col("x")), "string", cases) == cases
 
 

@@ -12,6 +12,9 @@ DAY = 86400
 DEFAULT_ZONE = "America/New_York"
 SERVICE_DAY_SHIFT_HOURS = 4
 
+# IANA zones that Spark accepts although Java doesn't list them.
+_FIXED_ZONES = ("EST", "MST", "HST")
+
 # Spark counts microseconds in 64 bits, which holds this many seconds either side of 1970.
 _EPOCH_LIMIT = 9_000_000_000_000
 
@@ -54,8 +57,10 @@ def service_date(
 
 
 def known_zone(name: Column) -> Column:
-    """The zone name if the JVM knows it, else null. Spark's own conversions raise on unknown zones."""
-    return F.when(name.rlike("^[A-Za-z]"), F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), name))
+    """The name if it is an IANA zone that the JVM knows, else null. Spark raises on unknown zones."""
+    resolved = F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), name)
+    is_offset = (name == "Z") | name.contains(":")
+    return F.when(((resolved == name) & ~is_offset) | name.isin(*_FIXED_ZONES), name)
 
 
 def inclusive_days(first: Column | str, last: Column | str) -> Column:
