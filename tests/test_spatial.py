@@ -12,6 +12,7 @@ from tests.comparing import tuples
 from tests.extracts import ping
 from timepoint.functions.geo import METRES_PER_DEGREE
 from timepoint.schemas import RUN
+from timepoint.session import configured
 from timepoint.spatial.grids import standing_hotspots
 from timepoint.spatial.shapes import route_shapes
 from timepoint.spatial.thinning import thin_polyline, thin_traces
@@ -67,7 +68,9 @@ def test_every_run_is_thinned_faithfully(request, tables, piece_points, allowanc
         if second > 0 and abs(lat) <= 90 and abs(lon) <= 180 and (lat or lon):
             full[tuple(run)][second] = min((lat, lon), full[tuple(run)].get(second, (lat, lon)))
     result = thin_traces(extract.positions, piece_points=piece_points)
-    for *run, second, lat, lon, size in tuples(result.withColumn("event_timestamp", F.unix_seconds("event_timestamp"))):
+    with configured(extract.spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 20):
+        kept_rows = tuples(result.withColumn("event_timestamp", F.unix_seconds("event_timestamp")))
+    for *run, second, lat, lon, size in kept_rows:
         thinned[tuple(run)][second] = (lat, lon)
         assert size == len(full[tuple(run)])
 

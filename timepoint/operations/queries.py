@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from timepoint.operations import activity, adherence, stops, trips, waits
+from timepoint.operations import activity, adherence, scheduling, stops, trips, waits
 from timepoint.sources.extract import Extract
 
 
@@ -62,6 +62,19 @@ def headway_deviation(spark: SparkSession, folder: str) -> DataFrame:
     return adherence.headway_deviation(_arrivals(extract), extract.scheduled_trips)
 
 
+def running_time_adequacy(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the timetable allows each route enough running time, by direction and hour."""
+    extract = Extract(spark, folder)
+    return scheduling.running_times(_arrivals(extract), extract.scheduled_trips)
+
+
+def knock_on_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each trip's late start was inherited from the trip before it in its block."""
+    extract = Extract(spark, folder)
+    deviations = adherence.schedule_deviation(_arrivals(extract), extract.zones)
+    return scheduling.knock_on_delays(deviations, extract.scheduled_trips, extract.stop_times)
+
+
 def route_bunching(spark: SparkSession, folder: str) -> DataFrame:
     """Bunching and the average rider's wait on each route and direction."""
     return waits.route_bunching(Extract(spark, folder).positions)

@@ -44,16 +44,19 @@ def _candidate_pairs(signatures: DataFrame, min_overlap: float) -> DataFrame:
     popularity = signatures.groupBy("digest").agg(F.count("*").alias("feeds")).where(F.col("feeds") > 1)
     sizes = signatures.groupBy("feed").agg(F.count("*").alias("size"))
     commonest_first = Window.partitionBy("feed").orderBy(F.desc("feeds"), "digest")
-    telling = (
+    telling = materialize(
         signatures.join(popularity, "digest")
         .join(sizes, "feed")
         .withColumn("place", F.row_number().over(commonest_first))
         .where(F.col("place") >= F.floor(min_overlap * F.col("size")))
         .select("digest", "feed")
     )
+    # Mirrors agree in thousands of bins. One digest for each distinct set of feeds gives the same pairs.
+    sharers = telling.groupBy("digest").agg(F.bit_xor(F.xxhash64("feed")).alias("feeds"))
+    witnesses = telling.join(sharers.groupBy("feeds").agg(F.min("digest").alias("digest")), "digest", "left_semi")
     return (
-        telling.toDF("digest", "feed_a")
-        .join(telling.toDF("digest", "feed_b"), "digest")
+        witnesses.toDF("digest", "feed_a")
+        .join(witnesses.toDF("digest", "feed_b"), "digest")
         .where(F.col("feed_a") < F.col("feed_b"))
         .select("feed_a", "feed_b")
         .distinct()

@@ -1,5 +1,8 @@
 """Thinning trip traces for maps."""
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +19,8 @@ PIECE_POINTS = 50_000
 # The exact search is quadratic, so it takes this many points at a time.
 _STRETCH_POINTS = 256
 
+_WORKING = ["x", "y", "ends_piece"]
+
 
 def thin_traces(positions: DataFrame, tolerance_m: float = 25, piece_points: int = PIECE_POINTS) -> DataFrame:
     """Keep as few of each run's points as leaves every other within the tolerance of the line between them.
@@ -28,21 +33,36 @@ def thin_traces(positions: DataFrame, tolerance_m: float = 25, piece_points: int
         "start": overall(F.min, F.struct("timestamp", "latitude")),
     }
     points = scan(track_points(positions, RUN), RUN, ["timestamp"], folds)
-    kept_columns = [*RUN, "timestamp", "latitude", "longitude", "trace_points"]
-    planar = points.select(
-        *kept_columns,
-        F.ceil(F.col("place") / piece_points).alias("piece"),
-        (METRES_PER_DEGREE * F.col("longitude") * F.cos(F.radians("start.latitude"))).alias("x"),
-        (METRES_PER_DEGREE * F.col("latitude")).alias("y"),
+    place = F.col("place")
+    pieces = (
+        points.repartition(*RUN, F.ceil(place / piece_points))
+        .sortWithinPartitions(*RUN_FOR_SORTING, place)
+        .select(
+            *RUN,
+            instant("timestamp").alias("event_timestamp"),
+            "latitude",
+            "longitude",
+            "trace_points",
+            (METRES_PER_DEGREE * F.col("longitude") * F.cos(F.radians("start.latitude"))).alias("x"),
+            (METRES_PER_DEGREE * F.col("latitude")).alias("y"),
+            ((place % piece_points == 0) | (place == F.col("trace_points"))).alias("ends_piece"),
+        )
     )
-
-    def thin(piece: pa.Table) -> pa.Table:
-        in_time = np.argsort(piece["timestamp"].to_numpy())
-        trace = (piece["x"].to_numpy() + 1j * piece["y"].to_numpy())[in_time]
-        return piece.select(kept_columns).take(in_time[thin_polyline(trace, tolerance_m)])
-
-    thinned = planar.groupBy(*RUN_FOR_SORTING, "piece").applyInArrow(thin, points.select(*kept_columns).schema)
-    return thinned.withColumn("timestamp", instant("timestamp")).withColumnRenamed("timestamp", "event_timestamp")
+    return pieces.mapInArrow(lambda batches: _thin_pieces(batches, tolerance_m), pieces.drop(*_WORKING).schema)
+
+
+def _thin_pieces(batches: Iterator[pa.RecordBatch], tolerance_m: float) -> Iterator[pa.RecordBatch]:
+    """Thin consecutive pieces, holding an unfinished one over. Most are too small for a call of their own."""
+    held_over = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*held_over, batch])
+        x, y, ends_piece = (rows[name].to_numpy() for name in _WORKING)
+        trace, bounds = x + 1j * y, [0, *np.flatnonzero(ends_piece) + 1]
+        is_kept = np.zeros(len(rows), dtype=bool)
+        for start, end in pairwise(bounds):
+            is_kept[start:end][thin_polyline(trace[start:end], tolerance_m)] = True
+        yield from rows.drop_columns(_WORKING).filter(is_kept).to_batches()
+        held_over = rows.slice(bounds[-1]).to_batches()
 
 
 def thin_polyline(trace: np.ndarray, tolerance: float) -> list[int]:
