@@ -7,7 +7,7 @@ from timepoint.functions.aggregates import with_most
 from timepoint.functions.clock import DAY, HOUR, timetable_seconds
 from timepoint.functions.filters import present
 from timepoint.network.structure import TRIP
-from timepoint.operators.graphs import shortest_paths
+from timepoint.operators.graphs import scattered, shortest_paths
 from timepoint.operators.joins import join_lookup
 from timepoint.session import materialize
 
@@ -48,10 +48,13 @@ def ride_times(stop_times: DataFrame) -> DataFrame:
     edges = (
         hops(stop_times)
         .groupBy("agency_id", "origin", "target")
-        .agg(F.min("duration").alias("duration"), F.lit(None).cast("bigint").alias("leaves_at"))
+        .agg(F.min("duration").alias("duration"), F.min(F.xxhash64("trip_id")).alias("trip"))
+        .withColumn("leaves_at", F.lit(None).cast("bigint"))
     )
     starts = hub.withColumns({"node": F.col("hub_stop_id"), "cost": F.lit(0)})
-    return join_lookup(shortest_paths(edges, starts, ["agency_id"]), hub, ["agency_id"]).select(
+    # Shards by trip: a journey then takes about one pass for each change, not for each stop.
+    reached = shortest_paths(edges, starts, ["agency_id"], scattered("trip"))
+    return join_lookup(reached, hub, ["agency_id"]).select(
         "agency_id",
         F.col("node").alias("stop_id"),
         "hub_stop_id",

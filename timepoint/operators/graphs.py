@@ -34,7 +34,7 @@ def connected_components(
     links, groups, levels = materialize(links), [*keys, *regions], []
     while True:
         shard_counts = _shard_counts(links, groups, shard_edges)
-        sharded = _assign_shards(links, groups, shard_counts, _scattered("origin"))
+        sharded = _assign_shards(links, groups, shard_counts, scattered("origin"))
         local = _local_components(sharded, keys, groups, seed=len(levels))
         if shard_counts is None and groups == keys:
             levels.append(local)
@@ -84,7 +84,7 @@ def shortest_paths(
     if shard_counts is None:
         return _local_paths(frontier, edges, keys, keys)
 
-    edges = _assign_shards(edges, keys, shard_counts, _scattered("origin") if position is None else position)
+    edges = _assign_shards(edges, keys, shard_counts, scattered("origin") if position is None else position)
     split_edges = materialize(edges.where(F.col("_shards") > 1))
     best = frontier
     while True:
@@ -105,7 +105,8 @@ def shortest_paths(
             return best
 
 
-def _scattered(column: str) -> Column:
+def scattered(column: str) -> Column:
+    """An evenly spread position from 0 to 1 that equal values of the column share."""
     return F.pmod(F.xxhash64(column), F.lit(2**30)) / 2**30
 
 
