@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from timepoint.operators.joins import join_lookup
@@ -28,7 +28,7 @@ def connected_components(
     """Each `node` of the undirected links (`origin`, `target`) with a `root` that its component shares.
 
     Each value of `keys` is a separate graph. `regions` name columns that keep nearby links together, so
-    that the first pass already contracts most of the graph.
+    that the first pass already settles most of the graph.
     """
     keys = list(keys)
     links, groups, levels = materialize(links), [*keys, *regions], []
@@ -37,31 +37,16 @@ def connected_components(
         sharded = _assign_shards(links, groups, shard_counts, scattered("origin"))
         local = _local_components(sharded, keys, groups, seed=len(levels))
         if shard_counts is None and groups == keys:
-            levels.append(local)
-            break
+            return _final_roots([*levels, local], keys)
         # A node that several shards saw has a root in each. Those roots are the next, smaller graph.
-        local = materialize(local)
-        levels.append(local.groupBy(*keys, "node").agg(F.min("root").alias("root")))
-        links = materialize(
-            local.withColumnRenamed("root", "origin")
-            .join(levels[-1].withColumnRenamed("root", "target"), [*keys, "node"])
-            .where(F.col("origin") != F.col("target"))
-            .select(*keys, "origin", "target")
-            .distinct()
-        )
+        least = F.min("root").over(Window.partitionBy(*keys, "node"))
+        linked = materialize(local.select(*keys, "node", F.col("root").alias("origin"), least.alias("target")))
+        levels.append(linked.select(*keys, "node", F.col("target").alias("root")).distinct())
+        links = materialize(linked.where(F.col("origin") != F.col("target")).drop("node").distinct())
         if links.isEmpty():
-            break
+            return _final_roots(levels, keys)
         groups = keys
 
-    roots = levels.pop()
-    for level in reversed(levels):
-        above = roots.withColumnsRenamed({"root": "top"}).withColumnRenamed("node", "root")
-        merged = level.join(above, [*keys, "root"], "left")
-        roots = merged.select(*keys, "node", F.coalesce("top", "root").alias("root"))
-        if level is not levels[0]:
-            roots = materialize(roots)
-    return roots
-
 
 def shortest_paths(
     edges: DataFrame,
@@ -142,6 +127,15 @@ def _local_components(sharded: DataFrame, keys: list[str], groups: list[str], se
     return _by_shard(sharded, [*groups, "_shard"]).applyInPandas(solve, schema)
 
 
+def _final_roots(levels: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Follow each node's root through the later passes, in which that root was a node."""
+    if len(levels) == 1:
+        return levels[0]
+    above = materialize(_final_roots(levels[1:], keys)).toDF(*keys, "root", "top")
+    merged = levels[0].join(above, [*keys, "root"], "left")
+    return merged.select(*keys, "node", F.coalesce("top", "root").alias("root"))
+
+
 def _least_connected(size: int, origins: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For each node number, the least number connected to it, by hooking trees and flattening them."""
     roots = np.arange(size)

@@ -23,7 +23,7 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
     A folder that holds anything but such a table is refused, so that a mistyped path costs no data.
     """
-    table_files = ("part-", "_", ".", *[f"{name}=" for name in partition_by])
+    table_files = ("part-", ".part-", "_", "._", *[f"{name}=" for name in partition_by])
     if foreign := [name for name in files.names_in(path) if not name.startswith(table_files)]:
         raise FileExistsError(f"{path} is not a table that can be replaced: it holds {foreign[0]}")
     writer = _clustered(rows, partition_by).write.partitionBy(*partition_by)
