@@ -38,7 +38,7 @@ def speed_profiles(positions: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, restarts: int = 4) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, clusters: int = 4, restarts: int = 6) -> DataFrame:
     """Add a `cluster_id` from the best of several k-means runs, since one can end in a poor local optimum."""
     shares = F.array(*SPEED_BANDS)
     profiles = materialize(profiles)
