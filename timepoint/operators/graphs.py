@@ -120,7 +120,7 @@ def _local_components(sharded: DataFrame, keys: list[str], groups: list[str], se
         nodes = pd.unique(np.concatenate([links["origin"], links["target"]]))
         # Roots follow a fresh pseudo-random order in each pass; by id, a chain would lose one node per pass.
         nodes = pd.Index(nodes[np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)))])
-        roots = _least_connected(len(nodes), nodes.get_indexer(links["origin"]), nodes.get_indexer(links["target"]))
+        roots = least_connected(len(nodes), nodes.get_indexer(links["origin"]), nodes.get_indexer(links["target"]))
         return pd.DataFrame({**{key: links[key].iat[0] for key in keys}, "node": nodes, "root": nodes[roots]})
 
     schema = sharded.select(*keys, F.col("origin").alias("node"), F.col("origin").alias("root")).schema
@@ -136,7 +136,7 @@ def _final_roots(levels: list[DataFrame], keys: list[str]) -> DataFrame:
     return merged.select(*keys, "node", F.coalesce("top", "root").alias("root"))
 
 
-def _least_connected(size: int, origins: np.ndarray, targets: np.ndarray) -> np.ndarray:
+def least_connected(size: int, origins: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For each node number, the least number connected to it, by hooking trees and flattening them."""
     roots = np.arange(size)
     while not np.array_equal(one := roots[origins], other := roots[targets]):

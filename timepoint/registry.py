@@ -1,22 +1,34 @@
-"""Finding the queries by name. Each package lists its own as the public functions of its `queries` module."""
+"""Finding the transit queries by name. Each package lists its own as the public functions of its `queries` module."""
 
 import importlib
-import importlib.util
 import inspect
-import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import timepoint
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+PACKAGES = (
+    "alerts",
+    "catalog",
+    "enrichment",
+    "incremental",
+    "learning",
+    "network",
+    "operations",
+    "plans",
+    "predictions",
+    "quality",
+    "sketches",
+    "spatial",
+    "streaming",
+    "sync",
+)
+
 
 def all_queries() -> dict[str, Query]:
-    """Every query of the library. Each takes a session and the folder of an extract."""
-    names = [f"timepoint.{found.name}.queries" for found in pkgutil.iter_modules(timepoint.__path__) if found.ispkg]
-    modules = [importlib.import_module(name) for name in names if importlib.util.find_spec(name)]
+    """Every query over transit feeds. Each takes a session and the folder of an extract."""
+    modules = [importlib.import_module(f"timepoint.{package}.queries") for package in PACKAGES]
     return {
         name: query
         for module in modules
