@@ -12,7 +12,6 @@ so their number grows with the corpus. Three things keep every task small:
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import Protocol
 
 import numpy as np
@@ -90,10 +89,13 @@ def repeated_spans(texts: DataFrame, finder: RepeatFinder, buckets: Buckets) ->
             for records in finder.records(docs, np.array(hot, np.int64)):
                 yield _deal(finder, records, [], 0, TaskContext.get().partitionId(), width, levels - 1)
 
-    def relay(below: int, key: tuple, packets: pa.Table) -> pa.Table:
-        bucket, share = (part.as_py() for part in key)
-        records = finder.merge(_unpack(packets["records"]))
-        return pa.table(_deal(finder, records, _unpack(packets["settled"]), bucket, share, width, below))
+    def relay(packets: DataFrame, below: int) -> DataFrame:
+        def deal_on(key: tuple[pa.Scalar, ...], received: pa.Table) -> pa.Table:
+            bucket, share = (part.as_py() for part in key)
+            records = finder.merge(_unpack(received["records"]))
+            return pa.table(_deal(finder, records, _unpack(received["settled"]), bucket, share, width, below))
+
+        return by_bucket(packets).applyInArrow(deal_on, _PACKETS)
 
     def solve(packets: pa.Table) -> pa.Table:
         found = [finder.repeats(finder.merge(_unpack(packets["records"]))), *_unpack(packets["settled"])]
@@ -102,7 +104,7 @@ def repeated_spans(texts: DataFrame, finder: RepeatFinder, buckets: Buckets) ->
 
     packets = texts.mapInArrow(send, _PACKETS)
     for below in reversed(range(levels - 1)):
-        packets = by_bucket(packets).applyInArrow(partial(relay, below), _PACKETS)
+        packets = relay(packets, below)
     spans = by_bucket(packets).applyInArrow(solve, "doc_id bigint, start bigint, end bigint")
     return stored(_maximal_spans(spans), "spans")
 
