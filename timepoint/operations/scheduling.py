@@ -10,15 +10,13 @@ from timepoint.operators.percentiles import percentile, ranked_histogram
 from timepoint.operators.scan import previous, scan
 from timepoint.session import materialize
 
-# A greater difference from the timetable comes from a wrong clock, not from traffic.
-CREDIBLE_DEVIATION_S = 3000
-
 
 def running_times(arrivals: DataFrame, scheduled_trips: DataFrame) -> DataFrame:
     """By how much trips overrun their timetabled running time, per route, direction and hour of departure.
 
     A trip is timed between the first and last timed stop that it was seen at. Adding `p85_overrun_s` to the
-    timetable would let 85% of the trips keep to it.
+    timetable would let 85% of the trips keep to it. Every trip counts, however late; the few that a wrong
+    clock distorts barely move a percentile.
     """
 
     def change(seconds: str) -> Column:
@@ -32,7 +30,7 @@ def running_times(arrivals: DataFrame, scheduled_trips: DataFrame) -> DataFrame:
             F.floor(F.min_by("due_s", "stop_sequence") / HOUR).alias("timetable_hour"),
             (change("arrived_at") - change("due_s")).alias("overrun"),
         )
-        .where((F.col("calls") > 1) & (F.abs("overrun") <= CREDIBLE_DEVIATION_S))
+        .where(F.col("calls") > 1)
         .join(scheduled_trips.select(*DATED_TRIP, "route_id", "direction_id").distinct(), DATED_TRIP)
     )
     period = ["agency_id", "route_id", "direction_id", "timetable_hour"]
@@ -59,7 +57,7 @@ def knock_on_delays(deviations: DataFrame, scheduled_trips: DataFrame, stop_time
         F.min(departure).alias("leaves_s"), F.max(arrival).alias("ends_s")
     )
     observed = (
-        deviations.where(F.abs("schedule_deviation") <= CREDIBLE_DEVIATION_S)
+        deviations.where(present("schedule_deviation"))
         .groupBy(*DATED_TRIP)
         .agg(
             F.min_by("schedule_deviation", "stop_sequence").alias("start_delay_s"),

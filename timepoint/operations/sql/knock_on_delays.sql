@@ -25,8 +25,8 @@ delays AS (
 ),
 trips AS (
     SELECT agency_id, service_date, trip_id, block_id, min(leaves_s) AS starts, max(due_s) AS ends,
-        first(delay ORDER BY stop_sequence) FILTER (abs(delay) <= 3000) AS start_delay_s,
-        last(delay ORDER BY stop_sequence) FILTER (abs(delay) <= 3000) AS end_delay_s
+        first(delay ORDER BY stop_sequence) FILTER (delay IS NOT NULL) AS start_delay_s,
+        last(delay ORDER BY stop_sequence) FILTER (delay IS NOT NULL) AS end_delay_s
     FROM delays
     GROUP BY 1, 2, 3, 4
     HAVING starts IS NOT NULL AND ends IS NOT NULL

@@ -19,7 +19,7 @@ trips AS (
         last(arrival - due_s ORDER BY stop_sequence) - first(arrival - due_s ORDER BY stop_sequence) AS overrun
     FROM calls
     GROUP BY agency_id, route_id, direction_id, service_date, trip_id
-    HAVING count(*) > 1 AND abs(overrun) <= 3000
+    HAVING count(*) > 1
 )
 SELECT agency_id, route_id, direction_id, timetable_hour, count(*) AS trip_count,
     count(*) FILTER (overrun <= 0) AS trips_within_time,
