@@ -9,12 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.comparing import tuples
-from tests.extracts import ping
-from timepoint.functions.geo import METRES_PER_DEGREE
+from tests.extracts import NOON, ping
+from timepoint.functions.geo import METRES_PER_DEGREE, has_fix
 from timepoint.schemas import RUN
 from timepoint.session import configured
 from timepoint.spatial.grids import standing_hotspots
-from timepoint.spatial.shapes import route_shapes
+from timepoint.spatial.shapes import LINE, route_shapes
 from timepoint.spatial.thinning import thin_polyline, thin_traces
 
 TOLERANCE = 25
@@ -60,7 +60,25 @@ def test_a_long_trace_keeps_its_corners_and_little_else():
     assert len(kept) <= 1.25 * 5
 
 
-@pytest.mark.parametrize("tables, piece_points, allowance", [("small", 50_000, 1), ("awkward", 12, 2)])
+@pytest.mark.parametrize("length, noise_m", [(800, 20), (60_000, 0), (60_000, 20)])
+def test_a_straight_road_keeps_two_points_however_long(length, noise_m):
+    trace = 10 * np.arange(length) + 1j * np.random.default_rng(1).uniform(-noise_m, noise_m, length)
+    trace[[0, -1]] = trace[[0, -1]].real
+    assert thin_polyline(trace, TOLERANCE) == [0, length - 1]
+
+
+@pytest.mark.parametrize("turns_every", [800, 100, 6])
+def test_the_cuts_between_pieces_do_not_show(extract_of, turns_every):
+    steps = np.where(np.arange(800) // turns_every % 2, 30j, 30)
+    trace = np.cumsum(steps) + steps * 1j * np.pad(np.random.default_rng(2).uniform(-0.66, 0.66, 798), 1)
+    rows = [ping(at, point.imag, point.real, start_date="20260310", trip_id="t") for at, point in enumerate(trace)]
+    thinned = thin_traces(extract_of(vehicle_positions=rows).positions, piece_points=190)
+    kept = sorted(second - NOON for (second,) in tuples(thinned.select(F.unix_seconds("event_timestamp"))))
+    assert_faithful(trace, kept)
+    assert len(kept) <= 1.05 * len(thin_polyline(trace, TOLERANCE))
+
+
+@pytest.mark.parametrize("tables, piece_points, allowance", [("small", 50_000, 1), ("awkward", 12, 1.25)])
 def test_every_run_is_thinned_faithfully(request, tables, piece_points, allowance):
     extract = request.getfixturevalue(tables)
     full, thinned = defaultdict(dict), defaultdict(dict)
@@ -114,3 +132,34 @@ def test_a_shape_is_closer_to_the_road_than_the_readings_and_ignores_odd_traces(
     assert np.mean(errors) < noise_m / 3 and max(errors) < 2 * noise_m
     assert abs(points[0] - corners[0]) < 50 and abs(points[-1] - corners[-1]) < 200
     assert shape[-1].shape_dist_traveled == pytest.approx(3500, rel=0.07)
+
+
+def test_fast_rarely_polled_and_mostly_shortened_lines_get_their_whole_shape(extract_of):
+    def traces(route: str, count: int, first_m: int, last_m: int, speed: int, poll_s: int, **fields) -> list[dict]:
+        places = list(enumerate(range(first_m, last_m + 1, speed * poll_s)))
+        trips = [{"route_id": route, "trip_id": f"{first_m}-{last_m}-{n}", **fields} for n in range(count)]
+        return [ping(poll * poll_s, 0, east_m, **trip) for trip in trips for poll, east_m in places]
+
+    rows = [
+        *traces("rail", 20, 0, 54_000, 45, 120, direction_id=0),
+        *traces("express", 20, 0, 48_000, 80, 60, direction_id=0),
+        *traces("rural", 20, 0, 18_000, 5, 360, direction_id=1, vehicle_id=None),
+        *traces("turns short", 16, 0, 3000, 10, 30),
+        *traces("turns short", 4, 0, 6000, 10, 30),
+        *traces("core", 16, 2100, 3900, 10, 30),
+        *traces("core", 2, 0, 3000, 10, 30),
+        *traces("core", 2, 3000, 6000, 10, 30),
+    ]
+    shapes = route_shapes(extract_of(vehicle_positions=rows).positions)
+    assert set(tuples(shapes.groupBy("route_id", "direction_id").agg(F.round(F.max("shape_dist_traveled"))))) == {
+        ("rail", 0, 54_000),
+        ("express", 0, 48_000),
+        ("rural", 1, 18_000),
+        ("turns short", None, 6000),
+        ("core", None, 6000),
+    }
+
+
+def test_every_route_with_a_usable_position_gets_a_shape(medium):
+    usable = medium.positions.where(has_fix()).where("timestamp > 0 AND route_id IS NOT NULL")
+    assert set(tuples(route_shapes(medium.positions).select(*LINE))) == set(tuples(usable.select(*LINE)))

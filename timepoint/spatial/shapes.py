@@ -1,13 +1,15 @@
 """Reconstructing the path of each route and direction from its noisy traces.
 
-One typical trace is the first draft. All readings are then laid onto the draft, which aligns them whatever
-their speed, and those at the same distance along it are averaged into the next draft. This is the principal
-curve iteration of Hastie and Stuetzle (1989).
+One typical trace is the first draft, lengthened at either end by the trace that goes on farthest from there.
+All readings are then laid onto the draft, which aligns them whatever their speed, and those at the same
+distance along it are averaged into the next draft. This is the principal curve iteration of Hastie and
+Stuetzle (1989).
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from timepoint.functions.filters import present
 from timepoint.functions.geo import METRES_PER_DEGREE, distance_m, offset_from_segment
 from timepoint.operators.copies import first_copy
 from timepoint.operators.joins import join_lookup
@@ -15,40 +17,37 @@ from timepoint.session import materialize
 from timepoint.spatial.movement import MAX_LEG_S, MAX_SPEED_MPS, leg_speed, track_points, with_neighbours
 
 LINE = ("feed_base64", "route_id", "direction_id")
-_TRACE = (*LINE, "start_date", "trip_id", "vehicle_id")
+_TRACE = (*LINE, "trace")
 
 # Shape points are about this far apart. Readings outside the corridor belong to a detour or a branch.
 SPACING_M = 60
 CORRIDOR_M = 200
 
+# A leg is a gap or a jump only if it is also this many times as long or as fast as its line's usual one.
+_UNUSUAL = 4
 _SPOT_DEGREES = 0.0002
-_INDEX_DEGREES = 0.004
-_MAX_SEGMENT_M = 5000
+# Segments are indexed in the finest of these grids in which they span few cells.
+_INDEX_DEGREES = (0.004, 0.064, 1.024, 16.384)
 # A reading this far off the draft has half the weight of one on it.
 _HALF_WEIGHT_M = 40
 # Keeps the two passes apart where a route runs out and back along one street.
 _WRONG_WAY_M = 60
+# Stands for an unknown direction in joins.
+_NO_DIRECTION = -(2**63)
+_ENDS = {"first": F.min_by, "last": F.max_by}
 
 
 def route_shapes(positions: DataFrame, refinements: int = 2) -> DataFrame:
-    """The points of each line's path in order, with the distance travelled and the readings behind each."""
-    tracked = with_neighbours(track_points(positions, _TRACE), ["previous", "next"], _TRACE)
-    is_confirmed = _is_plausible("previous") | _is_plausible("next")
-    points = materialize(
-        tracked.where(is_confirmed).select(
-            *LINE,
-            F.xxhash64(*_TRACE).alias("trace"),
-            F.col("timestamp").alias("position"),
-            "latitude",
-            "longitude",
-            *_step("previous"),
-        )
-    )
+    """The points of each line's path in order, with the distance travelled and the readings behind each.
+
+    Every route with a usable position gets a shape. Positions that name no direction are a line of their own.
+    """
+    points = materialize(_confirmed_points(positions))
     pools = materialize(_pool(points))
-    shape = _measure(_typical_traces(points))
+    shape = _measure(_lengthened(materialize(_typical_traces(points)), points, pools))
     for _ in range(refinements):
         shape = _measure(_average_along(pools, shape))
-    return shape.select(
+    return shape.withColumn("direction_id", F.nullif("direction_id", F.lit(_NO_DIRECTION))).select(
         *LINE,
         "shape_pt_sequence",
         F.col("latitude").alias("shape_pt_lat"),
@@ -58,49 +57,86 @@ def route_shapes(positions: DataFrame, refinements: int = 2) -> DataFrame:
     )
 
 
-def _is_plausible(side: str) -> Column:
-    return (F.col(f"{side}_s") <= MAX_LEG_S) & (leg_speed(side) <= MAX_SPEED_MPS)
-
-
-def _step(side: str) -> list[Column]:
-    """The move that led to a point, in metres and in degrees; null after a gap or a jump."""
+def _confirmed_points(positions: DataFrame) -> DataFrame:
+    """Each point that is no lone spike, with the move that led to it; that is null after a gap or a jump."""
+    trace = F.xxhash64("start_date", "trip_id", "vehicle_id")
+    keyed = positions.withColumns({"trace": trace, "direction_id": F.coalesce("direction_id", F.lit(_NO_DIRECTION))})
+    tracked = materialize(with_neighbours(track_points(keyed, _TRACE), ["previous", "next"], _TRACE))
+    limits = tracked.groupBy(*LINE).agg(
+        F.greatest(_UNUSUAL * F.percentile_approx(F.col("previous_s") * 1.0, 0.5), F.lit(MAX_LEG_S)).alias("longest_s"),
+        F.greatest(_UNUSUAL * F.percentile_approx(leg_speed("previous"), 0.5), F.lit(MAX_SPEED_MPS)).alias("fastest"),
+    )
+    is_step = (F.col("previous_s") <= F.col("longest_s")) & (leg_speed("previous") <= F.col("fastest"))
     moves = {
-        "step_m": F.col(f"{side}_m"),
-        "north": F.col("latitude") - F.col(f"{side}_latitude"),
-        "east": F.col("longitude") - F.col(f"{side}_longitude"),
+        "step_m": F.col("previous_m"),
+        "north": F.col("latitude") - F.col("previous_latitude"),
+        "east": F.col("longitude") - F.col("previous_longitude"),
     }
-    return [F.when(_is_plausible(side), move).alias(name) for name, move in moves.items()]
+    return (
+        join_lookup(tracked, limits, LINE)
+        .where(F.coalesce(F.least(leg_speed("previous"), leg_speed("next")) <= F.col("fastest"), F.lit(True)))
+        .withColumns({name: F.when(is_step, move) for name, move in moves.items()})
+        .select(*_TRACE, F.col("timestamp").alias("position"), "latitude", "longitude", *moves, _spot().alias("spot"))
+    )
 
 
-def _spot() -> list[Column]:
+def _spot() -> Column:
     """A point's small square of the map, and the quarter of the compass that it is heading for."""
     square = [F.floor(F.col(name) / _SPOT_DEGREES) for name in ("latitude", "longitude")]
-    return [*square, F.col("north") > 0, F.col("east") > 0]
+    return F.xxhash64(*square, F.col("north") > 0, F.col("east") > 0)
 
 
 def _pool(points: DataFrame) -> DataFrame:
     """Merge the readings of each spot, so that refining grows with the map and not with history."""
     means = ["latitude", "longitude", "north", "east"]
-    return (
-        points.groupBy(*LINE, *_spot())
-        .agg(*[F.avg(name).alias(name) for name in means], F.count("*").alias("report_count"))
-        .select(*LINE, *means, "report_count")
+    return points.groupBy(*LINE, "spot").agg(
+        *[F.avg(name).alias(name) for name in means], F.count("*").alias("report_count")
     )
 
 
 def _typical_traces(points: DataFrame) -> DataFrame:
-    """The first visit to each spot by one trace per line: no short turn, no detour, and not full of gaps."""
+    """The first visit to each spot by one trace per line: among the longer ones, and not full of gaps."""
     traces = materialize(
         points.groupBy(*LINE, "trace").agg(F.sum("step_m").alias("length"), F.max("step_m").alias("longest_step"))
     )
     full_lengths = traces.groupBy(*LINE).agg(F.percentile_approx("length", 0.75).alias("full_length"))
     flaw = F.abs(F.col("length") - F.col("full_length")) + F.col("longest_step")
-    best = F.min(F.struct(flaw, "trace"))["trace"].alias("trace")
+    best = F.min(F.struct(flaw.isNull(), flaw, "trace"))["trace"].alias("trace")
     chosen = materialize(join_lookup(traces, full_lengths, LINE).groupBy(*LINE).agg(best))
-    visits = first_copy(join_lookup(points, chosen, [*LINE, "trace"]), [*LINE, *_spot()], ["position"])
+    visits = first_copy(join_lookup(points, chosen, _TRACE), [*LINE, "spot"], ["position"])
     return visits.select(*LINE, "position", "latitude", "longitude")
 
 
+def _lengthened(draft: DataFrame, points: DataFrame, pools: DataFrame) -> DataFrame:
+    """Add, at each end of the draft, the longest way off it by a trace that passes that end."""
+    ends = draft.groupBy(*LINE).agg(
+        *[pick(F.struct("latitude", "longitude"), "position").alias(end) for end, pick in _ENDS.items()]
+    )
+    origin = {
+        "from_lat": F.col("latitude") - F.zeroifnull("north"),
+        "from_lon": F.col("longitude") - F.zeroifnull("east"),
+    }
+
+    def passing(end: str) -> Column:
+        _, offset = offset_from_segment(*origin, "latitude", "longitude", (f"{end}.latitude", f"{end}.longitude"))
+        return F.when(offset <= CORRIDOR_M, F.col("position"))
+
+    passes = (
+        join_lookup(points.withColumns(origin), ends, LINE)
+        .groupBy(*_TRACE)
+        .agg(F.min(passing("first")).alias("enters_at"), F.max(passing("last")).alias("leaves_at"))
+    )
+    side = F.when(F.col("position") < F.col("enters_at"), -1).when(F.col("position") >= F.col("leaves_at"), 1)
+    strays = pools.join(_lay(pools, _measure(draft)), [*LINE, "spot"], "left_anti").select(*LINE, "spot")
+    beyond = join_lookup(points, materialize(strays), [*LINE, "spot"], "left_semi").join(passes, list(_TRACE))
+    ways = materialize(beyond.withColumn("side", side).where(present("side")))
+    lengths = ways.groupBy(*_TRACE, "side").agg(F.count_distinct("spot").alias("spots"))
+    longest = first_copy(lengths, [*LINE, "side"], [F.desc("spots"), "trace"])
+    added = first_copy(ways.join(longest, [*_TRACE, "side"]), [*LINE, "spot"], ["position"])
+    vertices = draft.withColumn("side", F.lit(0)).unionByName(added.select(*draft.columns, "side"))
+    return vertices.withColumn("position", F.struct("side", "position")).drop("side")
+
+
 def _measure(vertices: DataFrame) -> DataFrame:
     """Link each line's vertices in order of `position`, and add the distance travelled to each."""
     along_line = Window.partitionBy(*LINE).orderBy("position")
@@ -116,48 +152,54 @@ def _measure(vertices: DataFrame) -> DataFrame:
     )
 
 
-def _average_along(pools: DataFrame, shape: DataFrame) -> DataFrame:
-    """Lay each pool of readings onto the nearest segment of its line, and average by distance along it."""
+def _lay(pools: DataFrame, shape: DataFrame) -> DataFrame:
+    """Each pool within the corridor, with its `fit` to the nearest segment of its line."""
     share, offset = offset_from_segment("from_lat", "from_lon", "to_lat", "to_lon")
     north, east = F.col("to_lat") - F.col("from_lat"), F.col("to_lon") - F.col("from_lon")
     agreement = F.col("north") * north + F.col("east") * east
     along = F.col("shape_dist_traveled") - (1 - share) * F.col("length")
     cells = {
-        "cell_lat": F.floor(F.col("latitude") / _INDEX_DEGREES),
-        "cell_lon": F.floor(F.col("longitude") / _INDEX_DEGREES),
+        "cell_lat": F.floor(F.col("latitude") / F.col("grid")),
+        "cell_lon": F.floor(F.col("longitude") / F.col("grid")),
     }
     misfit = F.col("offset") + F.when(agreement < 0, _WRONG_WAY_M).otherwise(0)
-    laid = (
-        pools.withColumns(cells)
-        .join(_index_segments(shape), [*LINE, *cells])
+    return (
+        pools.withColumn("grid", F.explode(F.lit(list(_INDEX_DEGREES))))
+        .withColumns(cells)
+        .join(_index_segments(shape), [*LINE, "grid", *cells])
         .withColumns({"offset": offset, "along": along})
         .where(F.col("offset") <= CORRIDOR_M)
-        .groupBy("latitude", "longitude", "north", "east", "report_count", *LINE)
+        .groupBy("spot", "latitude", "longitude", "report_count", *LINE)
         .agg(F.min(F.struct(misfit, "along", "offset")).alias("fit"))
     )
+
+
+def _average_along(pools: DataFrame, shape: DataFrame) -> DataFrame:
+    """Average the pools by their distance along the shape."""
     weight = F.col("report_count") / (1 + (F.col("fit.offset") / _HALF_WEIGHT_M) ** 2)
     position = (F.round(F.col("fit.along") / SPACING_M) * SPACING_M).alias("position")
-    return laid.groupBy(*LINE, position).agg(
-        *[(F.sum(weight * F.col(name)) / F.sum(weight)).alias(name) for name in ("latitude", "longitude")],
-        F.sum("report_count").alias("report_count"),
-    )
+    means = [(F.sum(weight * F.col(name)) / F.sum(weight)).alias(name) for name in ("latitude", "longitude")]
+    return _lay(pools, shape).groupBy(*LINE, position).agg(*means, F.sum("report_count").alias("report_count"))
 
 
 def _index_segments(shape: DataFrame) -> DataFrame:
-    """Each segment under every grid cell that its corridor may touch."""
+    """Each segment, however long, under every cell of its grid that its corridor may touch."""
     segments = shape.select(
         *LINE,
-        "from_lat",
-        "from_lon",
+        F.coalesce("from_lat", "latitude").alias("from_lat"),
+        F.coalesce("from_lon", "longitude").alias("from_lon"),
         F.col("latitude").alias("to_lat"),
         F.col("longitude").alias("to_lon"),
         "length",
         "shape_dist_traveled",
-    ).where((F.col("length") <= _MAX_SEGMENT_M) & (F.abs(F.col("to_lon") - F.col("from_lon")) < 1))
+    )
+    extent = F.greatest(F.abs(F.col("to_lat") - F.col("from_lat")), F.abs(F.col("to_lon") - F.col("from_lon")))
+    fitting = [F.when(extent <= coarser, grid) for grid, coarser in zip(_INDEX_DEGREES, _INDEX_DEGREES[1:])]
+    segments = segments.withColumn("grid", F.coalesce(*fitting, F.lit(_INDEX_DEGREES[-1])))
     margin = CORRIDOR_M / METRES_PER_DEGREE
     margins = {"lat": F.lit(margin), "lon": margin / F.greatest(F.cos(F.radians("to_lat")), F.lit(0.05))}
     for axis, reach in margins.items():
         low, high = F.least(f"from_{axis}", f"to_{axis}"), F.greatest(f"from_{axis}", f"to_{axis}")
-        cells = F.sequence(F.floor((low - reach) / _INDEX_DEGREES), F.floor((high + reach) / _INDEX_DEGREES))
+        cells = F.sequence(F.floor((low - reach) / F.col("grid")), F.floor((high + reach) / F.col("grid")))
         segments = segments.withColumn(f"cell_{axis}", F.explode(cells))
     return segments

@@ -1,119 +1,136 @@
 """Thinning trip traces for maps."""
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions.clock import instant
 from timepoint.functions.geo import METRES_PER_DEGREE
 from timepoint.operators.scan import overall, row_number, scan
 from timepoint.schemas import RUN, RUN_FOR_SORTING
+from timepoint.session import materialize
 from timepoint.spatial.movement import track_points
 
 PIECE_POINTS = 50_000
 
-# The exact search is quadratic, so it takes this many points at a time.
-_STRETCH_POINTS = 256
-
-_WORKING = ["x", "y", "ends_piece"]
+# This many kept points on either side of a cut may have been forced by it, and are chosen again.
+_MARGIN = 8
+_ORIGINS_AT_ONCE = 64
+_FIRST_REACH = 32
+_PAIRS_AT_ONCE = 2**20
 
 
 def thin_traces(positions: DataFrame, tolerance_m: float = 25, piece_points: int = PIECE_POINTS) -> DataFrame:
     """Keep as few of each run's points as leaves every other within the tolerance of the line between them.
 
-    A run longer than `piece_points` is thinned in pieces by separate tasks, each of which keeps its ends.
+    A run longer than `piece_points` is first thinned in pieces by separate tasks. All original points around each
+    cut are then thinned again as one, across any pieces that are nearly straight, so no cut shows in the result.
     """
     folds = {
         "place": row_number(),
         "trace_points": overall(F.sum, F.lit(1)),
         "start": overall(F.min, F.struct("timestamp", "latitude")),
     }
-    points = scan(track_points(positions, RUN), RUN, ["timestamp"], folds)
-    place = F.col("place")
-    pieces = (
-        points.repartition(*RUN, F.ceil(place / piece_points))
-        .sortWithinPartitions(*RUN_FOR_SORTING, place)
-        .select(
-            *RUN,
-            instant("timestamp").alias("event_timestamp"),
-            "latitude",
-            "longitude",
-            "trace_points",
-            (METRES_PER_DEGREE * F.col("longitude") * F.cos(F.radians("start.latitude"))).alias("x"),
-            (METRES_PER_DEGREE * F.col("latitude")).alias("y"),
-            ((place % piece_points == 0) | (place == F.col("trace_points"))).alias("ends_piece"),
-        )
+    points = scan(track_points(positions, RUN), RUN, ["timestamp"], folds).withColumns(
+        {
+            "x": METRES_PER_DEGREE * F.col("longitude") * F.cos(F.radians("start.latitude")),
+            "y": METRES_PER_DEGREE * F.col("latitude"),
+            "piece": F.ceil(F.col("place") / piece_points),
+            "is_open": F.col("trace_points") > piece_points,
+        }
     )
-    return pieces.mapInArrow(lambda batches: _thin_pieces(batches, tolerance_m), pieces.drop(*_WORKING).schema)
+    thinned = materialize(_thin(points.drop("start", "place"), tolerance_m))
+    if not (around_cuts := thinned.where("is_open")).isEmpty():
+        thinned = thinned.where("NOT is_open").unionByName(_thin(_join_across_cuts(around_cuts), tolerance_m))
+    return thinned.select(*RUN, instant("timestamp").alias("event_timestamp"), "latitude", "longitude", "trace_points")
+
+
+def _thin(points: DataFrame, tolerance_m: float) -> DataFrame:
+    is_last = F.lead("timestamp").over(Window.partitionBy(*RUN_FOR_SORTING, "piece").orderBy("timestamp")).isNull()
+    schema = points.withColumn("is_tail", F.col("is_open")).schema
+    return points.withColumn("ends_piece", is_last).mapInArrow(partial(_thin_pieces, tolerance_m), schema)
+
 
+def _join_across_cuts(around_cuts: DataFrame) -> DataFrame:
+    """Make one piece of each open tail and of all open points that follow it without a settled one between."""
+    earlier = Window.partitionBy(*RUN).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = around_cuts.groupBy(*RUN, "piece").agg(F.max(F.when(F.col("is_tail"), F.col("piece"))).alias("tail"))
+    joined = around_cuts.join(pieces.withColumn("tail", F.max("tail").over(earlier)), [*RUN, "piece"])
+    piece = F.when(F.col("is_tail"), F.col("piece")).otherwise(F.col("tail"))
+    return joined.withColumns({"piece": piece, "is_open": F.lit(False)}).drop("tail", "is_tail")
 
-def _thin_pieces(batches: Iterator[pa.RecordBatch], tolerance_m: float) -> Iterator[pa.RecordBatch]:
-    """Thin consecutive pieces, holding an unfinished one over. Most are too small for a call of their own."""
+
+def _thin_pieces(tolerance_m: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin consecutive pieces, holding an unfinished one over. An open piece keeps all points of its margins."""
     held_over = []
     for batch in batches:
         rows = pa.Table.from_batches([*held_over, batch])
-        x, y, ends_piece = (rows[name].to_numpy() for name in _WORKING)
+        x, y, ends_piece, is_open = (rows[name].to_numpy().copy() for name in ("x", "y", "ends_piece", "is_open"))
         trace, bounds = x + 1j * y, [0, *np.flatnonzero(ends_piece) + 1]
-        is_kept = np.zeros(len(rows), dtype=bool)
+        is_kept, is_tail = np.zeros((2, len(rows)), dtype=bool)
         for start, end in pairwise(bounds):
-            is_kept[start:end][thin_polyline(trace[start:end], tolerance_m)] = True
-        yield from rows.drop_columns(_WORKING).filter(is_kept).to_batches()
+            kept = start + np.array(thin_polyline(trace[start:end], tolerance_m))
+            if is_open[start] and len(kept) > 2 * _MARGIN:
+                is_open[kept[_MARGIN - 1] + 1 : kept[-_MARGIN]], is_tail[kept[-_MARGIN] : end] = False, True
+            is_kept[start:end] = is_open[start:end]
+            is_kept[kept] = True
+        flagged = rows.set_column(rows.schema.get_field_index("is_open"), "is_open", [is_open])
+        yield from flagged.drop_columns("ends_piece").append_column("is_tail", [is_tail]).filter(is_kept).to_batches()
         held_over = rows.slice(bounds[-1]).to_batches()
 
 
 def thin_polyline(trace: np.ndarray, tolerance: float) -> list[int]:
-    """The indexes to keep of a polyline given as complex numbers. Short ones get the fewest possible."""
+    """The fewest indexes to keep of a polyline given as complex numbers.
+
+    This is a breadth-first search over shortcuts. It tries the farthest points first and ends at the last one, so
+    a straight road costs one sweep however long it is.
+    """
     tolerance -= 1e-6
-    seams = range(0, len(trace) - 1, _STRETCH_POINTS)
-    candidates = [0]
-    for seam in seams:
-        candidates += [seam + i for i in _fewest_points(trace[seam : seam + _STRETCH_POINTS + 1], tolerance)]
-    kept = candidates[:1]
-    for index, after in zip(candidates[1:], [*candidates[2:], None]):
-        if after is None or index not in seams or _deviation(trace[kept[-1] : after + 1]) > tolerance:
-            kept.append(index)
-    return kept
-
-
-def _fewest_points(trace: np.ndarray, tolerance: float) -> list[int]:
-    """The points after the first on a path of fewest shortcuts; of those the longest, which hugs corners."""
-    allowed = _ray_passes(trace, tolerance) & _ray_passes(trace[::-1], tolerance)[::-1, ::-1].T
-    lengths = np.where(allowed, np.abs(trace - trace[:, None]), -np.inf)
-    # A breadth-first search, with the longest way to each point of the frontier.
-    came_from = np.full(len(trace), -1)
-    frontier, longest = np.array([0]), np.array([0.0])
+    came_from, frontier = np.append(0, np.full(len(trace) - 1, -1)), [0]
     while came_from[-1] < 0:
-        extended = longest[:, None] + lengths[frontier]
-        best = extended.max(axis=0)
-        reached = np.flatnonzero((best >= 0) & (came_from < 0))
-        came_from[reached] = frontier[extended.argmax(axis=0)[reached]]
-        frontier, longest = reached, best[reached]
+        reached = []
+        for origin, target, is_sure in _shortcuts(trace, np.array(frontier), tolerance, came_from):
+            if came_from[target] < 0 and (is_sure or _deviation(trace[origin : target + 1]) <= tolerance):
+                came_from[target] = origin
+                reached.append(target)
+                if target == len(trace) - 1:
+                    break
+        frontier = sorted(reached, reverse=True)
     path = [len(trace) - 1]
-    while step := int(came_from[path[-1]]):
-        path.append(step)
+    while path[-1]:
+        path.append(int(came_from[path[-1]]))
     return path[::-1]
 
 
-def _ray_passes(trace: np.ndarray, tolerance: float) -> np.ndarray:
-    """Whether the ray from point i through a later point j passes close enough to all points between.
+def _shortcuts(trace: np.ndarray, frontier: np.ndarray, tolerance: float, came_from: np.ndarray) -> Iterator[tuple]:
+    """The rays from the frontier through unreached points that pass close enough to all points between.
 
-    Each of those points narrows the wedge of directions that the ray may take. A segment is close enough
-    exactly when the rays from both of its ends are (Chan and Chin, 1996).
+    Each of those narrows the wedge of directions that a ray may take (Chan and Chin, 1996), and a sweep ends when
+    the wedge closes. A ray is sure to be a shortcut if none of them lies farther out than its target.
     """
-    offsets = np.triu(trace - trace[:, None])
-    distances = np.abs(offsets)
-    narrows = distances > tolerance
-    axis = offsets[np.arange(len(trace)), narrows.argmax(axis=1)]
-    angles = np.angle(offsets * axis.conj()[:, None])
-    leeway = np.where(narrows, np.arcsin(tolerance / np.maximum(distances, tolerance)), np.inf)
-    low = np.maximum.accumulate(angles - leeway, axis=1)
-    high = np.minimum.accumulate(angles + leeway, axis=1)
-    has_direction = (distances > 0) | np.isinf(high)
-    return np.triu((low <= angles) & (angles <= high) & has_direction, 1)
+    sweeps = [(frontier[at : at + _ORIGINS_AT_ONCE], _FIRST_REACH) for at in range(0, len(frontier), _ORIGINS_AT_ONCE)]
+    while sweeps:
+        origins, reach = sweeps.pop(0)
+        targets = np.minimum(origins[:, None] + np.arange(1, reach + 1), len(trace) - 1)
+        offsets = trace[targets] - trace[origins, None]
+        distances = np.abs(offsets)
+        narrows = distances > tolerance
+        angles = np.angle(offsets * offsets[np.arange(len(origins)), narrows.argmax(axis=1), None].conj())
+        leeway = np.where(narrows, np.arcsin(tolerance / np.maximum(distances, tolerance)), np.inf)
+        low, high = np.maximum.accumulate(angles - leeway, axis=1), np.minimum.accumulate(angles + leeway, axis=1)
+        goes_on = (low[:, -1] <= high[:, -1]) & (targets[:, -1] < len(trace) - 1)
+        overshoot = np.maximum.accumulate(distances, axis=1) - distances
+        passes = (low <= angles) & (angles <= high) & (overshoot <= tolerance)
+        is_sure = np.isinf(high) | (overshoot == 0)
+        rows, from_end = np.nonzero((passes & ~goes_on[:, None] & (came_from[targets] < 0))[:, ::-1])
+        yield from zip(origins[rows].tolist(), targets[rows, ~from_end].tolist(), is_sure[rows, ~from_end].tolist())
+        further, count = origins[goes_on], max(1, _PAIRS_AT_ONCE // (4 * reach))
+        sweeps[:0] = [(further[at : at + count], 4 * reach) for at in range(0, len(further), count)]
 
 
 def _deviation(trace: np.ndarray) -> float:
