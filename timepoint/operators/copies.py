@@ -9,7 +9,7 @@ from timepoint.operators.scan import overall, row_number, scan
 from timepoint.operators.skew import HOT_ROWS, hot_key_test
 
 # Ids are hexadecimal hashes, so this many leading digits cut a hot group into 65,536 even blocks.
-_BLOCK_DIGITS = 4
+BLOCK_DIGITS = 4
 
 
 def first_copy(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
@@ -30,7 +30,7 @@ def number_copies(rows: DataFrame, keys: Sequence[str], row_id: str, hot_rows: i
     if is_hot is None:
         return _number_in_one_task(rows, keys, row_id)
     folds = {"copy_no": row_number(), "copy_count": overall(F.sum, F.lit(1))}
-    hot = scan(rows.where(is_hot), keys, [row_id], folds, block=F.substring(row_id, 1, _BLOCK_DIGITS))
+    hot = scan(rows.where(is_hot), keys, [row_id], folds, block=F.substring(row_id, 1, BLOCK_DIGITS))
     return _number_in_one_task(rows.where(~is_hot), keys, row_id).unionByName(hot.orderBy(*keys, "copy_no"))
 
 

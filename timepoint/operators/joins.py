@@ -9,6 +9,11 @@ from timepoint.operators.skew import HOT_ROWS, hot_key_test
 
 BROADCAST_BYTES = 64 * 2**20
 
+# What a row costs in a hash table besides its columns.
+_ROW_BYTES = 24
+# Spark's estimates are loose upper bounds, so only one this many times the limit is worth following up.
+_FAR_TOO_LARGE = 16
+
 # A hot key is spread over this many tasks per core.
 _SALTS_PER_CORE = 4
 
@@ -23,11 +28,10 @@ def join_lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti join of many `rows` to a `lookup` with few rows per key.
 
-    The lookup is measured first, as JSON, and broadcast only if it fits in `broadcast_bytes`. A larger one
-    is shuffled, with the hot keys of `rows` salted and only their lookup rows repeated.
+    The lookup is measured first, and broadcast only if it fits in `broadcast_bytes`. A larger one is shuffled,
+    with the hot keys of `rows` salted and only their lookup rows repeated.
     """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    if (size or 0) <= broadcast_bytes:
+    if _fits(lookup, broadcast_bytes):
         return rows.join(F.broadcast(lookup), list(keys), how)
     is_hot = hot_key_test(rows, keys, hot_rows)
     if is_hot is None:
@@ -38,6 +42,19 @@ def join_lookup(
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _fits(lookup: DataFrame, limit: int) -> bool:
+    """Measure a lookup, unless Spark expects it to be huge and its first rows already prove it too large."""
+    expected = int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if expected > _FAR_TOO_LARGE * limit and not lookup.select().offset(limit // _ROW_BYTES).isEmpty():
+        return False
+    sizes = [str(_ROW_BYTES + 8 * len(lookup.columns))]
+    for name, kind in lookup.dtypes:
+        if kind in ("string", "binary") or "<" in kind:
+            value = f"to_json(`{name}`)" if "<" in kind else f"`{name}`"
+            sizes.append(f"coalesce(octet_length({value}), 0)")
+    return (lookup.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0) <= limit
+
+
 def join_latest(
     rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, event_time: str, max_age: int
 ) -> DataFrame:

@@ -8,21 +8,31 @@ from pyspark.sql import functions as F
 HOT_ROWS = 50_000
 
 # Any key outside the heaviest thousand holds under a thousandth of the rows, and takes the ordinary path.
-_TRACKED_KEYS = 1000
+TRACKED_KEYS = 1000
+
+# The sample is so large that a key at the limit has this many rows in it.
+_SAMPLED_PER_HOT_KEY = 100
+
+
+def sample_fraction(hot_rows: int = HOT_ROWS) -> float:
+    """The share of the rows in which hot keys are sought."""
+    return min(1.0, _SAMPLED_PER_HOT_KEY / hot_rows)
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS) -> Column | None:
-    """A condition that holds for the keys with more than `hot_rows` rows, or None if there are none.
+    """A condition that holds for the keys with about `hot_rows` rows or more, or None if there are none.
 
-    Runs one narrow job that shuffles only hashes. The answer chooses between plans and never changes a
-    result, so a hash collision or data that arrives later is harmless.
+    Runs one narrow job that shuffles the hashes of a small sample. The answer chooses between plans and never
+    changes a result, so sampling error, a hash collision or data that arrives later is harmless.
     """
-    digest = F.xxhash64(*keys)
+    digest, fraction = F.xxhash64(*keys), sample_fraction(hot_rows)
     heaviest = (
-        rows.groupBy(digest.alias("digest"))
+        rows.select(digest.alias("digest"))
+        .sample(fraction, seed=0)
+        .groupBy("digest")
         .count()
-        .where(F.col("count") > hot_rows)
+        .where(F.col("count") > hot_rows * fraction)
         .orderBy(F.desc("count"))
-        .take(_TRACKED_KEYS)
+        .take(TRACKED_KEYS)
     )
     return digest.isin([key.digest for key in heaviest]) if heaviest else None
