@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, tuples
-from timepoint.operators.graphs import SHARD_EDGES, connected_components, shortest_paths
+from timepoint.operators import graphs
+from timepoint.operators.graphs import SHARD_EDGES, connected_components, earliest_paths, shortest_paths
 
 EDGE_SCHEMA = "graph string, origin bigint, target bigint, duration bigint, leaves_at bigint"
 
@@ -76,3 +77,13 @@ def test_timetabled_edges_must_be_waited_for(spark, starts):
     expected = [row[:3] for row in relax_until_stable(edges, "abc")]
     assert len(expected) > 15
     assert_same_rows(tuples(found.drop("hops")), expected)
+
+
+def test_a_rush_hour_is_cut_by_count_and_each_shard_is_solved_once(spark, starts, monkeypatch):
+    draw, solved, solve = random.Random(7), [], graphs._local_paths
+    times = [*draw.choices(range(40, 70), k=170), *draw.choices(range(1000), k=30)]
+    edges = [(draw.choice("aaab"), draw.randrange(12), draw.randrange(25), draw.randrange(3), at) for at in times]
+    monkeypatch.setattr(graphs, "_local_paths", lambda *given: solved.append(given[1].count()) or solve(*given))
+    found = earliest_paths(spark.createDataFrame(edges, EDGE_SCHEMA), starts, ["graph"], shard_edges=50)
+    assert_same_rows(tuples(found), [row[:3] for row in relax_until_stable(edges, "abc")])
+    assert sum(solved) == len(edges) and len(solved) >= 3 and max(solved) <= 2 * 60

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions.aggregates import with_most
-from timepoint.functions.clock import DAY, HOUR, timetable_seconds
+from timepoint.functions.clock import HOUR, timetable_seconds
 from timepoint.functions.filters import present
 from timepoint.network.structure import TRIP
-from timepoint.operators.graphs import scattered, shortest_paths
+from timepoint.operators.graphs import earliest_paths, scattered, shortest_paths
 from timepoint.operators.joins import join_lookup
 from timepoint.session import materialize
 
@@ -77,9 +77,7 @@ def earliest_arrivals(stop_times: DataFrame, scheduled_trips: DataFrame, start_s
     starts = join_lookup(scheduled_trips.select(*day).distinct(), hub, ["agency_id"]).withColumns(
         {"node": F.col("hub_stop_id"), "cost": F.lit(start_s)}
     )
-    # Shards by time of day: a journey never returns to an earlier one, so each costs at most one pass.
-    time_of_day = (F.col("leaves_at") - start_s) / max(DAY - start_s, HOUR)
-    return join_lookup(shortest_paths(edges, starts, day, time_of_day), hub, ["agency_id"]).select(
+    return join_lookup(earliest_paths(edges, starts, day), hub, ["agency_id"]).select(
         *day,
         F.col("node").alias("stop_id"),
         "hub_stop_id",

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from timepoint.operators.joins import join_lookup
-from timepoint.session import materialize
+from timepoint.session import materialize, scratch_folder
 
 SHARD_EDGES = 500_000
 
@@ -35,7 +35,7 @@ def connected_components(
     while True:
         shard_counts = _shard_counts(links, groups, shard_edges)
         sharded = _assign_shards(links, groups, shard_counts, scattered("origin"))
-        local = _local_components(sharded, keys, groups, seed=len(levels))
+        local = _local_components(sharded, keys, groups, links.count(), seed=len(levels))
         if shard_counts is None and groups == keys:
             return _final_roots([*levels, local], keys)
         # A node that several shards saw has a root in each. Those roots are the next, smaller graph.
@@ -65,9 +65,9 @@ def shortest_paths(
     keys = list(keys)
     edges = materialize(edges)
     frontier = starts.select(*keys, "node", F.col("cost").cast("bigint"), F.lit(0).cast("bigint").alias("hops"))
-    shard_counts = _shard_counts(edges, keys, shard_edges)
+    size, shard_counts = edges.count(), _shard_counts(edges, keys, shard_edges)
     if shard_counts is None:
-        return _local_paths(frontier, edges, keys, keys)
+        return _local_paths(frontier, edges, keys, keys, size)
 
     edges = _assign_shards(edges, keys, shard_counts, scattered("origin") if position is None else position)
     split_edges = materialize(edges.where(F.col("_shards") > 1))
@@ -76,7 +76,7 @@ def shortest_paths(
         spread = join_lookup(frontier, shard_counts, keys, "left").withColumn(
             "_shard", F.explode(F.sequence(F.lit(0), F.coalesce("_shards", F.lit(1)) - 1))
         )
-        found = _local_paths(spread, edges, keys, [*keys, "_shard"])
+        found = _local_paths(spread, edges, keys, [*keys, "_shard"], size)
         merged = materialize(
             found.withColumn("is_new", F.lit(True))
             .unionByName(best.withColumn("is_new", F.lit(False)))
@@ -90,6 +90,30 @@ def shortest_paths(
             return best
 
 
+def earliest_paths(
+    edges: DataFrame, starts: DataFrame, keys: Sequence[str], shard_edges: int = SHARD_EDGES
+) -> DataFrame:
+    """Like `shortest_paths` for edges that all have a `leaves_at`: each reachable `node` with its earliest `cost`.
+
+    A journey never returns to an earlier departure. The edges are therefore cut, in order of time, into shards of
+    equal count, however crowded the rush hour, and each is solved exactly once. A second is never split, so that
+    rides of no duration can follow one another.
+    """
+    keys, spark = list(keys), edges.sparkSession
+    edges = materialize(edges)
+    earlier = F.sum("count").over(Window.partitionBy(*keys).orderBy("leaves_at")) - F.col("count")
+    seconds = edges.groupBy(*keys, "leaves_at").count().withColumn("_shard", F.floor(earlier / shard_edges))
+    sizes = dict(seconds.groupBy("_shard").sum("count").collect())
+    best = starts.select(*keys, "node", F.col("cost").cast("bigint"), F.lit(0).cast("bigint").alias("hops"))
+    if len(sizes) <= 1:
+        return _local_paths(best, edges, keys, keys, sum(sizes.values())).drop("hops")
+    folder = scratch_folder(spark, "shards")
+    edges.join(seconds.drop("count"), [*keys, "leaves_at"]).write.partitionBy("_shard").parquet(folder)
+    for shard, size in sorted(sizes.items()):
+        best = materialize(_local_paths(best, spark.read.parquet(f"{folder}/_shard={shard}"), keys, keys, size))
+    return best.drop("hops")
+
+
 def scattered(column: str) -> Column:
     """An evenly spread position from 0 to 1 that equal values of the column share."""
     return F.pmod(F.xxhash64(column), F.lit(2**30)) / 2**30
@@ -115,7 +139,7 @@ def _assign_shards(
     return counted.withColumn("_shard", shard.cast("int"))
 
 
-def _local_components(sharded: DataFrame, keys: list[str], groups: list[str], seed: int) -> DataFrame:
+def _local_components(sharded: DataFrame, keys: list[str], groups: list[str], size: int, seed: int) -> DataFrame:
     def solve(links: pd.DataFrame) -> pd.DataFrame:
         nodes = pd.unique(np.concatenate([links["origin"], links["target"]]))
         # Roots follow a fresh pseudo-random order in each pass; by id, a chain would lose one node per pass.
@@ -124,7 +148,7 @@ def _local_components(sharded: DataFrame, keys: list[str], groups: list[str], se
         return pd.DataFrame({**{key: links[key].iat[0] for key in keys}, "node": nodes, "root": nodes[roots]})
 
     schema = sharded.select(*keys, F.col("origin").alias("node"), F.col("origin").alias("root")).schema
-    return _by_shard(sharded, [*groups, "_shard"]).applyInPandas(solve, schema)
+    return _by_shard(sharded, [*groups, "_shard"], size).applyInPandas(solve, schema)
 
 
 def _final_roots(levels: list[DataFrame], keys: list[str]) -> DataFrame:
@@ -146,7 +170,7 @@ def least_connected(size: int, origins: np.ndarray, targets: np.ndarray) -> np.n
     return roots
 
 
-def _local_paths(frontier: DataFrame, edges: DataFrame, keys: list[str], groups: list[str]) -> DataFrame:
+def _local_paths(frontier: DataFrame, edges: DataFrame, keys: list[str], groups: list[str], size: int) -> DataFrame:
     def solve(group: tuple, starts: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
         reached = [(*group[: len(keys)], node, *label) for node, label in _dijkstra(starts, shard).items()]
         return pd.DataFrame(reached, columns=[*keys, "node", "cost", "hops"])
@@ -155,12 +179,13 @@ def _local_paths(frontier: DataFrame, edges: DataFrame, keys: list[str], groups:
     starts = frontier.select(*[F.col(name).alias(name) for name in groups], "node", "cost", "hops")
     shards = edges.select(*groups, "origin", "target", "duration", "leaves_at").fillna({"leaves_at": _ANY_TIME})
     schema = starts.drop("_shard").schema
-    return _by_shard(starts, groups).cogroup(_by_shard(shards, groups)).applyInPandas(solve, schema)
+    return _by_shard(starts, groups, size).cogroup(_by_shard(shards, groups, size)).applyInPandas(solve, schema)
 
 
-def _by_shard(rows: DataFrame, groups: Sequence[str]) -> GroupedData:
-    """Solving costs far more per byte than Spark assumes when it merges small partitions, so use every core."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *groups).groupBy(*groups)
+def _by_shard(rows: DataFrame, groups: Sequence[str], edge_count: int) -> GroupedData:
+    """One task per shard's worth of edges, but every core, since solving costs far more than Spark assumes."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, edge_count // SHARD_EDGES)
+    return rows.repartition(tasks, *groups).groupBy(*groups)
 
 
 def _dijkstra(starts: pd.DataFrame, edges: pd.DataFrame) -> dict[object, tuple[int, int]]:
