@@ -27,14 +27,20 @@ def spark(tmp_path_factory) -> SparkSession:
     return open_session("local[4]", settings)
 
 
+def sample_folder(size: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample extract {size}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def small(spark) -> Extract:
-    return Extract(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return Extract(spark, sample_folder("sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def medium(spark) -> Extract:
-    return Extract(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return Extract(spark, sample_folder("sf0.01"))
 
 
 @pytest.fixture(scope="session")

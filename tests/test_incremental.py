@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_result, data_files, tuples
 from tests.extracts import NOON, feed_row, march, ping
+from timepoint.incremental.ledger import Delivery
 from timepoint.incremental.locations import LocationTable
 from timepoint.incremental.repeats import remove_repeats
 from timepoint.incremental.summary import FeedSummaryTable
 from timepoint.plans.locations import PING_ID, PING_KEY
 from timepoint.plans.queries import feed_summary, int_tides_vehicle_locations
-from timepoint.schemas import TRIP_UPDATES
+from timepoint.schemas import PARTITION, TRIP_UPDATES, VEHICLE_POSITIONS
+from timepoint.session import configured
 from timepoint.sources.archive import read_feed, write_feed
 from timepoint.sources.tables import PartitionedTable
+from timepoint.streaming.models import FeedSummary
+from timepoint.sync.copier import sync_partitions
+from timepoint.sync.transports import TableSource
 
 
 def test_overlapping_deliveries_add_up_to_one_load_and_keep_their_ids(spark, awkward, tmp_path):
@@ -95,7 +100,7 @@ def test_a_rewrite_that_dies_with_a_partition_gone_loses_no_row(spark, extract_o
     rows, archive = extract_of(trip_updates=[feed_row(), feed_row(), feed_row(trip_id="t")]).trip_updates, str(tmp_path)
     write_feed(rows, archive, TRIP_UPDATES)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr("timepoint.incremental.repeats.write_feed", die_in_the_commit)
+        patch.setattr("timepoint.incremental.repeats._replace_files", die_in_the_commit)
         remove_repeats(spark, archive, TRIP_UPDATES)
     remove_repeats(spark, archive, TRIP_UPDATES)
     assert_same_result(read_feed(spark, archive, TRIP_UPDATES), rows.distinct())
@@ -107,3 +112,30 @@ def test_rewriting_keeps_columns_that_no_model_reads(spark, tmp_path):
     pq.write_table(pa.table({"trip_id": ["t", "t", "t"], "platform": ["1", "1", "2"]}), folder / "data.parquet")
     assert tuples(remove_repeats(spark, str(tmp_path), TRIP_UPDATES)) == [(march(10), "007", 3, 2, True)]
     assert sorted(tuples(spark.read.parquet(str(folder)))) == [("t", "1"), ("t", "2")]
+
+
+@pytest.mark.parametrize("rows_per_file", [3, 1])
+def test_rewriting_keeps_a_partition_complete_and_doubles_no_stream(spark, extract_of, tmp_path, rows_per_file):
+    positions, archive = extract_of(vehicle_positions=[ping(0), ping(0), ping(30)]).positions, str(tmp_path / "archive")
+    wanted = positions.select(F.lit(VEHICLE_POSITIONS).alias("feed_type"), *PARTITION).distinct()
+    copy = (wanted, TableSource({VEHICLE_POSITIONS: positions}), archive)
+    with configured(spark, "spark.sql.files.maxRecordsPerFile", rows_per_file):
+        sync_partitions(*copy)
+    live, names = FeedSummary(spark, str(tmp_path / "live")), set(data_files(archive))
+    live.catch_up(archive)
+
+    assert tuples(remove_repeats(spark, archive, VEHICLE_POSITIONS)) == [(march(10), "feed", 3, 2, True)]
+    live.catch_up(archive)
+    assert live.read().first().total_records == 3
+    assert set(data_files(archive)) == names and sync_partitions(*copy).first().status == "skipped"
+
+
+def test_a_refresh_finds_new_partitions_without_opening_old_ones(spark, extract_of, tmp_path):
+    archive, table = tmp_path / "archive", FeedSummaryTable(spark, str(tmp_path / "summary"))
+    for day in (8, 9):
+        write_feed(extract_of(vehicle_positions=[ping(0, day=day)]).positions, str(archive), VEHICLE_POSITIONS)
+        assert table.refresh(Delivery.of_archive(spark, str(archive), VEHICLE_POSITIONS))
+        for file in archive.rglob("*.parquet"):
+            file.write_text("Made-up damage, which only a reader would notice.")
+    assert table.refresh(Delivery.of_archive(spark, str(archive), VEHICLE_POSITIONS)) is None
+    assert table.read().first().total_records == 2

@@ -16,6 +16,7 @@ from timepoint.schemas import FEED_TYPES, VEHICLE_POSITIONS
 from timepoint.sources import files, inventory
 from timepoint.sources.archive import read_feed, write_feed
 from timepoint.sources.extract import Extract
+from timepoint.sources.listing import layouts, list_partitions
 from timepoint.sources.tables import PartitionedTable, replace_by_key, replace_table
 
 
@@ -75,11 +76,24 @@ def test_files_with_protobuf_types_and_missing_columns_are_cast(spark, tmp_path)
     folder.mkdir(parents=True)
     columns = {"timestamp": pa.array([1773144000], pa.uint64()), "speed": pa.array([1.5], pa.float32())}
     pq.write_table(pa.table(columns), folder / "data.parquet")
-    rows = read_feed(spark, str(tmp_path), VEHICLE_POSITIONS, foreign_types=True)
+    rows = read_feed(spark, str(tmp_path), VEHICLE_POSITIONS)
     assert tuples(rows.select("feed_base64", "timestamp", "speed", "trip_id")) == [("42", 1773144000, 1.5, None)]
     assert dict(rows.dtypes)["timestamp"] == "bigint"
 
 
+def test_every_file_may_have_types_of_its_own(spark, tmp_path):
+    kinds = [pa.int64(), pa.uint64(), pa.uint32(), pa.int16(), pa.float64(), pa.int64()]
+    for number, kind in enumerate(kinds):
+        (folder := tmp_path / VEHICLE_POSITIONS / f"date=2026-03-10/base64url={number}").mkdir(parents=True)
+        columns = dict.fromkeys(("timestamp", "direction_id", "current_status", "speed"), pa.array([number], kind))
+        pq.write_table(pa.table({**columns, "trip_id": pa.nulls(1)}), folder / "data.parquet")
+    rows = read_feed(spark, str(tmp_path), VEHICLE_POSITIONS, row_ids=True).select("trip_id", *columns)
+    assert sorted(tuples(rows)) == [(None, *[number] * 4) for number in range(len(kinds))]
+
+    listed = list_partitions(str(tmp_path / VEHICLE_POSITIONS))
+    assert len(layouts(spark, listed)) == 5 and layouts(spark, listed, local_files=2) == layouts(spark, listed)
+
+
 def test_the_inventory_is_one_json_array_in_entry_order(spark, awkward, tmp_path):
     inventory.write_inventory(awkward.inventory, str(tmp_path / "inventory"))
     (document,) = tmp_path.glob("inventory/*.txt")
@@ -161,3 +175,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(getCheckpointDir=lambda: None, master="yarn"), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(cluster)
+
+
+def test_a_cluster_refuses_paths_on_the_disk_of_each_machine(spark, monkeypatch):
+    assert session.qualified(spark, "data") == str(Path("data").absolute())
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    assert session.qualified(spark, "s3a://bucket/data") == "s3a://bucket/data"
+    with pytest.raises(ValueError, match="full URI"):
+        PartitionedTable(spark, "warehouse/table", ["day"])

@@ -7,7 +7,7 @@ their windows are no longer than the calendar.
 from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.catalog.feeds import latest_entries
@@ -120,3 +120,28 @@ def coverage_gaps(feeds: Mapping[str, DataFrame], inventory: DataFrame) -> DataF
         .select(*FEED, "gap_start", "gap_end", missing_days, "agency_id")
         .where(F.col("missing_days") > 0)
     )
+
+
+def number_ranges(staged: Mapping[str, DataFrame]) -> DataFrame:
+    """How often each number column of the staged feeds is filled per day, and its extremes.
+
+    Columns go by their names in the files and instants count as epochs, so that a value which a change of its
+    stored type had wrapped or lost would show.
+    """
+
+    def ranges(rows: DataFrame) -> DataFrame:
+        def figures(name: str, kind: str) -> Column:
+            value = (F.unix_seconds(name) if kind == "timestamp" else F.col(name)).cast("double")
+            return F.struct(
+                F.lit("timestamp" if name == "vehicle_timestamp" else name).alias("column_name"),
+                F.count("*").alias("row_count"),
+                F.count(value).alias("value_count"),
+                F.min(value).alias("min_value"),
+                F.max(value).alias("max_value"),
+            )
+
+        numbers = [figures(name, kind) for name, kind in rows.dtypes if kind not in ("string", "date")]
+        daily = rows.groupBy("partition_date").agg(F.array(*numbers).alias("numbers"))
+        return daily.select("partition_date", F.inline("numbers"))
+
+    return across_feed_types(staged, ranges)

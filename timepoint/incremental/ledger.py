@@ -1,15 +1,47 @@
 """The record of which archive partitions a table has already taken in."""
 
+import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint.schemas import PARTITION
-from timepoint.sources.archive import only_partitions
+from timepoint.session import qualified
+from timepoint.sources.archive import only_partitions, read_feed
+from timepoint.sources.listing import list_partitions
 from timepoint.sources.tables import PartitionedTable
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """The `partitions` on offer, and how to `read` the feed rows of some of them."""
+
+    partitions: DataFrame
+    read: Callable[[DataFrame], DataFrame]
+
+    @classmethod
+    def of_rows(cls, rows: DataFrame) -> "Delivery":
+        """Any feed rows. Finding their partitions takes a pass over them."""
+        return cls(rows.select(*PARTITION).distinct(), partial(only_partitions, rows))
+
+    @classmethod
+    def of_archive(cls, spark: SparkSession, archive: str, feed_type: str, since: dt.date = dt.date.min) -> "Delivery":
+        """An archive, by its listing. Only the files of days with a new partition are opened."""
+
+        def read(wanted: DataFrame) -> DataFrame:
+            days = wanted.agg(F.min("partition_date"), F.max("partition_date")).first()
+            return only_partitions(read_feed(spark, archive, feed_type, *days, row_ids=True), wanted)
+
+        listed = list_partitions(f"{qualified(spark, archive)}/{feed_type}", since)
+        columns = [[partition.day for partition in listed], [partition.feed_base64 for partition in listed]]
+        schema = pa.schema(zip(PARTITION, (pa.date32(), pa.string())))
+        return cls(spark.createDataFrame(pa.table(columns, schema=schema)), read)
+
+
 @dataclass(frozen=True)
 class Batch:
     """Feed rows that a table has not seen, and the number under which to upsert them."""
@@ -18,19 +50,20 @@ class Batch:
     rows: DataFrame
 
 
-def claim_new_partitions(table: PartitionedTable, rows: DataFrame) -> Batch | None:
-    """Record the partitions of `rows` that `table` hasn't taken in and return their rows; None if none.
+def claim_new_partitions(table: PartitionedTable, offered: DataFrame | Delivery) -> Batch | None:
+    """Record the `offered` partitions that `table` hasn't taken in and return their rows; None if none.
 
     A partition is delivered whole and never changes, so a redelivery is known by its partitions alone. The
     record counts only once the table has applied the batch; a claim that a crash abandons is ignored, and
     its number is not used again.
     """
     table.recover()
+    delivery = offered if isinstance(offered, Delivery) else Delivery.of_rows(offered)
     ledger = PartitionedTable(table.spark, f"{table.path}/_ledger/partitions", ["batch"])
     number = 1 + max((int(name.removeprefix("batch=")) for name in ledger.partitions()), default=0)
-    delivered = rows.select(*PARTITION, F.lit(number).alias("batch")).distinct()
+    delivered = delivery.partitions.withColumn("batch", F.lit(number))
     ledger.declare(delivered.schema)
     taken = ledger.read(f"batch={applied}" for applied in table.applied_batches())
     ledger.replace_partitions(delivered.join(taken, list(PARTITION), "left_anti"))
     claim = f"batch={number}"
-    return Batch(number, only_partitions(rows, ledger.read([claim]))) if claim in ledger.partitions() else None
+    return Batch(number, delivery.read(ledger.read([claim]))) if claim in ledger.partitions() else None

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.incremental.ledger import claim_new_partitions
+from timepoint.incremental.ledger import Delivery, claim_new_partitions
 from timepoint.plans.locations import PING_ID, PING_KEY, location_pings
 from timepoint.plans.staging import stage_positions
+from timepoint.schemas import VEHICLE_POSITIONS
+from timepoint.sources.archive import no_feed_rows
 from timepoint.sources.tables import PartitionedTable
 
 
@@ -19,9 +21,9 @@ class LocationTable:
     def __init__(self, spark: SparkSession, path: str):
         self._table = PartitionedTable(spark, path, ["service_date"])
 
-    def merge(self, positions: DataFrame) -> bool:
+    def merge(self, positions: DataFrame | Delivery) -> bool:
         """Merge the new partitions of `positions`, which have row ids, and say whether there were any."""
-        self._table.declare(_locations(positions).schema)
+        self._table.declare(_locations(no_feed_rows(self._table.spark, VEHICLE_POSITIONS, row_ids=True)).schema)
         batch = claim_new_partitions(self._table, positions)
         if batch:
             self._table.upsert(batch.number, _locations(batch.rows), _merge)

@@ -5,19 +5,23 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timepoint.incremental.ledger import Delivery
 from timepoint.incremental.repeats import remove_repeats
 from timepoint.incremental.summary import FeedSummaryTable
-from timepoint.schemas import TRIP_UPDATES
+from timepoint.schemas import TRIP_UPDATES, VEHICLE_POSITIONS
 from timepoint.session import scratch_folder
 from timepoint.sources.extract import Extract
 
 
 def refresh_feed_summary(spark: SparkSession, folder: str, new_from: dt.date = dt.date(2026, 3, 8)) -> DataFrame:
     """Store the feed summary of the partitions before `new_from`, then refresh it for all the others."""
-    positions = Extract(spark, folder).positions
-    table = FeedSummaryTable(spark, scratch_folder(spark, "feed_summary"))
-    table.refresh(positions.where(F.col("partition_date") < new_from))
-    return table.changes(table.refresh(positions))
+    extract, table = Extract(spark, folder), FeedSummaryTable(spark, scratch_folder(spark, "feed_summary"))
+    if extract.is_archived(VEHICLE_POSITIONS):
+        delivery = Delivery.of_archive(spark, folder, VEHICLE_POSITIONS)
+    else:
+        delivery = Delivery.of_rows(extract.positions)
+    table.refresh(Delivery(delivery.partitions.where(F.col("partition_date") < new_from), delivery.read))
+    return table.changes(table.refresh(delivery))
 
 
 def rewrite_repeated_partitions(spark: SparkSession, folder: str) -> DataFrame:

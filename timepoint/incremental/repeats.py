@@ -1,11 +1,19 @@
 """Removing exactly repeated rows from an archive in place."""
 
+from collections.abc import Iterator
+from functools import partial
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.schemas import PARTITION
-from timepoint.session import materialize
-from timepoint.sources.archive import only_partitions, read_feed, read_feed_verbatim, write_feed
+from timepoint.schemas import PARTITION, PATH_COLUMNS
+from timepoint.session import materialize, qualified
+from timepoint.sources import files
+from timepoint.sources.archive import FILE_NAME, only_partitions, read_feed, read_feed_verbatim, stored_rows
+from timepoint.sources.partitions import data_files, footer, move_in
 from timepoint.sources.two_step import TwoStepWrite
 
 
@@ -13,14 +21,14 @@ def remove_repeats(spark: SparkSession, archive: str, feed_type: str) -> DataFra
     """Replace each partition that has repeated rows by its distinct rows, and report all partitions' sizes.
 
     Affected partitions are found by shuffling row hashes. Only their rows are then compared in full and
-    rewritten; the files of the others are not touched. After a crash, run it again before anything else.
+    rewritten; the files of the others are not touched. Every file keeps its name, and a row stays in the first
+    file that had it. A partition therefore remains complete throughout, and no stream takes its files for new ones.
     """
-    rewrite = TwoStepWrite(
-        f"{archive}/_distinct/{feed_type}", lambda folder: write_feed(spark.read.parquet(folder), archive, feed_type)
-    )
+    archive = qualified(spark, archive)
+    rewrite = TwoStepWrite(f"{archive}/_distinct/{feed_type}", partial(_replace_files, spark, f"{archive}/{feed_type}"))
     rewrite.recover()
     rows = read_feed_verbatim(spark, archive, feed_type)
-    columns = rows.drop(*PARTITION).columns
+    columns = rows.drop(*PARTITION, FILE_NAME).columns
     # The hash skips nulls, so their places are hashed too.
     digest = F.xxhash64(*columns, *map(F.isnull, columns))
     before = materialize(
@@ -28,8 +36,37 @@ def remove_repeats(spark: SparkSession, archive: str, feed_type: str) -> DataFra
     )
     affected = before.where(F.col("hashes") < F.col("rows_before"))
     if not affected.isEmpty():
-        rewrite.run(only_partitions(rows, affected).distinct().write.parquet)
+        distinct = only_partitions(rows, affected).groupBy(*PARTITION, *columns).agg(F.min(FILE_NAME).alias(FILE_NAME))
+        by_file = stored_rows(distinct).repartition(*PATH_COLUMNS, FILE_NAME)
+        rewrite.run(by_file.write.partitionBy(*PATH_COLUMNS, FILE_NAME).option("maxRecordsPerFile", 0).parquet)
 
     after = read_feed(spark, archive, feed_type).groupBy(*PARTITION).agg(F.count("*").alias("rows_after"))
     rewritten = (F.col("rows_before") != F.col("rows_after")).alias("rewritten")
     return before.join(after, list(PARTITION)).select(*PARTITION, "rows_before", "rows_after", rewritten)
+
+
+def _replace_files(spark: SparkSession, root: str, prepared: str) -> None:
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for folder in batch["folder"].to_pylist():
+                _replace_partition(f"{prepared}/{folder}", f"{root}/{folder}")
+            yield batch
+
+    days = [name for name in files.names_in(prepared) if name.startswith("date=")]
+    folders = [f"{day}/{feed}" for day in days for feed in files.names_in(f"{prepared}/{day}")]
+    listed = spark.createDataFrame(pa.table({"folder": folders})).repartition(spark.sparkContext.defaultParallelism)
+    listed.mapInArrow(replace, listed.schema).write.format("noop").mode("append").save()
+
+
+def _replace_partition(prepared: str, folder: str) -> None:
+    """Replace each file by what is left of it, if need be an empty one. A repeated call does what remains."""
+    # Spark gives a file's name as in a URI, and escapes that once more to name a folder.
+    rewritten = {unquote(unquote(name.partition("=")[2])): name for name in files.names_in(prepared)}
+    for name in sorted({*rewritten, *data_files(folder)}):
+        if name in rewritten:
+            for written in data_files(f"{prepared}/{rewritten[name]}"):
+                move_in(f"{prepared}/{rewritten[name]}/{written}", folder, name)
+        else:
+            store, path = files.locate(f"{prepared}/{name}")
+            pq.write_table(footer(f"{folder}/{name}").schema.to_arrow_schema().empty_table(), path, filesystem=store)
+            move_in(f"{prepared}/{name}", folder, name)

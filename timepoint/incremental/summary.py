@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.incremental.ledger import claim_new_partitions
+from timepoint.incremental.ledger import Delivery, claim_new_partitions
 from timepoint.plans.marts import FEED_DAY, summarize_feed_days, tally_feed_days
 from timepoint.plans.staging import stage_positions
+from timepoint.schemas import VEHICLE_POSITIONS
+from timepoint.sources.archive import no_feed_rows
 from timepoint.sources.tables import BatchLog, PartitionedTable, replace_by_key
 
 
@@ -20,12 +22,13 @@ class FeedSummaryTable:
         self._summary = PartitionedTable(spark, path, ["date"])
         self._tallies = BatchLog(spark, f"{path}/_state/tallies", "date")
 
-    def refresh(self, positions: DataFrame) -> int | None:
+    def refresh(self, positions: DataFrame | Delivery) -> int | None:
         """Upsert the groups that new partitions of `positions` touch.
 
         Returns the number of the refresh, or None if no partition was new.
         """
-        self._summary.declare(_summarize(_tally(positions).withColumn("batch", F.lit(0))).schema)
+        no_tallies = _tally(no_feed_rows(self._summary.spark, VEHICLE_POSITIONS))
+        self._summary.declare(_summarize(no_tallies.withColumn("batch", F.lit(0))).schema)
         batch = claim_new_partitions(self._summary, positions)
         if batch is None:
             return None

@@ -4,14 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.clock import inclusive_days, instant
-from timepoint.schemas import INVENTORY_COLUMNS, SERVICE_ALERTS, TRIP_UPDATES, VEHICLE_POSITIONS
-
-# The columns of each feed type that hold epoch seconds.
-EPOCH_COLUMNS = {
-    VEHICLE_POSITIONS: ("feed_timestamp", "timestamp"),
-    TRIP_UPDATES: ("feed_timestamp", "trip_timestamp", "arrival_time", "departure_time"),
-    SERVICE_ALERTS: ("feed_timestamp", "active_period_start", "active_period_end"),
-}
+from timepoint.schemas import EPOCH_COLUMNS, INVENTORY_COLUMNS, VEHICLE_POSITIONS
 
 
 def stage_feed(rows: DataFrame, feed_type: str) -> DataFrame:

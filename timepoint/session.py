@@ -1,6 +1,7 @@
 """Spark session settings, and the shared folder in which jobs keep their intermediate results."""
 
 import atexit
+import os
 import shutil
 import tempfile
 import uuid
@@ -12,6 +13,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from timepoint.sources import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -46,6 +49,24 @@ def configured(spark: SparkSession, name: str, value: object) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location that Spark, the submitting process and every task all take for the same place.
+
+    A path without a scheme lies in Spark's default file system. If that is each machine's own disk, a cluster
+    refuses it; write file:///... for a folder that all machines mount.
+    """
+    if files.has_scheme(location):
+        return location
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    resolved = path.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    if not resolved.startswith("file:"):
+        return resolved
+    if not context.master.startswith("local"):
+        raise ValueError(f"{location} would be a different folder on every machine. Give it as a full URI.")
+    return os.path.abspath(location)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 

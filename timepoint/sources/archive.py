@@ -5,21 +5,22 @@ and the file's columns unchanged. With `row_ids` they end in a unique `_uuid`, w
 """
 
 import datetime as dt
-import re
-from collections.abc import Sequence
+from collections.abc import Callable
+from functools import partial, reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint.operators.joins import join_lookup
 from timepoint.schemas import FEED_COLUMNS, PARTITION, PATH_COLUMNS, TABLE_COLUMNS, ddl
-from timepoint.session import configured
+from timepoint.session import configured, qualified
 from timepoint.sources import files
+from timepoint.sources.listing import Layout, common_types, day_folders, layouts, list_partitions, listing_locally
 
 DATA_FILES = "*.parquet"
+FILE_NAME = "_file_name"
 
-_ROW_ID = "md5(concat_ws('#', substring_index(_metadata.file_path, '/', -4), _metadata.row_index)) AS _uuid"
+ROW_ID = "md5(concat_ws('#', substring_index(_metadata.file_path, '/', -4), _metadata.row_index)) AS _uuid"
 
 
 def feed_rows(stored: DataFrame, feed_type: str, row_ids: bool = False) -> DataFrame:
@@ -31,10 +32,11 @@ def feed_rows(stored: DataFrame, feed_type: str, row_ids: bool = False) -> DataF
     # A folder name cannot tell the empty key from null, and keys are never null.
     columns = ["date AS partition_date", "coalesce(base64url, '') AS feed_base64"]
     # Even a cast that changes nothing keeps Spark from sharing a shuffle between two branches of a plan.
-    as_stored = set(stored.dtypes)
+    as_stored = dict(stored.dtypes)
     for name, kind in FEED_COLUMNS[feed_type].items():
-        columns.append(f"`{name}`" if (name, kind) in as_stored else f"CAST(`{name}` AS {kind}) AS `{name}`")
-    return stored.selectExpr(*columns, _ROW_ID) if row_ids else stored.selectExpr(*columns)
+        value = f"`{name}`" if name in as_stored else "NULL"
+        columns.append(value if as_stored.get(name) == kind else f"CAST({value} AS {kind}) AS `{name}`")
+    return stored.selectExpr(*columns, ROW_ID) if row_ids else stored.selectExpr(*columns)
 
 
 def no_feed_rows(spark: SparkSession, feed_type: str, row_ids: bool = False) -> DataFrame:
@@ -54,38 +56,40 @@ def read_feed(
     first_day: dt.date = dt.date.min,
     last_day: dt.date = dt.date.max,
     row_ids: bool = False,
-    foreign_types: bool = False,
 ) -> DataFrame:
     """The feed rows of one type, from an inclusive range of days.
 
-    Other days are not even listed. Empty folders and files not named *.parquet are ignored. Narrower
-    numbers are widened as they are read; pass `foreign_types` for files whose types need a cast, such as
-    unsigned 64-bit epochs.
+    Other days are not even listed. Empty folders, half-published partitions and files not named *.parquet are
+    ignored. Each file is read in the types that its footer states, such as unsigned epochs, and then cast.
     """
-    root, types = f"{archive}/{feed_type}", TABLE_COLUMNS[feed_type]
-    days = _day_folders(root, first_day, last_day)
-    if foreign_types:
-        types = types | _footer_types(spark, root, days)
-    stored = _scan(spark, root, days, types)
-    return no_feed_rows(spark, feed_type, row_ids) if stored is None else feed_rows(stored, feed_type, row_ids)
+    typed = partial(feed_rows, feed_type=feed_type, row_ids=row_ids)
+    rows = _read_layouts(spark, archive, feed_type, first_day, last_day, typed)
+    return no_feed_rows(spark, feed_type, row_ids) if rows is None else rows
 
 
 def read_feed_verbatim(spark: SparkSession, archive: str, feed_type: str) -> DataFrame:
-    """Like `read_feed`, but with the columns and types that the files have, for jobs that write them back."""
-    root = f"{archive}/{feed_type}"
-    days = _day_folders(root, dt.date.min, dt.date.max)
-    if not (types := _footer_types(spark, root, days)):
-        return no_feed_rows(spark, feed_type)
-    stored = _scan(spark, root, days, PATH_COLUMNS | types).fillna({"base64url": ""})
-    return stored.withColumnsRenamed(dict(zip(PATH_COLUMNS, PARTITION)))
+    """Like `read_feed`, but with the columns that the files have and each row's `FILE_NAME`, for rewriting them."""
+
+    def as_stored(scan: DataFrame) -> DataFrame:
+        casts = {name: F.col(name).cast(kind) for name, kind in FEED_COLUMNS[feed_type].items() if name in scan.columns}
+        rows = scan.withColumns({**casts, FILE_NAME: F.col("_metadata.file_name")}).fillna({"base64url": ""})
+        return rows.withColumnsRenamed(dict(zip(PATH_COLUMNS, PARTITION)))
+
+    rows = _read_layouts(spark, archive, feed_type, dt.date.min, dt.date.max, as_stored)
+    return no_feed_rows(spark, feed_type).withColumn(FILE_NAME, F.lit("")) if rows is None else rows
 
 
 def stream_feed(spark: SparkSession, archive: str, feed_type: str, files_per_batch: int | None = None) -> DataFrame:
-    """The feed rows of one type, with ids, as a stream of the files that arrive in the archive."""
-    root = f"{archive}/{feed_type}"
+    """The feed rows of one type, with ids, as a stream of the files that arrive in the archive.
+
+    Files may store epochs signed or unsigned, and other numbers narrower or as those of the newest day do.
+    """
+    root = f"{qualified(spark, archive)}/{feed_type}"
     files.make_folder(root)
+    newest = list_partitions(root, max(day_folders(root).values(), default=dt.date.max))
+    types = common_types(feed_type, layouts(spark, newest), expect_unsigned_epochs=True)
     # Spark puts path columns last. Declaring them there lets a stream start before the first folder exists.
-    reader = spark.readStream.schema(ddl(FEED_COLUMNS[feed_type] | PATH_COLUMNS))
+    reader = spark.readStream.schema(ddl(types | PATH_COLUMNS))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Files that are moved in keep their old modification time, and by default Spark would pass them over.
@@ -96,7 +100,8 @@ def stream_feed(spark: SparkSession, archive: str, feed_type: str, files_per_bat
 def write_feed(rows: DataFrame, archive: str, feed_type: str) -> None:
     """Write feed rows into their folders, replacing those partitions and leaving all others alone.
 
-    A small partition becomes one file; a large one is split between tasks.
+    A small partition becomes one file; a large one is split between tasks. Spark names the files, so a copy
+    writes them aside like this and then publishes them.
     """
     writer = stored_rows(rows).hint("rebalance", *PATH_COLUMNS).write.partitionBy(*PATH_COLUMNS)
     # Small feeds cost by the file and not by the byte, so Spark must not give all of them to one task.
@@ -117,34 +122,21 @@ def only_partitions(rows: DataFrame, partitions: DataFrame) -> DataFrame:
     return join_lookup(nearby, partitions.select(day, feed), PARTITION, "left_semi")
 
 
-def _day_folders(root: str, first_day: dt.date, last_day: dt.date) -> list[str]:
-    def is_wanted(folder: str) -> bool:
-        try:
-            return first_day <= dt.datetime.strptime(folder, "date=%Y-%m-%d").date() <= last_day
-        except ValueError:
-            return False
-
-    return list(filter(is_wanted, files.names_in(root)))
-
-
-def _footer_types(spark: SparkSession, root: str, days: Sequence[str]) -> dict[str, str]:
-    found = _scan(spark, root, days, None)
-    return {} if found is None else dict(found.drop(*PATH_COLUMNS).dtypes)
-
-
-def _scan(spark: SparkSession, root: str, days: Sequence[str], types: dict[str, str] | None) -> DataFrame | None:
-    """Scan the given day folders, or return None if they hold nothing. Without `types`, ask all footers."""
-    if not days:
-        return None
-    reader = spark.read.options(basePath=root, pathGlobFilter=DATA_FILES)
-    reader = reader.schema(ddl(types)) if types else reader.option("mergeSchema", True)
-    pattern = re.sub(r"[][{}*?\\]", r"\\\g<0>", root) + "/{" + ",".join(days) + "}/base64url=*"
-    # Spark would start one listing task per folder, which costs more than the listing itself.
-    tasks = 2 * spark.sparkContext.defaultParallelism
-    with configured(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
-        try:
-            return reader.parquet(pattern)
-        except AnalysisException as error:
-            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                return None
-            raise
+def _read_layouts(
+    spark: SparkSession,
+    archive: str,
+    feed_type: str,
+    first_day: dt.date,
+    last_day: dt.date,
+    convert: Callable[[DataFrame], DataFrame],
+) -> DataFrame | None:
+    """The union of one converted scan per layout of files, or None if the days hold no file."""
+    root = f"{qualified(spark, archive)}/{feed_type}"
+
+    def scan(layout: Layout) -> DataFrame:
+        reader = spark.read.schema(ddl(PATH_COLUMNS | layout.types)).option("basePath", root)
+        return convert(reader.parquet(*map(files.glob_escaped, layout.files)))
+
+    with listing_locally(spark):
+        scans = list(map(scan, layouts(spark, list_partitions(root, first_day, last_day))))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans) if scans else None

@@ -27,7 +27,7 @@ class Extract:
         return self.spark.read.schema(ddl(TABLE_COLUMNS[name])).parquet(f"{self.folder}/{name}.parquet")
 
     def feed(self, feed_type: str, row_ids: bool = False) -> DataFrame:
-        if self._is_archived(feed_type):
+        if self.is_archived(feed_type):
             return read_feed(self.spark, self.folder, feed_type, row_ids=row_ids)
         return feed_rows(self.table(feed_type), feed_type, row_ids)
 
@@ -53,7 +53,7 @@ class Extract:
 
     @property
     def inventory(self) -> DataFrame:
-        if self._is_archived("feed_inventory"):
+        if self.is_archived("feed_inventory"):
             return read_inventory(self.spark, f"{self.folder}/{INVENTORY_FILE}")
         return self.table("feed_inventory")
 
@@ -81,6 +81,10 @@ class Extract:
     def stop_times(self) -> DataFrame:
         return self.table("stop_times")
 
+    def archive(self, feed_types: Sequence[str] = FEED_TYPES) -> str:
+        """A partitioned archive to read the feeds from: the folder itself if it is one, and else `as_archive`."""
+        return self.folder if all(map(self.is_archived, feed_types)) else self.as_archive(feed_types)
+
     def as_archive(self, feed_types: Sequence[str] = FEED_TYPES) -> str:
         """Lay feed tables out as a new partitioned archive in the shared folder, and return its path."""
         archive = scratch_folder(self.spark, "archive")
@@ -88,11 +92,14 @@ class Extract:
         return archive
 
     def as_inventory_json(self) -> str:
-        """Publish the inventory as a new JSON array in the shared folder, and return its path."""
+        """The path of the inventory as a JSON array: the folder's own, or a new one in the shared folder."""
+        if self.is_archived("feed_inventory"):
+            return f"{self.folder}/{INVENTORY_FILE}"
         folder = scratch_folder(self.spark, "inventory")
         write_inventory(self.inventory, folder)
         return folder
 
-    def _is_archived(self, table: str) -> bool:
+    def is_archived(self, table: str) -> bool:
+        """Whether the folder holds a feed or the inventory in the archive's form instead of as a flat table."""
         names = set(files.names_in(self.folder))
         return f"{table}.parquet" not in names and not names.isdisjoint([*FEED_TYPES, INVENTORY_FILE])

@@ -4,6 +4,7 @@ import os
 import posixpath
 import re
 from typing import BinaryIO
+from urllib.error import HTTPError
 from urllib.request import urlopen
 
 from pyarrow import fs
@@ -22,6 +23,15 @@ def is_web_address(location: str) -> bool:
     return location.startswith(("http://", "https://"))
 
 
+def has_scheme(location: str) -> bool:
+    return _URI.fullmatch(location) is not None
+
+
+def glob_escaped(location: str) -> str:
+    """A location as Spark's readers, which expand patterns, must be given it."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", location)
+
+
 def locate(location: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI as Spark takes it, and the path within that file system."""
     uri = _URI.fullmatch(location)
@@ -53,6 +63,12 @@ def make_folder(location: str) -> None:
     store.create_dir(path)
 
 
+def move(origin: str, target: str) -> None:
+    """Move a file within one file system."""
+    store, path = locate(origin)
+    store.move(path, locate(target)[1])
+
+
 def open_file(location: str) -> BinaryIO:
     """Open a file for reading, by path or by web address."""
     if is_web_address(location):
@@ -66,6 +82,18 @@ def read_text(location: str) -> str:
         return stream.read().decode()
 
 
+def read_text_if_present(location: str) -> str | None:
+    """None for an absent file. Buckets that can't be listed answer 403 for one."""
+    try:
+        return read_text(location)
+    except FileNotFoundError:
+        return None
+    except HTTPError as error:
+        if error.code in (403, 404):
+            return None
+        raise
+
+
 def write_text(location: str, text: str = "") -> None:
     """Write a small file so that it appears whole or not at all."""
     store, path = locate(location)

@@ -2,19 +2,17 @@
 
 import json
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from timepoint.operators.copies import first_copy
+from timepoint.session import qualified
 from timepoint.sources import files
+from timepoint.sources.listing import NULL_PARTITION, listing_locally
 from timepoint.sources.two_step import TwoStepWrite
 
-# The folder name that Spark gives a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -23,6 +21,7 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
     A folder that holds anything but such a table is refused, so that a mistyped path costs no data.
     """
+    path = qualified(rows.sparkSession, path)
     table_files = ("part-", ".part-", "_", "._", *[f"{name}=" for name in partition_by])
     if foreign := [name for name in files.names_in(path) if not name.startswith(table_files)]:
         raise FileExistsError(f"{path} is not a table that can be replaced: it holds {foreign[0]}")
@@ -41,68 +40,84 @@ def replace_by_key(keys: Sequence[str]) -> Merge:
     return merge
 
 
-@dataclass(frozen=True)
+def add_distinct(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The merge for a table that is a set of rows."""
+    return stored.unionByName(changes).distinct()
+
+
 class PartitionedTable:
     """A table that one writer keeps up to date by rewriting only the partitions that a batch touches.
 
-    Partitions go by the names of their top-level folders. The first partition column is a day or a bucket
-    number, so that those are few enough to list.
+    A partition goes by its folder within the table, such as bucket=3/day=2026-03-10. Its values must be plain
+    enough to stand in a folder's name as they are.
     """
 
-    spark: SparkSession
-    path: str
-    partition_by: Sequence[str]
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str], subfolders: Sequence[str] = ()):
+        self.spark = spark
+        self.path = qualified(spark, path)
+        self.partition_by = list(partition_by)
+        self._folders = [*partition_by, *subfolders]
 
     def declare(self, schema: StructType) -> None:
         """Record the schema if the table is new. Without it, a table with no rows yet could not be read."""
         if not files.exists(self._schema_file):
             files.write_text(self._schema_file, schema.json())
 
-    def partitions(self) -> list[str]:
-        return [name for name in files.names_in(self.path) if name.startswith(f"{self.partition_by[0]}=")]
+    def partitions(self, within: str = "") -> list[str]:
+        """All partitions, or those below one outer folder."""
+        found = [within]
+        for column in self.partition_by[bool(within) :]:
+            listed = ((outer, name) for outer in found for name in files.names_in(f"{self.path}/{outer}"))
+            found = [f"{outer}/{name}".lstrip("/") for outer, name in listed if name.startswith(f"{column}=")]
+        return found
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which `rows` belong."""
-        column = self.partition_by[0]
-        values = rows.select(column).distinct().select(F.col(column).cast("string")).collect()
-        return [f"{column}={value or _NULL_PARTITION}" for (value,) in values]
+        names = [
+            F.concat(F.lit(f"{column}="), F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION)))
+            for column in self.partition_by
+        ]
+        distinct = rows.select(*self.partition_by).distinct()
+        return [name for (name,) in distinct.select(F.concat_ws("/", *names)).collect()]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or the given partitions without listing the others."""
-        schema, stored = self._schema(), self.partitions()
-        chosen = stored if partitions is None else sorted(set(partitions).intersection(stored))
-        if not chosen:
+        schema, wanted = self._schema(), self.partitions() if partitions is None else sorted(set(partitions))
+        if not (folders := list(filter(files.exists, (f"{self.path}/{name}" for name in wanted)))):
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{name}" for name in chosen]).select(*schema.names)
+        with listing_locally(self.spark):
+            return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which `rows` belong. Doing so twice is the same as doing it once."""
         self.declare(rows.schema)
-        self._overwrite(_clustered(rows, self.partition_by))
+        self._overwrite(_clustered(rows, self._folders))
 
     def applied_batches(self) -> list[int]:
         """The batches that `upsert` has completed."""
-        return sorted(int(name) for name in files.names_in(f"{self.path}/_applied") if name.isdigit())
+        return [number for first, last in self._progress()["applied"] for number in range(first, last + 1)]
 
-    def upsert(self, batch: int, changes: DataFrame, merge: Merge, touched: Sequence[str] | None = None) -> None:
+    def upsert(self, batch: int, changes: DataFrame, merge: Merge, touched: Sequence[str] | None = None) -> list[str]:
         """Replace the `touched` partitions by `merge(their rows, changes)`, exactly once per batch number.
 
-        By default those are the partitions of the changes. The merged rows are written aside before any
-        partition is replaced. If the application dies in between, the next call publishes them again
-        instead of merging into a half-changed table.
+        By default those are the partitions of the changes. They are returned, also when the last batch is repeated.
+        Numbers must ascend. The merged rows are written aside before any partition is replaced. If the application
+        dies in between, the next call publishes them again instead of merging into a half-changed table.
         """
         self.recover()
-        if files.exists(f"{self.path}/_applied/{batch}"):
-            return
+        progress = self._progress()
+        if progress["applied"] and batch <= progress["applied"][-1][1]:
+            return progress["touched"]
         self.declare(changes.schema)
-        touched = self.partitions_of(changes) if touched is None else touched
+        touched = list(self.partitions_of(changes) if touched is None else touched)
 
         def prepare(folder: str) -> None:
-            replace_table(merge(self.read(touched), changes), folder, self.partition_by)
-            files.write_text(f"{folder}/_batch.json", json.dumps({"number": batch, "touched": touched}))
+            merged = merge(self.read(touched), changes)
+            _clustered(merged, self._folders).write.partitionBy(*self._folders).parquet(folder)
+            files.write_text(f"{folder}/_progress.json", json.dumps(_advanced(progress, batch, touched)))
 
         self._writes.run(prepare)
+        return touched
 
     def recover(self) -> None:
         """Publish any batch that is completely merged but not yet applied."""
@@ -113,16 +128,22 @@ class PartitionedTable:
         return TwoStepWrite(f"{self.path}/_merged", self._publish)
 
     def _publish(self, folder: str) -> None:
-        batch = json.loads(files.read_text(f"{folder}/_batch.json"))
-        merged = self.spark.read.schema(self._schema()).parquet(folder)
-        self._overwrite(merged)
-        for emptied in set(batch["touched"]).intersection(self.partitions()).difference(files.names_in(folder)):
-            replace_table(merged.drop(self.partition_by[0]).limit(0), f"{self.path}/{emptied}")
-        files.write_text(f"{self.path}/_applied/{batch['number']}")
+        progress = files.read_text(f"{folder}/_progress.json")
+        merged = PartitionedTable(self.spark, folder, self.partition_by)
+        merged.declare(self._schema())
+        self._overwrite(rows := merged.read())
+        for emptied in set(json.loads(progress)["touched"]).difference(merged.partitions()):
+            if files.exists(f"{self.path}/{emptied}"):
+                replace_table(rows.drop(*self.partition_by).limit(0), f"{self.path}/{emptied}")
+        files.write_text(f"{self.path}/_progress.json", progress)
+
+    def _progress(self) -> dict:
+        """The ranges of applied batch numbers, and the partitions that the last of them touched."""
+        return json.loads(files.read_text_if_present(f"{self.path}/_progress.json") or '{"applied": [], "touched": []}')
 
     def _overwrite(self, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        writer.partitionBy(*self._folders).parquet(self.path)
 
     @property
     def _schema_file(self) -> str:
@@ -136,7 +157,7 @@ class BatchLog(PartitionedTable):
     """A table of partial results that only grows, by one folder per partition and batch."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str):
-        super().__init__(spark, path, [partition_by, "batch"])
+        super().__init__(spark, path, [partition_by], subfolders=["batch"])
 
     def add(self, batch: int, rows: DataFrame) -> list[str]:
         """Store a batch's rows, in place of an earlier attempt's, and name the partitions they fall in."""
@@ -144,6 +165,12 @@ class BatchLog(PartitionedTable):
         return [name for name in self.partitions() if files.exists(f"{self.path}/{name}/batch={batch}")]
 
 
+def _advanced(progress: dict, batch: int, touched: list[str]) -> dict:
+    *earlier, (first, last) = progress["applied"] or [(batch, batch - 1)]
+    latest = [(first, batch)] if batch == last + 1 else [(first, last), (batch, batch)]
+    return {"applied": [*earlier, *latest], "touched": touched}
+
+
 def _clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring each partition's rows together for writing. Spark splits a partition that is too large."""
     return rows.hint("rebalance", *partition_by) if partition_by else rows

@@ -45,11 +45,18 @@ def sync_agency(
 
     The defaults fetch a small sample: the inventory's first agency, on the last day that it covers.
     """
+    request = agency_request(inventory, selector, day, all_dates)
+    log_estimates(requests.estimate_sizes(request, inventory))
+    return sync_partitions(wanted_partitions(requests.selected_feeds(request, inventory)), source, destination)
+
+
+def agency_request(inventory: DataFrame, selector: str | None, day: dt.date | None, all_dates: bool) -> DataFrame:
+    """The arguments of `sync_agency` as a table of one checked request."""
     if day and all_dates:
         raise RefusedRequest("Give either a day or all dates, not both.")
     if selector is None:
         selector = inventory.agg(F.min_by("agency_id", "entry_no")).first()[0] or ""
-    request = _request(inventory.sparkSession, selector=selector, start_date=day, end_date=day)
+    request = _request(inventory.sparkSession, request_id=1, selector=selector, start_date=day, end_date=day)
     verdict = requests.validate_requests(request, inventory).first()
     if verdict.status != requests.OK:
         choices = f" Choose from: {verdict.choices}" if verdict.choices else ""
@@ -60,8 +67,15 @@ def sync_agency(
         request = request.withColumn("start_date", F.lit(dates.end_date))
     if dates.outside_coverage:
         log.warning("%s is covered only from %s to %s.", selector, dates.coverage_start, dates.coverage_end)
-    log.info("Copying about %s.", requests.estimate_sizes(request, inventory).first().request_label)
-    return sync_partitions(wanted_partitions(requests.selected_feeds(request, inventory)), source, destination)
+    return request
+
+
+def log_estimates(estimates: DataFrame) -> None:
+    """Tell what each feed of a single request, and the whole of it, is expected to weigh."""
+    feeds = estimates.select(requests.feed_label(), "size_label", "request_label").collect()
+    for label, size, _ in feeds:
+        log.info("%s: about %s", label, size)
+    log.info("Copying about %s in all.", feeds[0].request_label)
 
 
 def sync_feed(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from timepoint.catalog.requests import explicit_feeds, selected_feeds
 from timepoint.session import scratch_folder
 from timepoint.sources.extract import Extract
-from timepoint.sync import jobs, manifest
+from timepoint.sync import jobs, manifest, serving
 from timepoint.sync.copier import sync_partitions
 from timepoint.sync.transports import TableSource
 
@@ -31,6 +31,20 @@ def sync_agency_feeds(spark: SparkSession, folder: str) -> DataFrame:
     return _carry_out(extract, selected_feeds(extract.requests, extract.inventory))
 
 
+def serve_copy_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Work through the agency requests in order, and report what each expected and really fetched per feed."""
+    extract, work = Extract(spark, folder), scratch_folder(spark, "requests")
+    outcomes = serving.serve_requests(
+        TableSource(extract.feeds),
+        extract.requests,
+        extract.inventory,
+        f"{work}/archive",
+        announce=lambda estimates: estimates.write.parquet(f"{work}/estimates"),
+        listing=extract.local_files,
+    )
+    return outcomes.select(*manifest.REQUESTED_FEED, *serving.FIGURES)
+
+
 def sync_explicit_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Carry out all requests that name one feed, and report each partition's status."""
     extract = Extract(spark, folder)
