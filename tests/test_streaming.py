@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_matches_definition, assert_same_result, assert_same_rows, tuples
+from tests.comparing import assert_matches_definition, assert_same_result, assert_same_rows, data_files, tuples
 from tests.extracts import NOON, entry, feed_row, march, ping
 from timepoint.plans.locations import PING_ID, PING_KEY, location_pings
 from timepoint.plans.staging import stage_positions
@@ -16,7 +16,7 @@ from timepoint.streaming import queries
 from timepoint.streaming.alerts import AlertBoard
 from timepoint.streaming.delays import DelaysAtStops, LateTripEpisodes
 from timepoint.streaming.live import LiveTable
-from timepoint.streaming.models import FeedSummary, Locations, StagedFeed
+from timepoint.streaming.models import FeedSummary, Locations, StagedFeed, VehicleActivity
 from timepoint.streaming.sessions import VehicleSessions
 from timepoint.streaming.vehicles import LatestVehicleState
 
@@ -49,7 +49,8 @@ def forget_last_commit(table: LiveTable) -> None:
 
 
 @pytest.mark.parametrize(
-    "kind", [partial(StagedFeed, feed_type=VEHICLE_POSITIONS), Locations, FeedSummary, LatestVehicleState]
+    "kind",
+    [partial(StagedFeed, feed_type=VEHICLE_POSITIONS), Locations, FeedSummary, LatestVehicleState, VehicleSessions],
 )
 def test_a_batch_that_is_repeated_after_a_crash_changes_nothing(spark, deliver, tmp_path, kind):
     table = kind(spark, str(tmp_path / "live"))
@@ -114,7 +115,7 @@ def test_a_session_of_several_days_is_extended_at_either_end(spark, deliver, tmp
     "kind, query", [(VehicleSessions, queries.stream_vehicle_sessions), (AlertBoard, queries.stream_alert_board)]
 )
 def test_tables_that_mend_old_rows_do_not_depend_on_the_order_of_arrival(spark, medium, tmp_path, kind, query):
-    table, archive = kind(spark, str(tmp_path / "live")), str(tmp_path / "archive")
+    table, archive = kind(spark, str(tmp_path / "live"), buckets=2), str(tmp_path / "archive")
     (feed_type,) = table.feed_types
     for turn in (2, 0, 1):
         rows = medium.table(feed_type).where(F.dayofmonth("date") % 3 == turn)
@@ -167,3 +168,37 @@ def test_a_running_stream_takes_in_an_archive_that_starts_out_empty(spark, extra
     finally:
         stream.stop()
     assert tuples(table.read().select("partition_date", "feed_base64")) == [(march(10), "007")]
+
+
+@pytest.mark.parametrize("kind", [FeedSummary, VehicleActivity, VehicleSessions])
+def test_after_a_month_one_row_opens_and_rewrites_only_its_own_day_and_bucket(spark, deliver, tmp_path, kind):
+    def report(days_ago: int, name: str, filed: int) -> dict:
+        second = -86400 * days_ago
+        return ping(second, day=filed, feed_timestamp=NOON + second, feed_url=name, vehicle_id=name)
+
+    table = kind(spark, str(tmp_path / "live"), buckets=2)
+    deliver(table, vehicle_positions=[report(days_ago, name, 10) for days_ago in range(30) for name in "abcdef"])
+    for file in Path(table.path).rglob("*.parquet"):
+        if not any(today in str(file.parent.name) for today in ("2026-03-10", str(NOON // 86400))):
+            file.write_text("Made-up damage, which only a reader would notice.")
+    before = data_files(table.path)
+    deliver(table, vehicle_positions=[report(0, "a", 11)])
+    after = data_files(table.path)
+    assert len(after) == len(before) and 60 * len(after.keys() - before.keys()) == len(before)
+
+
+def test_withdrawn_alerts_are_left_alone_unless_they_return(spark, deliver, tmp_path):
+    def posted(day: int, *names: str) -> list[dict]:
+        return [feed_row(day, entity_id=name, feed_timestamp=NOON + 86400 * (day - 10)) for name in names]
+
+    table = AlertBoard(spark, str(tmp_path / "live"))
+    deliver(table, service_alerts=[*posted(1, "ice"), *posted(2, "fog"), *posted(3, "works")])
+    before = data_files(f"{table.path}/table")
+    deliver(table, service_alerts=posted(4, "works", "fog", "strike"))
+    assert len(before.items() & data_files(f"{table.path}/table").items()) == 1
+    assert sorted(tuples(table.read().select("entity_id", "is_posted"))) == [
+        ("fog", True),
+        ("ice", False),
+        ("strike", True),
+        ("works", True),
+    ]

@@ -75,6 +75,13 @@ def summarize_vehicle_hours(tallies: DataFrame) -> DataFrame:
     )
 
 
+def merge_tallies(tallies: DataFrame) -> DataFrame:
+    """Add up the tallies, of either mart, that separate batches have for the same ids."""
+    merges = {name: extreme for name, extreme, _ in _VEHICLE_EXTREMES if name in tallies.columns}
+    merges |= dict.fromkeys(("records", "moving_records", "moving_speed_sum"), F.sum)
+    return tallies.groupBy(*tallies.drop(*merges).columns).agg(*[add(name).alias(name) for name, add in merges.items()])
+
+
 def _counters() -> list[Column]:
     moving_speed = F.when(F.col("speed") > 0, F.col("speed"))
     return [

@@ -2,6 +2,6 @@
 
 Snapshots are filed up to days late and vehicle clocks can be a day off, so any watermark would drop real
 rows, and without one Spark's state store would grow for ever. State that grows with time is therefore kept
-in Parquet, partitioned by day, and a batch reads only the days that it touches. State that is bounded by the
-size of the fleets stays in the state store.
+in Parquet, partitioned by a bucket of the key and by day, and a batch merges only into the partitions that it
+touches. State that is bounded by the size of the fleets stays in the state store.
 """

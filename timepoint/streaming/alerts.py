@@ -11,14 +11,21 @@ from timepoint.functions.clock import instant, utc_date
 from timepoint.functions.filters import present
 from timepoint.operators.scan import following, scan
 from timepoint.schemas import SERVICE_ALERTS
-from timepoint.streaming.live import LiveTable, feed_bucket
+from timepoint.sources.tables import PartitionedTable, add_distinct
+from timepoint.streaming.live import LiveTable
+from timepoint.streaming.spans import OPEN_END, day_number, days_of, span_name, spans_over
+
+# A snapshot of any day may withdraw a posted alert.
+_POSTED = f"0_{OPEN_END}"
 
 
 class AlertBoard(LiveTable):
     """Every alert, and whether it is still posted.
 
-    Feeds don't announce a withdrawal: an alert is withdrawn by its feed's first snapshot without it. The
-    times of all snapshots are therefore logged, and a batch reads those from its own earliest day on.
+    Feeds don't announce a withdrawal: an alert is withdrawn by its feed's first snapshot without it. The times of
+    all snapshots are therefore kept, and a batch reads those from its own earliest day on. Withdrawn alerts lie
+    apart from posted ones, by the days from their last sighting to their withdrawal. They are rewritten only
+    if they return or if a late snapshot falls on those days.
     """
 
     feed_types = (SERVICE_ALERTS,)
@@ -32,24 +39,34 @@ class AlertBoard(LiveTable):
             "header_text",
             F.lit(True).alias("is_posted"),
             F.lit(None).cast("timestamp").alias("withdrawn_at"),
-            feed_bucket().alias("bucket"),
+            self.bucket("feed_base64").alias("bucket"),
+            F.lit(_POSTED).alias("span"),
         )
         return sightings.where(present("last_seen")).writeStream.foreachBatch(self.absorb)
 
     def absorb(self, sightings: DataFrame, batch: int) -> None:
-        log = self.log("snapshots", "day_no")
-        day_no = F.unix_date(utc_date(F.col("last_seen"))).alias("day_no")
-        touched = log.add(batch, sightings.select("feed_base64", "last_seen", day_no).distinct())
-        earliest = min(map(_number, touched), default=0)
-        recent = log.read(name for name in log.partitions() if touched and _number(name) >= earliest)
-        self.stored("bucket").upsert(batch, sightings, partial(_merge, recent.select("feed_base64", "last_seen")))
+        snapshots, board = self.stored("bucket", "day", name="snapshots"), self.stored("bucket", "span")
+        day = day_number(F.unix_seconds("last_seen")).alias("day")
+        touched = snapshots.upsert(batch, sightings.select("feed_base64", "last_seen", "bucket", day), add_distinct)
+        recent = snapshots.read(_from_earliest(snapshots, touched)).select("feed_base64", "last_seen")
+
+        board.recover()
+        board.declare(sightings.schema)
+        affected = spans_over(board, touched)
+        unposted = sightings.select(*ALERT).distinct().join(board.read(affected), list(ALERT), "left_anti")
+        if not unposted.isEmpty():
+            affected += board.partitions_of(board.read().join(unposted, list(ALERT), "left_semi"))
+        board.upsert(batch, sightings, partial(_merge, recent), affected)
 
     def read(self) -> DataFrame:
-        return self.stored("bucket").read().drop("bucket")
+        return self.stored("bucket", "span").read().drop("bucket", "span")
 
 
-def _number(partition: str) -> int:
-    return int(partition.partition("=")[2])
+def _from_earliest(snapshots: PartitionedTable, touched: list[str]) -> list[str]:
+    """In each touched bucket, the partitions from its earliest touched day on."""
+    earliest = dict(sorted(((bucket, days.start) for bucket, days in map(days_of, touched)), reverse=True))
+    stored = ((name, *days_of(name)) for bucket in earliest for name in snapshots.partitions(bucket))
+    return [name for name, bucket, days in stored if days.start >= earliest[bucket]]
 
 
 def _merge(snapshots: DataFrame, board: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -72,9 +89,11 @@ def _merge(snapshots: DataFrame, board: DataFrame, sightings: DataFrame) -> Data
         {"next_snapshot": following(F.when(F.isnull("entity_id"), F.col("last_seen")))},
         block=utc_date(F.col("last_seen")),
     )
+    gap = span_name(*[day_number(F.unix_seconds(name)) for name in ("last_seen", "withdrawn_at")])
     return (
         timeline.where(present("entity_id"))
         .withColumn("withdrawn_at", F.least("known_absent_at", "next_snapshot"))
         .withColumn("is_posted", F.isnull("withdrawn_at"))
+        .withColumn("span", F.when(F.col("is_posted"), _POSTED).otherwise(gap))
         .select(*board.columns)
     )

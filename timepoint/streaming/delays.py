@@ -11,20 +11,21 @@ from timepoint.operators.joins import join_nearby
 from timepoint.operators.spells import spells
 from timepoint.predictions.punctuality import LATE_ABOVE_S
 from timepoint.schemas import AGENCY_RUN, RUN, TRIP_UPDATES, VEHICLE_POSITIONS
-from timepoint.streaming.live import DailyTable
+from timepoint.streaming.live import DailyTable, day_partition
 
 MATCH_WITHIN_S = 120
 
 
 def _service_day() -> Column:
-    """The run's start_date whatever its punctuation, so that few runs fall in the null partition."""
-    return compact_date(F.regexp_replace("start_date", "[^0-9]", ""))
+    """The run's start_date, whatever its punctuation."""
+    return day_partition(compact_date(F.regexp_replace("start_date", "[^0-9]", "")), "start_date")
 
 
 class LateTripEpisodes(DailyTable):
     """The episodes in which a run is more than five minutes late, and when it recovered."""
 
     feed_types = (TRIP_UPDATES,)
+    bucket_by = RUN
 
     def condense(self, rows: DataFrame) -> DataFrame:
         return (
@@ -33,8 +34,11 @@ class LateTripEpisodes(DailyTable):
             .agg(F.max("trip_delay").alias("trip_delay"))
         )
 
+    def combine(self, condensed: DataFrame) -> DataFrame:
+        return self.condense(condensed)
+
     def derive(self, condensed: DataFrame) -> DataFrame:
-        snapshots = self.condense(condensed).withColumn("is_late", F.col("trip_delay") > LATE_ABOVE_S)
+        snapshots = condensed.withColumn("is_late", F.col("trip_delay") > LATE_ABOVE_S)
         return (
             spells(snapshots, RUN, "feed_timestamp", ["is_late"], peaks=["trip_delay"])
             .where("is_late")
@@ -59,9 +63,10 @@ class DelaysAtStops(DailyTable):
     """
 
     feed_types = (VEHICLE_POSITIONS, TRIP_UPDATES)
+    bucket_by = AGENCY_RUN
 
-    def __init__(self, spark: SparkSession, path: str, inventory: DataFrame):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, inventory: DataFrame, buckets: int | None = None):
+        super().__init__(spark, path, buckets)
         self.inventory = inventory
 
     def sink(self, *streams: DataFrame) -> DataStreamWriter:
@@ -77,8 +82,11 @@ class DelaysAtStops(DailyTable):
     def condense(self, rows: DataFrame) -> DataFrame:
         return with_agency(rows, self.inventory).drop("feed_base64").distinct()
 
+    def combine(self, condensed: DataFrame) -> DataFrame:
+        return condensed.distinct()
+
     def derive(self, condensed: DataFrame) -> DataFrame:
-        reports = condensed.where(present("timestamp")).select(*AGENCY_RUN, "vehicle_id", "timestamp").distinct()
+        reports = condensed.where(present("timestamp")).select(*AGENCY_RUN, "vehicle_id", "timestamp")
         snapshots = (
             condensed.where(present("feed_timestamp"))
             .groupBy(*AGENCY_RUN, "feed_timestamp")

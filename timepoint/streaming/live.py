@@ -1,31 +1,43 @@
 """What all live tables share."""
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from timepoint.schemas import VEHICLE_POSITIONS
+from timepoint.session import qualified
+from timepoint.sources import files
 from timepoint.sources.archive import stream_feed
 from timepoint.sources.tables import BatchLog, PartitionedTable
 
-# Tables with no day in their key are partitioned by a hash of the feed.
-FEED_BUCKETS = 16
+_CORES_PER_BUCKET = 8
 
+# Days that only a broken clock can give, and undated rows, share this many partitions per bucket.
+_ODD_DAYS = 16
+_PLAUSIBLE_YEARS = (2000, 2099)
 
-def feed_bucket() -> Column:
-    return F.pmod(F.hash("feed_base64"), F.lit(FEED_BUCKETS))
+
+def day_partition(day: Column, origin: Column | str) -> Column:
+    """The name of a day's partition. Rows without a plausible day are spread by the value that it came from."""
+    odd = F.concat(F.lit("odd"), F.pmod(F.hash(origin), F.lit(_ODD_DAYS)))
+    return F.when(F.year(day).between(*_PLAUSIBLE_YEARS), day.cast("string")).otherwise(odd)
 
 
 class LiveTable(ABC):
-    """A stored table under `path`, together with the checkpoint from which its stream resumes."""
+    """A stored table under `path`, together with the checkpoint from which its stream resumes.
+
+    Keys are spread over `buckets`, by default one per eight cores. A table keeps the number that it began with.
+    """
 
     feed_types: tuple[str, ...] = (VEHICLE_POSITIONS,)
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
-        self.path = path
+        self.path = qualified(spark, path)
+        self._wanted_buckets = buckets or -(-spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
 
     def start(
         self, archive: str, interval: str | None = None, files_per_batch: int | None = None
@@ -47,40 +59,61 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The table as it stands."""
 
-    def stored(self, partition_by: str, name: str = "table") -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.path}/{name}", [partition_by])
+    def stored(self, *partition_by: str, name: str = "table") -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.path}/{name}", partition_by)
 
     def log(self, name: str, partition_by: str) -> BatchLog:
         return BatchLog(self.spark, f"{self.path}/{name}", partition_by)
 
+    def bucket(self, *keys: str) -> Column:
+        return F.pmod(F.xxhash64(*keys), F.lit(self._buckets))
+
+    @cached_property
+    def _buckets(self) -> int:
+        if not files.exists(record := f"{self.path}/_buckets"):
+            files.write_text(record, str(self._wanted_buckets))
+        return int(files.read_text(record))
+
 
 class DailyTable(LiveTable):
-    """A live table whose touched days are derived again from the condensed rows of all batches.
+    """A live table that is derived from condensed rows, which each batch is merged into.
 
-    Both writes replace what a first attempt left, so a repeated batch changes nothing, and the order in
-    which rows arrive cannot matter. More input must never leave a day of the table without rows.
+    A batch opens and rewrites only the days and buckets of its own rows, and the condensed rows grow with the
+    distinct facts in them, not with the number of batches. A repeated batch changes nothing, and the order in
+    which rows arrive cannot matter. More input must never leave a partition of the table without rows.
     """
 
+    bucket_by: tuple[str, ...]
+
     @abstractmethod
     def condense(self, rows: DataFrame) -> DataFrame:
         """Reduce one batch to the least that the table needs of it."""
 
+    @abstractmethod
+    def combine(self, condensed: DataFrame) -> DataFrame:
+        """Reduce the condensed rows of several batches to those that a single batch would have given."""
+
     @abstractmethod
     def derive(self, condensed: DataFrame) -> DataFrame:
-        """The table's rows, from all condensed rows of some days."""
+        """The table's rows, from the combined rows of some partitions."""
 
     @abstractmethod
     def day(self) -> Column:
-        """The day of a condensed row, and of the table rows that depend on it."""
+        """The `day_partition` of a condensed row, and of the table rows that depend on it."""
 
     def sink(self, *streams: DataFrame) -> DataStreamWriter:
         (rows,) = streams
         return rows.writeStream.foreachBatch(self.absorb)
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
-        log = self.log("condensed", "day")
-        touched = log.add(batch, self.condense(rows).withColumn("day", self.day()))
-        self.stored("day").replace_partitions(self.derive(log.read(touched)).withColumn("day", self.day()))
+        place = {"bucket": self.bucket(*self.bucket_by), "day": self.day()}
+
+        def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return self.combine(stored.unionByName(new).drop(*place)).withColumns(place)
+
+        state = self.stored(*place, name="condensed")
+        touched = state.upsert(batch, self.condense(rows).withColumns(place), merge)
+        self.stored(*place).replace_partitions(self.derive(state.read(touched).drop(*place)).withColumns(place))
 
     def read(self) -> DataFrame:
-        return self.stored("day").read().drop("day")
+        return self.stored("bucket", "day").read().drop("bucket", "day")

@@ -9,7 +9,7 @@ from timepoint.plans import marts
 from timepoint.plans.locations import PING_KEY, drop_duplicates, location_pings
 from timepoint.plans.staging import stage_feed, stage_positions
 from timepoint.sources.archive import no_feed_rows
-from timepoint.streaming.live import DailyTable, LiveTable
+from timepoint.streaming.live import DailyTable, LiveTable, day_partition
 
 
 class StagedFeed(LiveTable):
@@ -54,24 +54,34 @@ class Locations(LiveTable):
 class FeedSummary(DailyTable):
     """The daily feed summary, with exact distinct counts."""
 
+    bucket_by = ("feed_url",)
+
     def condense(self, rows: DataFrame) -> DataFrame:
         return marts.tally_feed_days(stage_positions(rows))
 
+    def combine(self, condensed: DataFrame) -> DataFrame:
+        return marts.merge_tallies(condensed)
+
     def derive(self, condensed: DataFrame) -> DataFrame:
         return marts.summarize_feed_days(condensed)
 
     def day(self) -> Column:
-        return F.col("date")
+        return day_partition(F.col("date"), "date")
 
 
 class VehicleActivity(DailyTable):
     """Each vehicle by route and hour."""
 
+    bucket_by = ("vehicle_id",)
+
     def condense(self, rows: DataFrame) -> DataFrame:
         return marts.tally_vehicle_hours(stage_positions(rows))
 
+    def combine(self, condensed: DataFrame) -> DataFrame:
+        return marts.merge_tallies(condensed)
+
     def derive(self, condensed: DataFrame) -> DataFrame:
         return marts.summarize_vehicle_hours(condensed)
 
     def day(self) -> Column:
-        return utc_date(F.col("hour"))
+        return day_partition(utc_date(F.col("hour")), "hour")

@@ -14,8 +14,11 @@ def replay(extract: Extract, table: LiveTable, deliveries: int = 3) -> DataFrame
     """Deliver all of an extract's rows as files, oldest days first, and return the table after the last.
 
     The stream is stopped after each delivery and resumed from its checkpoint for the next, exactly as a
-    scheduled catch-up job runs it.
+    scheduled catch-up job runs it. An extract that already is an archive is streamed where it lies.
     """
+    if all(extract.is_archived(kind) and files.names_in(f"{extract.folder}/{kind}") for kind in table.feed_types):
+        table.catch_up(extract.folder)
+        return table.read()
     folder = scratch_folder(extract.spark, "replay")
     pending, archive = f"{folder}/pending", f"{folder}/archive"
 

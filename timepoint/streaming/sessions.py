@@ -1,27 +1,23 @@
 """A live table of the sessions in which each vehicle was tracked without a break."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from timepoint.functions.clock import instant, instants, utc_date
+from timepoint.functions.clock import instant, instants
 from timepoint.functions.filters import positive, present
 from timepoint.operators.scan import time_block
 from timepoint.operators.spells import chain_intervals
 from timepoint.schemas import VEHICLE
+from timepoint.sources.tables import add_distinct
 from timepoint.streaming.live import LiveTable
+from timepoint.streaming.spans import day_number, days_of, span_name, spans_over
 
 SESSION_GAP_S = 600
 
-_SESSION_COLUMNS = """
-    feed_base64 string, vehicle_id string, session_start timestamp, session_end timestamp,
-    report_count bigint, trip_count bigint, day date
-"""
-
 
 class VehicleSessions(LiveTable):
-    """Sessions, partitioned by the day on which they start.
+    """Sessions, partitioned by a bucket of the vehicle and by the days on which a report could join them.
 
     A late report can join two sessions that each last for days. To mend them without reading all their
     reports, each day's reports are also kept as *fragments*: the part of a session within one block of time
@@ -30,30 +26,31 @@ class VehicleSessions(LiveTable):
 
     def sink(self, *streams: DataFrame) -> DataStreamWriter:
         (positions,) = streams
-        reports = positions.where(present("vehicle_id") & positive("timestamp"))
-        dated = reports.select(*VEHICLE, "timestamp", "trip_id", utc_date(instant("timestamp")).alias("day"))
-        return dated.where(present("day")).writeStream.foreachBatch(self.absorb)
+        reports = positions.where(present("vehicle_id") & positive("timestamp") & instant("timestamp").isNotNull())
+        place = {"bucket": self.bucket(*VEHICLE), "day": day_number(F.col("timestamp"))}
+        return reports.select(*VEHICLE, "timestamp", "trip_id").withColumns(place).writeStream.foreachBatch(self.absorb)
 
     def absorb(self, reports: DataFrame, batch: int) -> None:
-        log, fragments, table = self.log("reports", "day"), self.stored("day", name="fragments"), self.stored("day")
-        touched = log.add(batch, reports.distinct())
-        fragments.replace_partitions(_fragments(log.read(touched)))
-        table.declare(StructType.fromDDL(_SESSION_COLUMNS))
-
-        days = F.lit([name.removeprefix("day=") for name in touched]).cast("array<date>")
-        is_near = F.arrays_overlap(_days_spanned(SESSION_GAP_S), days)
-        spanned = table.read().where(is_near).select(F.explode(_days_spanned()).alias("day"))
-        affected = sorted({*touched, *table.partitions_of(spanned)})
-        chained = _sessions(fragments.read(affected)).where(is_near)
-        table.upsert(batch, chained, lambda stored, new: stored.where(~is_near).unionByName(new), affected)
+        known, fragments = (self.stored("bucket", "day", name=name) for name in ("reports", "fragments"))
+        touched = known.upsert(batch, reports, add_distinct)
+        fragments.replace_partitions(_fragments(known.read(touched)))
+
+        table = self.stored("bucket", "span")
+        table.recover()
+        near = spans_over(table, touched)
+        spanned = [f"{bucket}/day={day}" for bucket, days in map(days_of, near) for day in days]
+        first = day_number(F.unix_seconds("session_start") - SESSION_GAP_S)
+        last = day_number(F.unix_seconds("session_end") + SESSION_GAP_S)
+        reached = F.transform(F.sequence(first, last), lambda day: F.format_string("bucket=%d/day=%d", "bucket", day))
+        chained = (
+            _sessions(fragments.read([*touched, *spanned]))
+            .withColumn("span", span_name(first, last))
+            .where(F.exists(reached, lambda partition: partition.isin(touched)))
+        )
+        table.upsert(batch, chained, lambda _, mended: mended, near)
 
     def read(self) -> DataFrame:
-        return self.stored("day").read().drop("day")
-
-
-def _days_spanned(margin_s: int = 0) -> Column:
-    margin = F.make_dt_interval(secs=F.lit(margin_s))
-    return F.sequence(utc_date(F.col("session_start") - margin), utc_date(F.col("session_end") + margin))
+        return self.stored("bucket", "span").read().drop("bucket", "span")
 
 
 def _fragments(reports: DataFrame) -> DataFrame:
@@ -63,7 +60,7 @@ def _fragments(reports: DataFrame) -> DataFrame:
         reports.withColumn("block", time_block("timestamp"))
         .withColumn("gap", F.col("timestamp") - F.lag("timestamp").over(in_time))
         .withColumn("opened_at", F.max(F.when(opens, F.col("timestamp"))).over(in_time))
-        .groupBy("block", *VEHICLE, "day", "opened_at", "trip_id")
+        .groupBy("block", *VEHICLE, "bucket", "day", "opened_at", "trip_id")
         .agg(F.max("timestamp").alias("last_at"), F.count_if(~F.col("gap").eqNullSafe(0)).alias("reports"))
         .drop("block")
     )
@@ -72,13 +69,12 @@ def _fragments(reports: DataFrame) -> DataFrame:
 def _sessions(fragments: DataFrame) -> DataFrame:
     return (
         chain_intervals(fragments, VEHICLE, ["opened_at", "trip_id"], "last_at", SESSION_GAP_S)
-        .groupBy(*VEHICLE, "chain_no")
+        .groupBy(*VEHICLE, "bucket", "chain_no")
         .agg(
             F.min("opened_at").alias("session_start"),
             F.max("last_at").alias("session_end"),
             F.sum("reports").alias("report_count"),
             F.count_distinct("trip_id").alias("trip_count"),
-            F.min("day").alias("day"),
         )
-        .select(*VEHICLE, *instants("session_start", "session_end"), "report_count", "trip_count", "day")
+        .select(*VEHICLE, *instants("session_start", "session_end"), "report_count", "trip_count", "bucket")
     )

@@ -8,9 +8,9 @@ from timepoint.functions.clock import instant
 from timepoint.functions.filters import positive, present
 from timepoint.functions.geo import has_fix
 from timepoint.schemas import VEHICLE
-from timepoint.session import configured, materialize
-from timepoint.sources.tables import replace_by_key
-from timepoint.streaming.live import FEED_BUCKETS, LiveTable, feed_bucket
+from timepoint.session import configured
+from timepoint.sources.tables import replace_by_key, replace_table
+from timepoint.streaming.live import LiveTable
 
 
 class LatestVehicleState(LiveTable):
@@ -19,9 +19,8 @@ class LatestVehicleState(LiveTable):
     def start(
         self, archive: str, interval: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
-        # Every state partition is written in every batch, and the state is only one row per vehicle.
-        partitions = min(self.spark.sparkContext.defaultParallelism, FEED_BUCKETS)
-        with configured(self.spark, "spark.sql.shuffle.partitions", partitions):
+        # Every state partition is written in every batch, so there is one per core and no more.
+        with configured(self.spark, "spark.sql.shuffle.partitions", self.spark.sparkContext.defaultParallelism):
             return super().start(archive, interval, files_per_batch)
 
     def sink(self, *streams: DataFrame) -> DataStreamWriter:
@@ -44,14 +43,15 @@ class LatestVehicleState(LiveTable):
                 "last.longitude",
                 "first_seen",
                 "update_count",
-                feed_bucket().alias("bucket"),
+                self.bucket(*VEHICLE).alias("bucket"),
             )
         )
         return states.writeStream.outputMode("update").foreachBatch(self.absorb)
 
     def absorb(self, changed: DataFrame, batch: int) -> None:
         # Spark updates the state each time that the batch is read, so read it exactly once, even on a replay.
-        self.stored("bucket").upsert(batch, materialize(changed), replace_by_key(VEHICLE))
+        changed = replace_table(changed, f"{self.path}/last_batch")
+        self.stored("bucket").upsert(batch, changed, replace_by_key(VEHICLE))
 
     def read(self) -> DataFrame:
         return self.stored("bucket").read().drop("bucket")
