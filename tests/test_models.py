@@ -5,15 +5,30 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_result, plan_of, tuples
+from tests.comparing import assert_same_result, data_files, plan_of, tuples
 from tests.extracts import march, ping
-from timepoint.plans import queries
-from timepoint.plans.build import build_models
+from timepoint.plans import queries, views
+from timepoint.plans.build import VIEWS, build_models
 from timepoint.plans.data_tests import NotNull, Unique, run_data_tests
-from timepoint.plans.locations import LOCATION_COLUMNS, PING_ID, PING_KEY, drop_duplicates, location_pings
+from timepoint.plans.locations import (
+    LOCATION_COLUMNS,
+    PING_ID,
+    PING_KEY,
+    drop_duplicates,
+    location_pings,
+    on_service_days,
+)
 from timepoint.plans.staging import stage_positions
 from timepoint.quality.conformance import quarantine
 from timepoint.quality.duplicates import explain_duplicates
+from timepoint.schemas import VEHICLE_POSITIONS
+from timepoint.session import configured
+from timepoint.sources.archive import write_feed
+
+
+@pytest.fixture(scope="module")
+def archive(awkward) -> str:
+    return awkward.as_archive()
 
 
 def test_the_fact_table_keeps_one_whole_ping_of_every_key(spark, awkward):
@@ -74,8 +89,8 @@ def test_data_tests_count_failures_without_stopping(spark):
 def test_one_model_can_be_built_alone_and_again(spark, awkward, tmp_path):
     inventory = awkward.as_inventory_json()
     for _ in range(2):
-        built = build_models(spark, "no-archive", inventory, str(tmp_path), select=["stg_available_feeds"])
-        assert list(built) == ["stg_available_feeds"]
+        build_models(spark, "no-archive", inventory, str(tmp_path), select=["stg_available_feeds"])
+        assert [folder.name for folder in tmp_path.iterdir()] == ["stg_available_feeds"]
         assert spark.sql("SELECT count(*) FROM stg_available_feeds").first()[0] == awkward.inventory.count()
     with pytest.raises(ValueError, match="Unknown model fares"):
         build_models(spark, "no-archive", select=["fares"])
@@ -93,3 +108,59 @@ def test_a_duplicate_group_has_its_own_id_whatever_else_is_there(awkward):
     fewer = explain_duplicates(awkward.positions.where("direction_id = 0")).select(*PING_KEY, "row_id")
     assert len({row_id for *_, row_id in ids} - {None}) == len(ids)
     assert set(tuples(fewer)) <= ids
+
+
+@pytest.mark.parametrize("name", VIEWS)
+def test_a_view_equals_its_dataframe_and_describes_every_column(spark, archive, tmp_path, name):
+    build_models(spark, archive, warehouse=str(tmp_path), select=[name])
+    model = getattr(queries, name)(spark, archive)
+    assert_same_result(spark.table(name), model)
+    assert [column.col_name for column in spark.sql(f"DESCRIBE {name}").collect() if column.comment] == model.columns
+
+
+def test_the_quality_view_numbers_hot_keys_like_any_other(spark, archive, tmp_path):
+    staged = views.staged_feed(spark, archive, VEHICLE_POSITIONS, str(tmp_path))
+    flagged = spark.sql(views.flagged_pings(staged, hot_rows=3))
+    assert_same_result(flagged, queries.fct_tides_vehicle_locations_quality(spark, archive))
+
+
+def test_views_see_files_that_land_later(spark, extract_of, tmp_path):
+    archive, landed = str(tmp_path / "archive"), []
+    build_models(spark, archive, warehouse=str(tmp_path / "warehouse"), select=["stg_vehicle_positions"])
+    for day, feed in [(9, "007"), (9, "other"), (10, "007"), (11, "last")]:
+        assert sorted(tuples(spark.sql("SELECT partition_date, feed_base64 FROM stg_vehicle_positions"))) == landed
+        write_feed(extract_of(vehicle_positions=[ping(0, day=day, feed=feed)]).positions, archive, VEHICLE_POSITIONS)
+        landed.append((march(day), feed))
+
+
+def test_publishing_views_reads_no_positions(spark, extract_of, tmp_path):
+    write_feed(extract_of(vehicle_positions=[ping(0)]).positions, str(tmp_path), VEHICLE_POSITIONS)
+    (file,) = tmp_path.rglob("*.parquet")
+    # The damage is made up for this test: everything but the footer is wiped.
+    content = file.read_bytes()
+    footer = content[-8 - int.from_bytes(content[-8:-4], "little") :]
+    file.write_bytes(footer.rjust(len(content), b"\xff"))
+    build_models(spark, str(tmp_path), warehouse=str(tmp_path / "warehouse"), select=VIEWS)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        spark.table("stg_vehicle_positions").collect()
+
+
+def test_staging_an_archive_writes_nothing(spark, archive):
+    written = data_files(shared := spark.conf.get("spark.checkpoint.dir"))
+    assert not queries.stg_vehicle_positions(spark, archive).isEmpty() and data_files(shared) == written
+
+
+def test_a_service_day_is_chosen_before_the_shuffle_and_in_the_scan(spark, awkward, archive, tmp_path):
+    # Clocks change on this day.
+    one_day = "SELECT * FROM fct_tides_vehicle_locations WHERE service_date = '2026-03-08'"
+    build_models(spark, archive, warehouse=str(tmp_path), select=["fct_tides_vehicle_locations"])
+    filtered = spark.sql(one_day)
+    assert "2026-03-08" in plan_of(filtered).partition("Exchange")[2] and not filtered.isEmpty()
+
+    days = (march(8), march(8))
+    build_models(spark, archive, warehouse=str(tmp_path), select=["fct_tides_vehicle_locations"], service_days=days)
+    narrowed = drop_duplicates(location_pings(stage_positions(on_service_days(awkward.positions_with_ids, *days))))
+    for result in (spark.table("fct_tides_vehicle_locations"), narrowed):
+        with configured(spark, "spark.sql.maxMetadataStringLength", 1000):
+            assert "GreaterThanOrEqual(timestamp,1772931600)" in plan_of(result)
+        assert_same_result(result.select(*PING_KEY), filtered.select(*PING_KEY))

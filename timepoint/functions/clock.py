@@ -16,7 +16,7 @@ SERVICE_DAY_SHIFT_HOURS = 4
 _FIXED_ZONES = ("EST", "MST", "HST")
 
 # Spark counts microseconds in 64 bits, which holds this many seconds either side of 1970.
-_EPOCH_LIMIT = 9_000_000_000_000
+EPOCH_LIMIT = 9_000_000_000_000
 
 
 def midnight_epoch(day: dt.date) -> int:
@@ -27,7 +27,7 @@ def midnight_epoch(day: dt.date) -> int:
 def instant(epoch: Column | str) -> Column:
     """Epoch seconds as a timestamp. A value that no timestamp can hold is null instead of an error."""
     epoch = F.col(epoch) if isinstance(epoch, str) else epoch
-    return F.when(epoch.between(-_EPOCH_LIMIT, _EPOCH_LIMIT), F.timestamp_seconds(epoch))
+    return F.when(epoch.between(-EPOCH_LIMIT, EPOCH_LIMIT), F.timestamp_seconds(epoch))
 
 
 def instants(*names: str) -> list[Column]:

@@ -1,17 +1,19 @@
 """Building the models from an archive and publishing them by name for SQL."""
 
+import datetime as dt
 from collections.abc import Sequence
 from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.plans.locations import drop_duplicates, flag_duplicates, location_pings
-from timepoint.plans.marts import feed_summary, vehicle_activity
-from timepoint.plans.staging import stage_feed, stage_inventory
+from timepoint.plans import views
+from timepoint.plans.locations import service_epochs
+from timepoint.plans.staging import stage_inventory
 from timepoint.schemas import FEED_TYPES, VEHICLE_POSITIONS
-from timepoint.sources.archive import read_feed
+from timepoint.session import qualified, side_by_side
 from timepoint.sources.inventory import INVENTORY_FILE, read_inventory
+from timepoint.sources.listing import listing_locally
 from timepoint.sources.tables import replace_table
 
 DEFAULT_WAREHOUSE = "warehouse"
@@ -22,14 +24,15 @@ FEED_MODELS = {f"stg_{feed_type}": feed_type for feed_type in FEED_TYPES}
 INVENTORY_MODEL = "stg_available_feeds"
 
 POSITION_MODELS = {
-    "int_tides_vehicle_locations": location_pings,
-    "fct_tides_vehicle_locations_quality": lambda staged: flag_duplicates(location_pings(staged)),
-    "fct_tides_vehicle_locations": lambda staged: drop_duplicates(location_pings(staged)),
-    "feed_summary": feed_summary,
-    "vehicle_activity": vehicle_activity,
+    "int_tides_vehicle_locations": views.location_pings,
+    "fct_tides_vehicle_locations_quality": views.flagged_pings,
+    "fct_tides_vehicle_locations": views.valid_pings,
+    "feed_summary": views.feed_summary,
+    "vehicle_activity": views.vehicle_activity,
 }
 
 MODELS = (*FEED_MODELS, INVENTORY_MODEL, *POSITION_MODELS)
+VIEWS = (*FEED_MODELS, *POSITION_MODELS)
 
 
 def build_models(
@@ -38,34 +41,35 @@ def build_models(
     inventory: str | None = None,
     warehouse: str = DEFAULT_WAREHOUSE,
     select: Sequence[str] = MODELS,
-    foreign_types: bool = False,
-) -> dict[str, DataFrame]:
+    service_days: tuple[dt.date, dt.date] | None = None,
+) -> None:
     """Build all models or the selected ones, and register each under its name for `spark.sql`.
 
-    `inventory` locates the JSON inventory if the archive has none of its own, and `warehouse` is the folder
-    for stored tables. A view covers the files that the archive holds now; building again picks up new ones
-    and is otherwise harmless. Only the quality model reads positions while it is built, to find hot keys.
+    `inventory` locates the JSON inventory if the archive has none of its own, and `warehouse` is the folder for
+    stored tables. Building reads the footers of the feeds' files but no rows, and is harmless to repeat. Every
+    query of a view sees the files that the archive holds at that moment. `service_days` limits the position models
+    to an inclusive range of service dates, by a filter that lets Parquet skip the readings of other days.
     """
     if unknown := [name for name in select if name not in MODELS]:
         raise ValueError(f"Unknown model {', '.join(unknown)}. Choose from: {', '.join(MODELS)}")
+    archive, warehouse = qualified(spark, archive), qualified(spark, warehouse)
 
     @cache
-    def staged(feed_type: str) -> DataFrame:
-        rows = read_feed(spark, archive, feed_type, row_ids=True, foreign_types=foreign_types)
-        return stage_feed(rows, feed_type)
+    def staged(feed_type: str) -> str:
+        epochs = service_epochs(*service_days) if service_days and feed_type == VEHICLE_POSITIONS else None
+        return views.staged_feed(spark, archive, feed_type, f"{warehouse}/schemas", epochs)
 
-    def build(name: str) -> DataFrame:
+    def build(name: str) -> None:
         if name == INVENTORY_MODEL:
             entries = read_inventory(spark, inventory or f"{archive}/{INVENTORY_FILE}")
-            return replace_table(stage_inventory(entries), f"{warehouse}/{name}")
-        if name in FEED_MODELS:
-            return staged(FEED_MODELS[name])
-        return POSITION_MODELS[name](staged(VEHICLE_POSITIONS))
+            replace_table(stage_inventory(entries), f"{warehouse}/{name}").createOrReplaceTempView(name)
+        else:
+            views.publish_view(spark, name, queries[name])
 
-    models = {name: build(name) for name in select}
-    for name, model in models.items():
-        model.createOrReplaceTempView(name)
-    return models
+    queries = {name: staged(FEED_MODELS[name]) for name in select if name in FEED_MODELS}
+    queries |= {name: POSITION_MODELS[name](staged(VEHICLE_POSITIONS)) for name in select if name in POSITION_MODELS}
+    with listing_locally(spark):
+        side_by_side(spark, build, dict.fromkeys(select))
 
 
 def describe_models(spark: SparkSession, names: Sequence[str] = MODELS) -> DataFrame:
@@ -80,4 +84,5 @@ def describe_models(spark: SparkSession, names: Sequence[str] = MODELS) -> DataF
             F.lit(len(model.columns)).cast("bigint").alias("column_count"),
         )
 
-    return reduce(DataFrame.unionByName, map(describe, names))
+    with listing_locally(spark):
+        return reduce(DataFrame.unionByName, side_by_side(spark, describe, names))

@@ -14,10 +14,10 @@ from timepoint.sources.tables import replace_table
 
 
 def build_all_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the extract as an archive, build all nine models from it, and describe them."""
+    """Build all nine models and describe them. Flat tables are first laid out as an archive."""
     extract = Extract(spark, folder)
     warehouse = scratch_folder(spark, "warehouse")
-    build.build_models(spark, extract.as_archive(), extract.as_inventory_json(), warehouse)
+    build.build_models(spark, extract.archive(), extract.as_inventory_json(), warehouse)
     return build.describe_models(spark)
 
 
@@ -69,10 +69,15 @@ def vehicle_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_data_tests(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of the declared not-null and uniqueness tests of the location models."""
-    staged = stage_positions(Extract(spark, folder).positions_with_ids)
-    return run_data_tests(lambda name: build.POSITION_MODELS[name](staged))
+    pings = int_tides_vehicle_locations(spark, folder)
+    models = {
+        "int_tides_vehicle_locations": pings,
+        "fct_tides_vehicle_locations_quality": locations.flag_duplicates(pings),
+        "fct_tides_vehicle_locations": locations.drop_duplicates(pings),
+    }
+    return run_data_tests(models.__getitem__)
 
 
 def _stage_through_archive(spark: SparkSession, folder: str, feed_type: str) -> DataFrame:
-    archive = Extract(spark, folder).as_archive([feed_type])
+    archive = Extract(spark, folder).archive([feed_type])
     return stage_feed(read_feed(spark, archive, feed_type, row_ids=True), feed_type)
