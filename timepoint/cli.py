@@ -10,6 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from timepoint.catalog.feeds import list_agencies
+from timepoint.enrichment.linked_tables import publish_tables
+from timepoint.incremental.ledger import Delivery
 from timepoint.incremental.locations import LocationTable
 from timepoint.incremental.repeats import remove_repeats
 from timepoint.incremental.summary import FeedSummaryTable
@@ -17,13 +19,13 @@ from timepoint.plans.build import DEFAULT_WAREHOUSE, MODELS, build_models, descr
 from timepoint.plans.data_tests import DECLARED_TESTS, run_data_tests
 from timepoint.registry import all_queries
 from timepoint.schemas import FEED_TYPES, VEHICLE_POSITIONS
-from timepoint.session import materialize, open_session
+from timepoint.session import materialize, open_session, qualified
 from timepoint.sources import files
-from timepoint.sources.archive import read_feed
 from timepoint.sources.inventory import INVENTORY_FILE, read_inventory
 from timepoint.streaming import alerts, delays, models, sessions, vehicles
 from timepoint.sync import jobs
 from timepoint.sync.copier import count_statuses
+from timepoint.sync.serving import serve_requests
 from timepoint.sync.transports import ArchiveSource
 
 Arguments = argparse.Namespace
@@ -59,9 +61,19 @@ def agencies(args: Arguments) -> None:
 def sync(args: Arguments) -> None:
     """Copy all feeds of an agency or system into the archive."""
     source, inventory = ArchiveSource(args.source), _inventory(args, args.source)
-    report = jobs.sync_agency(source, inventory, args.agency, args.date, args.all_dates, args.archive)
+    request = jobs.agency_request(inventory, args.agency, args.date, args.all_dates)
+    report = serve_requests(source, request, inventory, args.archive, jobs.log_estimates)
     _keep_inventory(args)
-    _deliver(count_statuses(report), args)
+    _deliver(report.drop("request_id"), args)
+
+
+def serve(args: Arguments) -> None:
+    """Work through a table of agency requests, copying each partition once."""
+    source, inventory = ArchiveSource(args.source), _inventory(args, args.source)
+    queue = open_session().read.parquet(args.requests)
+    report = serve_requests(source, queue, inventory, args.archive, lambda sizes: sizes.show(args.show, False))
+    _keep_inventory(args)
+    _deliver(report, args)
 
 
 def sync_feed(args: Arguments) -> None:
@@ -82,7 +94,7 @@ def sync_day(args: Arguments) -> None:
 def build(args: Arguments) -> None:
     """Build the models, and describe them or answer SQL over them."""
     spark = open_session()
-    build_models(spark, args.archive, args.inventory, args.warehouse, args.select, args.foreign_types)
+    build_models(spark, args.archive, args.inventory, args.warehouse, args.select, args.service_days)
     _deliver(spark.sql(args.sql) if args.sql else describe_models(spark, args.select), args)
 
 
@@ -90,18 +102,21 @@ def test(args: Arguments) -> int:
     """Run the declared tests of the location models."""
     spark = open_session()
     tested = [declared.model for declared in DECLARED_TESTS]
-    build_models(spark, args.archive, select=tested, foreign_types=args.foreign_types)
+    build_models(spark, args.archive, warehouse=args.warehouse, select=tested)
     outcomes = materialize(run_data_tests(spark.table))
     _deliver(outcomes, args)
     return 0 if outcomes.where("NOT passed").isEmpty() else 1
 
 
+def publish(args: Arguments) -> None:
+    """Store the completed locations with their trips, stop visits and vehicles, and check their links."""
+    _deliver(publish_tables(open_session(), args.archive, args.timetable or args.archive, args.warehouse), args)
+
+
 def refresh(args: Arguments) -> None:
     """Merge the archive's new partitions into the stored locations and feed summary."""
     spark = open_session()
-    positions = read_feed(
-        spark, args.archive, VEHICLE_POSITIONS, args.since, row_ids=True, foreign_types=args.foreign_types
-    )
+    positions = Delivery.of_archive(spark, args.archive, VEHICLE_POSITIONS, args.since)
     LocationTable(spark, f"{args.warehouse}/locations").merge(positions)
     summary = FeedSummaryTable(spark, f"{args.warehouse}/feed_summary")
     _deliver(summary.changes(summary.refresh(positions)).where("refresh_action != 'kept'"), args)
@@ -142,7 +157,8 @@ def _inventory(args: Arguments, root: str) -> DataFrame:
 def _keep_inventory(args: Arguments) -> None:
     """Put the source's own inventory in the archive, where later commands look for it."""
     if not args.inventory:
-        files.write_text(f"{args.archive}/{INVENTORY_FILE}", files.read_text(f"{args.source}/{INVENTORY_FILE}"))
+        ours, theirs = (f"{qualified(open_session(), root)}/{INVENTORY_FILE}" for root in (args.archive, args.source))
+        files.write_text(ours, files.read_text(theirs))
 
 
 def _deliver(result: DataFrame, args: Arguments) -> None:
@@ -162,7 +178,6 @@ def _parser() -> argparse.ArgumentParser:
         "--inventory": {"help": f"path or web address of the inventory (default: the archive's {INVENTORY_FILE})"},
         "--warehouse": {"default": DEFAULT_WAREHOUSE, "help": "folder of stored tables (default: %(default)s)"},
         "--feed-type": {"required": True, "choices": FEED_TYPES},
-        "--foreign-types": {"action": "store_true", "help": "cast from the types that the files have"},
         "--output": {"help": "write the whole result to this new Parquet folder instead of showing it"},
         "--show": {"type": int, "default": 200, "help": "rows to show (default: %(default)s)"},
     }
@@ -183,6 +198,9 @@ def _parser() -> argparse.ArgumentParser:
     dates.add_argument("--date", help="default: the last day covered", **day)
     dates.add_argument("--all-dates", action="store_true")
 
+    options = add(serve, "--source", "--inventory", "--archive")
+    options.add_argument("requests", help="Parquet table of request_id, selector, start_date and end_date")
+
     options = add(sync_feed, "--source", "--archive", "--feed-type")
     feed = options.add_mutually_exclusive_group(required=True)
     feed.add_argument("--feed-url")
@@ -192,14 +210,16 @@ def _parser() -> argparse.ArgumentParser:
 
     add(sync_day, "--source", "--inventory", "--archive").add_argument("--date", required=True, **day)
 
-    options = add(build, "--archive", "--inventory", "--warehouse", "--foreign-types")
+    options = add(build, "--archive", "--inventory", "--warehouse")
     options.add_argument("--select", nargs="+", choices=MODELS, default=MODELS, metavar="MODEL")
+    options.add_argument("--service-days", nargs=2, help="only positions of these first and last dates", **day)
     options.add_argument("--sql", help="a query over the built models")
 
-    add(test, "--archive", "--foreign-types")
+    add(test, "--archive", "--warehouse")
+    add(publish, "--archive", "--warehouse").add_argument("--timetable", help="its folder (default: the archive)")
     add(compact, "--archive", "--feed-type")
 
-    options = add(refresh, "--archive", "--warehouse", "--foreign-types")
+    options = add(refresh, "--archive", "--warehouse")
     options.add_argument("--since", default=dt.date.min, help="look for new partitions only from this day", **day)
 
     options = add(stream, "--archive", "--inventory", "--warehouse", has_result=False)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from timepoint.catalog.feeds import with_agency
 from timepoint.enrichment.completed import complete_locations
 from timepoint.enrichment.gps_quality import grade_reports
+from timepoint.enrichment.linked_tables import publish_tables
 from timepoint.enrichment.reports import agency_locations, vehicle_reports
 from timepoint.enrichment.stop_relationship import stop_relationships
 from timepoint.enrichment.trip_matching import match_reports
@@ -61,6 +62,7 @@ def completed_vehicle_locations(spark: SparkSession, folder: str) -> DataFrame:
     extract = Extract(spark, folder)
     return complete_locations(
         extract.positions,
+        extract.trip_updates,
         extract.inventory,
         extract.zones,
         extract.scheduled_trips,
@@ -69,6 +71,11 @@ def completed_vehicle_locations(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def publish_linked_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the locations with their trips, stop visits and vehicles, and count the rows whose links fail."""
+    return publish_tables(spark, folder, folder, scratch_folder(spark, "linked_tables"))
+
+
 def _reports(extract: Extract) -> DataFrame:
     return with_agency(vehicle_reports(extract.positions), extract.inventory, how="left")
 
