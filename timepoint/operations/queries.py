@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from timepoint.operations import activity, adherence, scheduling, stops, trips, waits
+from timepoint.operations import activity, adherence, passages, scheduling, stops, trips, waits
 from timepoint.sources.extract import Extract
 
 
@@ -35,6 +35,12 @@ def service_delivery(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def interpolate_stop_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """When each trip passed its timetabled stops, judged by the positions before and after each."""
+    extract = Extract(spark, folder)
+    return passages.stop_passages(extract.positions, extract.inventory, extract.stop_times, extract.stops)
+
+
 def stop_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Stop visits with arrival, departure, dwell and consecutive order."""
     return stops.stop_visits(Extract(spark, folder).positions)
