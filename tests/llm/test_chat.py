@@ -14,13 +14,15 @@ TYPED_TURNS = f"conv_id bigint, turn bigint, role string, parts array<{PART}>"
 
 
 def read_back(formatted):
-    return formatted.withColumns({"turns": read_turns(F.col("text")), "loss": loss_text(F.col("text"), F.col("loss_spans"))})
+    text = F.col("text")
+    return formatted.withColumns({"turns": read_turns(text), "loss": loss_text(text, F.col("loss_spans"))})
 
 
 def test_hostile_texts_and_roles_round_trip(spark):
     chance = random.Random(1)
-    fragments = [*CONTROL_STRINGS, "&", "#", "&#60;", "&#38;", "<", "[", "/", "s>", "INST]", "\n", "🚌", "$1", "\\", "x"]
-    texts = [*ODD_TEXTS, "long " * 200_000, *["".join(chance.choices(fragments, k=chance.randrange(9))) for _ in range(400)]]
+    fragments = [*CONTROL_STRINGS, *"&#<[/\n🚌\\x", "&#60;", "&#38;", "s>", "INST]", "$1"]
+    hostile = ["".join(chance.choices(fragments, k=chance.randrange(9))) for _ in range(400)]
+    texts = [*ODD_TEXTS, "long " * 200_000, *hostile]
     roles = ["user", "assistant", "assistant", "system", "tool", "[/ROLE]<", None]
     rows = [(number % 40, number // 40, chance.choice(roles), text) for number, text in enumerate(texts)]
     formatted = format_conversations(with_clashing_columns(table(spark, rows, TURNS)))
@@ -54,7 +56,8 @@ def test_parts_become_ordered_placeholders(spark):
 
 
 def test_ties_nulls_and_repeated_rows_have_a_fixed_order(spark):
-    rows = [(None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, "user", "a"), *[(None, 1, "assistant", "z")] * 2]
+    rows = [(None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, "user", "a")]
+    rows += [(None, 1, "assistant", "z")] * 2
     (row,) = read_back(format_conversations(table(spark, rows, TURNS))).collect()
     assert [turn.text for turn in row.turns] == ["z", "z", "a", "b", "last"] and row.loss == "zz"
     assert format_conversations(table(spark, [], TURNS)).isEmpty()

@@ -36,7 +36,8 @@ def test_every_shared_window_is_found(spark, window, vocabulary):
 
     def quote() -> str:
         words, start = chance.choice(items[:-6])[1].split(), chance.choice([0, 0, 1, 9])
-        return chance.choice([" ", ", ", "\n-"]).join(words[start : start + chance.choice([12, 13, 14, 30])]).replace("k", "K")
+        separator, end = chance.choice([" ", ", ", "\n-"]), start + chance.choice([12, 13, 14, 30])
+        return separator.join(words[start:end]).replace("k", "K")
 
     texts = [f"{quote()} {prose(chance, chance.choice([0, 9, 300]), vocabulary)} {quote()}" for _ in range(80)]
     texts += [*ODD_TEXTS, f"{prose(chance, 30_000)} {items[-2][1]}"]

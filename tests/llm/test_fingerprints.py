@@ -49,5 +49,6 @@ def test_parts_merge_by_key(spark):
     rows = [*[("hot", prose(chance, 60)) for _ in range(50)], *[(None, "the same part")] * 2, ("blank", None)]
     merged = merge_by_key(fingerprint_documents(table(spark, rows, "source string, text string")), "source")
     assert dict(merged.collect()) == {
-        source: sorted(set().union(*[hashes_of(text) for key, text in rows if key == source]))[:128] for source, _ in rows
+        source: sorted(set().union(*[hashes_of(text) for key, text in rows if key == source]))[:128]
+        for source, _ in rows
     }

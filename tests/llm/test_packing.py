@@ -84,7 +84,8 @@ def test_cached_words_give_the_tokenizers_ids(encoders, texts):
 
 def test_odd_rows_round_trip(spark):
     chance = random.Random(1)
-    texts = [*ODD_TEXTS, *["a tie"] * 150, *[prose(chance, chance.randrange(30)) for _ in range(200)], prose(chance, 40_000)]
+    short = [prose(chance, chance.randrange(30)) for _ in range(200)]
+    texts = [*ODD_TEXTS, *["a tie"] * 150, *short, prose(chance, 40_000)]
     pieces = pack_documents(with_clashing_columns(documents(spark, texts)), tokenizer_file(BYTE_BPE), capacity=64)
     rows = pieces.toArrow().to_pylist()
     assert assert_packs(rows, dict(enumerate(texts)), 64) < 0.01

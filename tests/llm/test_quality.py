@@ -13,7 +13,8 @@ from timepoint.llm.quality import fit_quality_model, quality_score, trusted_docu
 def spoiled(chance: random.Random, text: str) -> str:
     """Junk that is made up for the test: shouting, symbols, menus and stuck words."""
     words = text.split()
-    return chance.choice(["!! ".join(words).upper(), "$$$ ".join(words), " | ".join(words), f"{words[0]} " * len(words)])
+    stuck = f"{words[0]} " * len(words)
+    return chance.choice(["!! ".join(words).upper(), "$$$ ".join(words), " | ".join(words), stuck])
 
 
 @pytest.mark.parametrize("good_share", [0.4, 0.85, 1.0])
@@ -54,5 +55,5 @@ def test_held_out_accuracy_on_the_sample_corpus(request, spark, tables):
     scored = by_id(queries.quality_scores(spark, folder))
     held_out = [label for label in sample_rows(folder, "labels") if scored[label["doc_id"]]["held_out"]]
     for quality in (0, 1):
-        outcomes = [scored[label["doc_id"]]["predicted"] == quality for label in held_out if label["quality"] == quality]
-        assert sum(outcomes) >= 0.95 * len(outcomes)
+        predicted = [scored[label["doc_id"]]["predicted"] for label in held_out if label["quality"] == quality]
+        assert predicted.count(quality) >= 0.95 * len(predicted)

@@ -47,7 +47,8 @@ def repeated_words(texts: list[str | None], size: int) -> list[set[int]]:
     split = [tuple((text or "").encode().split()) for text in texts]
     windows = [[words[start : start + size] for start in range(len(words) - size + 1)] for words in split]
     counts = Counter(window for own in windows for window in own)
-    return [{at + step for at, window in enumerate(own) if counts[window] > 1 for step in range(size)} for own in windows]
+    starts = [[start for start, window in enumerate(own) if counts[window] > 1] for own in windows]
+    return [{start + step for start in own for step in range(size)} for own in starts]
 
 
 @settings(deadline=None)
@@ -61,9 +62,9 @@ def test_the_loser_tree_sorts_and_finds_common_prefixes(runs):
 
 
 def test_every_window_lies_in_one_stretch_and_a_hot_minimiser_is_spread():
-    chance = np.random.default_rng(1)
-    texts = [np.concatenate([chance.integers(99, size=30), np.arange(40), chance.integers(99, size=30)]) for _ in range(700)]
-    symbols, edges = np.concatenate(texts), edges_of([100] * 700)
+    texts = np.random.default_rng(1).integers(99, size=(700, 100))
+    texts[:, 30:70] = np.arange(40)
+    symbols, edges = texts.ravel(), edges_of([100] * 700)
 
     def keys(hot: list[int]) -> Counter:
         found = list(stretches(symbols, edges, 30, 6, np.array(hot, np.int64)))

@@ -25,7 +25,7 @@ def plain_components(prints: dict[int, int], radius: int) -> dict[int, int]:
         frontier = [] if first in component else [first]
         while frontier:
             component[member := frontier.pop()] = first
-            near = [key for key in prints if key not in component and (prints[key] ^ prints[member]).bit_count() <= radius]
+            near = [key for key in prints.keys() - component if (prints[key] ^ prints[member]).bit_count() <= radius]
             component.update(dict.fromkeys(near, first))
             frontier += near
     return component

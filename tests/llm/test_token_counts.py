@@ -7,7 +7,6 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, sample_rows, table
@@ -28,7 +27,8 @@ def library_counts():
     return lambda texts: [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
 
 
-FRAGMENTS = st.sampled_from([*"'strevmld aeinoS.!-1\ńİß", "<|endoftext|>", "<|", "the", "ing", "</w>"]) | st.text(max_size=3)
+FRAGMENTS = st.sampled_from([*"'strevmld aeinoS.!-1\ńİß", "<|endoftext|>", "<|", "the", "ing", "</w>"])
+FRAGMENTS |= st.text(max_size=3)
 
 
 @settings(deadline=None, max_examples=300)
@@ -38,8 +38,8 @@ def test_any_texts_cut_anywhere(machine, library_counts, texts, chunk_length):
 
 
 def test_words_longer_than_many_chunks(machine, library_counts):
-    chance = random.Random(1)
-    texts = ["b" + "a" * 20_001, "ha" * 5_000, "!" * 9_999, "." + "-" * 3_000, "".join(chance.choices("etaoins", k=20_000))]
+    letters = "".join(random.Random(1).choices("etaoins", k=20_000))
+    texts = ["b" + "a" * 20_001, "ha" * 5_000, "!" * 9_999, "." + "-" * 3_000, letters]
     assert scan_counts(machine, texts, 97).tolist() == library_counts(texts)
 
 
@@ -62,7 +62,7 @@ def test_other_kinds_of_tokenizer_are_refused():
 
 def test_odd_rows(spark, library_counts):
     texts = [*ODD_TEXTS, "same", "same", prose(random.Random(1), 200_000)]
-    rows = table(spark, [(None, text) for text in texts], "doc_id bigint, text string").withColumn("n_tokens", F.lit("old"))
+    rows = table(spark, [(None, text, "old") for text in texts], "doc_id bigint, text string, n_tokens string")
     result = count_tokens(rows, tokenizer_file(WORD_BPE)).collect()
     assert len(result) == len(texts)
     assert [row.n_tokens for row in result] == library_counts([row.text for row in result])

@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.samples import table
 from timepoint.llm.urls import ALLOW, BLOCK, UrlRule, fit_url_model, judge_urls
@@ -25,7 +24,7 @@ def test_the_longest_fitting_rule_wins(spark):
         "": ("", "", None, ALLOW),
         None: ("", "", None, ALLOW),
     }
-    pages = table(spark, [(url,) for url in expected] * 2, "url string").withColumns({"host": F.lit(1), "rule": F.lit(2)})
+    pages = table(spark, [(url, 1, 2) for url in expected] * 2, "url string, host int, rule int")
     judged = judge_urls(pages, fit_url_model(table(spark, [], LABELLED)), rules).collect()
     assert len(judged) == 2 * len(expected)
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in judged} == expected

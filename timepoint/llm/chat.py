@@ -173,7 +173,8 @@ def read_turns(formatted: Column) -> Column:
         role = F.coalesce(F.try_element_at(roles, tag), unescape(other_role))
         return F.struct(role.alias("role"), unescape(F.substr(chunk, F.length(whole) + 1)).alias("text"))
 
-    return let(F.split(formatted, rf"\[/(?:{tags})\]"), lambda chunks: F.transform(F.slice(chunks, 1, F.size(chunks) - 1), turn))
+    closed = let(F.split(formatted, rf"\[/(?:{tags})\]"), lambda chunks: F.slice(chunks, 1, F.size(chunks) - 1))
+    return F.transform(closed, turn)
 
 
 def loss_text(formatted: Column, loss_spans: Column) -> Column:

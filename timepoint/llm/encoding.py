@@ -82,12 +82,12 @@ class WordCachingEncoder:
 
 
 def _cuts_at_spaces(described: dict) -> bool:
-    model, splitter = described["model"], described["pre_tokenizer"] or {}
+    model, splitter, added = described["model"], described["pre_tokenizer"] or {}, described["added_tokens"]
     return (
         model["type"] == "BPE"
         and not (described["normalizer"] or model["end_of_word_suffix"] or model["continuing_subword_prefix"])
         and splitter.get("type") == "ByteLevel"
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in described["added_tokens"])
+        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
     )

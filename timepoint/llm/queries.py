@@ -58,8 +58,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in a repeated passage of 35 words, with a digest of the rest."""
     cleaned = remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
-    kept = cleaned.select("doc_id", _covered(F.col("spans")).alias("n_removed"), split_words(F.col("text")).alias("words"))
-    return kept.select(
+    return cleaned.withColumns({"n_removed": _covered(F.col("spans")), "words": split_words(F.col("text"))}).select(
         "doc_id",
         (F.size("words") + F.col("n_removed")).alias("n_words"),
         "n_removed",

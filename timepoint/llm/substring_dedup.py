@@ -43,7 +43,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 35, buckets: Buck
     text, spans = F.col("source_row.text"), F.col("spans")
     texts = rows.select("doc_id", F.coalesce(text, F.lit("")).alias("text"))
     found = join_lookup(rows, repeated_spans(texts, _WindowCounter(min_words), buckets), ["doc_id"], "left")
-    kept = F.coalesce(_without_words(F.when(spans.isNotNull(), text), spans), text)
+    kept = F.coalesce(_without_words(F.when(spans.isNotNull(), F.make_valid_utf8(text)), spans), text)
     return found.select("doc_id", F.coalesce(spans, F.expr(NO_SPANS)).alias("spans"), kept.alias("text"), "source_row")
 
 

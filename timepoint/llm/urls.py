@@ -78,7 +78,8 @@ def fit_url_model(
     def gradient(weights: np.ndarray) -> np.ndarray:
         margins = np.bincount(owners, weights[columns] * values, len(rows)) + weights[-1]
         errors = (sigmoid(margins) - blocked) / len(rows)
-        return np.append(np.bincount(columns, errors[owners] * values, len(seen)) + penalty * weights[:-1], errors.sum())
+        slopes = np.bincount(columns, errors[owners] * values, len(seen)) + penalty * weights[:-1]
+        return np.append(slopes, errors.sum())
 
     fitted, weights = descend(gradient, np.zeros(len(seen) + 1), steps=400, rate=0.1), np.zeros(buckets)
     weights[seen] = fitted[:-1]
