@@ -23,8 +23,9 @@ from timepoint.session import open_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, learnt from these documents and the trusted labels, rejects."""
-    model = fit_quality_model(docs, trusted_documents(read_table(spark, sf_dir, "labels")))
+    """Drop the documents that a classifier rejects. It is learnt from the corpus that the labels refer to."""
+    trusted = trusted_documents(read_table(spark, sf_dir, "labels"))
+    model = fit_quality_model(read_table(spark, sf_dir, "documents"), trusted)
     return docs.where(quality_score(F.col("text"), model) >= 0.5)
 
 
