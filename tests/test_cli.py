@@ -67,13 +67,13 @@ def test_queries_are_listed_with_their_purpose(run):
 def test_every_command_reads_unsigned_epochs(spark, run, upstream, tmp_path):
     for file in upstream.glob(f"{VEHICLE_POSITIONS}/date=2026-03-10/*/*.parquet"):
         stored = pq.ParquetFile(file).read()
-        unsigned = pa.schema(field.with_type(pa.uint64()) if "timestamp" in field.name else field for field in stored.schema)
-        pq.write_table(stored.cast(unsigned), file)
+        fields = [field.with_type(pa.uint64()) if "timestamp" in field.name else field for field in stored.schema]
+        pq.write_table(stored.cast(pa.schema(fields)), file)
     archive, warehouse = ("--archive", tmp_path / "data"), ("--warehouse", tmp_path / "warehouse")
     for day in ("2026-03-10", "2026-03-11"):
         assert "|town " in run("sync-day", "--source", upstream, *archive, "--date", day)[1]
     assert "|2026-03-10|3 " in run("run", "feed_summary", *archive)[1]
-    assert "|2026-03-10|3 " in run("build", *archive, *warehouse, "--select", "feed_summary", "--sql", "FROM feed_summary")[1]
+    assert "|2026-03-10|3 " in run("build", *archive, *warehouse, "--sql", "FROM feed_summary")[1]
     run("stream", "locations", *archive, *warehouse)
     assert spark.read.parquet(str(tmp_path / "warehouse/live_locations/table")).count() == 3
     assert "|3          |2 " in run("compact", *archive, "--feed-type", VEHICLE_POSITIONS)[1]
