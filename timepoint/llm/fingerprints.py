@@ -50,7 +50,8 @@ def merge(one: Column, other: Column, k: int = SKETCH_SIZE) -> Column:
 def merge_by_key(parts: DataFrame, key: str, k: int = SKETCH_SIZE) -> DataFrame:
     """One `sketch` per value of `key`, null included, such as a book from its chapters or a source from its pages.
 
-    Each task sends only its k least hashes per key, so a key may hold any share of the rows.
+    Hashes are made distinct all over the cluster, and each task then sends only its k least per key. A key may
+    therefore hold any share of the rows.
     """
     hashes = parts.select(F.col(key).alias("key"), F.explode_outer("sketch").alias("hash"))
     rank = F.dense_rank().over(Window.partitionBy("key").orderBy(F.asc_nulls_last("hash")))

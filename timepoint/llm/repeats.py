@@ -102,7 +102,8 @@ def repeated_spans(texts: DataFrame, finder: RepeatFinder, buckets: Buckets) ->
         schema = pa.schema([(name, pa.int64()) for name in _SPAN])
         return pa.concat_tables([spans.select(_SPAN).cast(schema) for spans in found]).combine_chunks()
 
-    packets = texts.mapInArrow(send, _PACKETS)
+    # What is settled early depends on which documents share a batch, so a repeated task must form the same ones.
+    packets = texts.sortWithinPartitions("doc_id").mapInArrow(send, _PACKETS)
     for below in reversed(range(levels - 1)):
         packets = relay(packets, below)
     spans = by_bucket(packets).applyInArrow(solve, "doc_id bigint, start bigint, end bigint")
@@ -133,16 +134,17 @@ def _deal(
 ) -> pa.RecordBatch:
     """Split records into packets by the digit of their route that has `below` digits after it.
 
-    A settled stretch follows its route too. All news of a window thus reaches the same task even if a repeated
-    attempt batches the documents differently.
+    Settled spans need no particular bucket. They ride with an arbitrary packet, so that those of a passage which
+    a third of the corpus shares don't meet.
     """
     records, copies = _settle_copies(records, finder.spares_first)
     stride = width**below
-    spans = dict(_by_digit(pa.concat_tables([*settled, copies]), width, stride))
     packets = [
-        (bucket * width + digit, share % stride, _pack(finder.encode(part)), _pack(spans.get(digit)))
+        [bucket * width + digit, share % stride, _pack(finder.encode(part)), None]
         for digit, part in _by_digit(records, width, stride)
     ]
+    carrier = packets[hash((bucket, pc.min(records["doc_id"]).as_py())) % len(packets)]
+    carrier[-1] = _pack(pa.concat_tables([*settled, copies]).combine_chunks())
     types = {"bucket": pa.int64(), "share": pa.int64(), "records": pa.binary(), "settled": pa.binary()}
     return pa.record_batch([list(column) for column in zip(*packets)], pa.schema(types))
 
@@ -158,23 +160,20 @@ def _by_digit(rows: pa.Table, width: int, stride: int) -> Iterator[tuple[int, pa
 
 def _settle_copies(records: pa.Table, spares_first: bool) -> tuple[pa.Table, pa.Table]:
     """The earliest record of each text, in the order given, and the spans that the copies prove repeated."""
-    doc_id, start, end, route = (records[name].to_numpy() for name in [*_SPAN, "route"])
+    doc_id, start, end = (records[name].to_numpy() for name in _SPAN)
     kinds = records["text"].combine_chunks().dictionary_encode().indices.to_numpy()
     in_corpus = np.lexsort((start, doc_id))
     _, earliest, copies = np.unique(kinds[in_corpus], return_index=True, return_counts=True)
     travels = np.zeros(len(records), bool)
     travels[in_corpus[earliest]] = True
     done = in_corpus[(~travels if spares_first else copies[kinds] > 1)[in_corpus]]
-    # Periodic text repeats one stretch at every step, so touching spans of one route are joined.
-    touches = (np.diff(doc_id[done]) == 0) & (np.diff(route[done]) == 0) & (start[done[1:]] <= end[done[:-1]])
+    touches = (doc_id[done[1:]] == doc_id[done[:-1]]) & (start[done[1:]] <= end[done[:-1]])
     firsts, lasts = np.delete(done, np.flatnonzero(touches) + 1), np.delete(done, np.flatnonzero(touches))
-    spans = pa.table({"doc_id": doc_id[firsts], "start": start[firsts], "end": end[lasts], "route": route[firsts]})
+    spans = pa.table({"doc_id": doc_id[firsts], "start": start[firsts], "end": end[lasts]})
     return records.filter(travels), spans
 
 
-def _pack(rows: pa.Table | None) -> bytes | None:
-    if rows is None:
-        return None
+def _pack(rows: pa.Table) -> bytes:
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
         writer.write_table(rows)
