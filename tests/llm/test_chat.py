@@ -68,3 +68,13 @@ def test_a_long_conversation_is_cut_into_segments(spark):
     segments = read_back(format_conversations(turns, turns_per_segment=10)).orderBy("segment").collect()
     assert [len(row.turns) for row in segments] == [10, 10, 5]
     assert [int(turn.text) for row in segments for turn in row.turns] == list(range(25))
+
+
+def test_a_conversation_crowded_by_ties_and_copies_is_split_in_order(spark):
+    rows = [(None, 0, "user", "first"), *[(None, 1, "user", "copy")] * 95, (None, 3, "user", "last")]
+    rows += [(7, 0, "user", "x"), *[(None, 2, "assistant", f"tie {number}") for number in range(100)]]
+    formatted = read_back(format_conversations(table(spark, rows, TURNS), turns_per_segment=10))
+    *crowded, other = formatted.orderBy("conv_id", "segment").collect()
+    texts = [turn.text for row in crowded for turn in row.turns]
+    assert [text.split()[0] for text in texts] == ["first", *["copy"] * 95, *["tie"] * 100, "last"]
+    assert len(set(texts)) == 103 and max(len(row.turns) for row in crowded) <= 20 and len(other.turns) == 1

@@ -16,7 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from timepoint.llm.words import let
+from timepoint.llm.words import indices, let
+from timepoint.operators.joins import join_lookup
 
 PART = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
 TURNS_PER_SEGMENT = 512
@@ -117,20 +118,16 @@ def format_conversations(
     Returns one row per `conv_id` and `segment`: the formatted `text`, the `loss_spans` that hold the assistant's
     content, the `attachments` with the positions of their placeholders, and their total `attachment_tokens`.
     Positions count code points from 0. A conversation is one segment unless its turn numbers reach
-    `turns_per_segment`, so that an endless one neither fills a task nor yields a sample too long to train on.
+    `turns_per_segment` or it has more rows than that, so that an endless one neither fills a task nor yields a
+    sample too long to train on. Segments sort in the order of their turns.
 
-    Every row is a turn, repeated ones too. Turns with the same number are ordered by role and content, and those
-    without one end segment 0. Null texts and roles are empty, null ids form one conversation, and other columns
-    are ignored.
+    Every row is a turn, repeated ones too. Turns with the same number are ordered by role and content within a
+    segment, and those without one end the first. Null texts and roles are empty, null ids form one conversation,
+    and other columns are ignored.
     """
     parts = text_parts(F.col("text")) if parts is None else F.coalesce(parts, F.array().cast(f"array<{PART}>"))
-    flat = turns.select(
-        "conv_id",
-        F.coalesce(F.floor(F.col("turn") / turns_per_segment), F.lit(0)).alias("segment"),
-        "turn",
-        F.coalesce("role", F.lit("")).alias("role"),
-        _flatten(parts, flattener).alias("content"),
-    )
+    role, content = F.coalesce("role", F.lit("")).alias("role"), _flatten(parts, flattener).alias("content")
+    flat = _with_segments(turns.select("conv_id", "turn", role, content), turns_per_segment)
     opening, closing = _markers(F.col("role"))
     along = Window.partitionBy("conv_id", "segment").orderBy(F.asc_nulls_last("turn"), "role", "content")
     so_far = F.sum(F.length("text")).over(along.rowsBetween(Window.unboundedPreceding, 0))
@@ -183,6 +180,31 @@ def loss_text(formatted: Column, loss_spans: Column) -> Column:
     return unescape(F.array_join(pieces, ""))
 
 
+def _with_segments(turns: DataFrame, size: int) -> DataFrame:
+    """Add the `segment`: a range of turn numbers, or, where ties overfill that, a share of one number's rows."""
+
+    def segment(first_turn: Column, share: Column) -> Column:
+        return F.struct(first_turn, share).cast("struct<first_turn: bigint, share: bigint>").alias("segment")
+
+    number = F.coalesce("turn", F.lit(size - 1))
+    first = number - F.pmod(number, F.lit(size))
+    # Inside a struct, null ids are equal in a join.
+    ranged = turns.withColumn("range", F.struct("conv_id", first.alias("first")))
+    sizes = [F.sum("count").alias("rows"), F.ceil(F.max("count") / size).alias("shares")]
+    overfull = ranged.groupBy("range", "turn").count().groupBy("range").agg(*sizes).where(F.col("rows") > size)
+    if overfull.isEmpty():
+        return turns.select("*", segment(first, F.lit(0)))
+
+    ordinary = join_lookup(ranged, overfull, ["range"], "left_anti").select(*turns.columns, segment(first, F.lit(0)))
+    copies = join_lookup(ranged, overfull, ["range"]).groupBy(*turns.columns, "shares").count()
+    share = F.pmod(F.hash("role", "content").cast("bigint") + F.col("lot"), F.col("shares"))
+    return ordinary.unionByName(
+        copies.withColumn("lot", F.explode(indices(F.ceil(F.col("count") / size).cast("int"))))
+        .withColumn("copy", F.explode(indices(F.least(F.expr(f"count - lot * {size}L"), F.lit(size)).cast("int"))))
+        .select(*turns.columns, segment(number, share))
+    )
+
+
 def _flatten(parts: Column, flattener: Flattener) -> Column:
     """A turn's `text`, and its `attachments` with their positions in it."""
 
