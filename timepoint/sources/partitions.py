@@ -28,7 +28,10 @@ def data_files(folder: str) -> list[str]:
 def footer(file: str) -> pq.FileMetaData:
     store, path = files.locate(file)
     with store.open_input_file(path) as content:
-        return pq.read_metadata(content)
+        try:
+            return pq.read_metadata(content)
+        except pa.ArrowInvalid as error:
+            raise pa.ArrowInvalid(f"{file} is not a whole Parquet file.") from error
 
 
 def row_count(folder: str, names: list[str]) -> int | None:
