@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.session import scratch_folder
+from timepoint.llm.buffers import SLICE_BYTES
+from timepoint.session import configured, scratch_folder
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,5 +34,7 @@ def document_texts(docs: DataFrame) -> DataFrame:
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` as a compressed table in the shared folder, where they outlive any executor, and read it back."""
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder, compression="zstd")
+    # Spark sizes batches for Python by their rows, and ten thousand documents are far more than one slice.
+    with configured(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES):
+        rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

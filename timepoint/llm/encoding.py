@@ -11,7 +11,9 @@ from timepoint.llm.buffers import binary_array, edges_of, flat_bytes
 
 ID_BYTES = 4
 
-_CACHED_WORDS = 600_000
+# So many words of at most so many tokens are remembered.
+_CACHED_WORDS = 500_000
+_CACHED_TOKENS = 12
 _WORDS_PER_CALL = 256
 
 # The first bytes of all white space in UTF-8.
@@ -53,28 +55,29 @@ class WordCachingEncoder:
         is_cut[edges] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        ids, id_edges = flat_bytes(self._word_ids(words).take(words.indices))
+        ids, id_edges = flat_bytes(self._word_ids(words.dictionary).take(words.indices))
         return binary_array(ids, id_edges[np.searchsorted(cuts, edges)])
 
-    def _word_ids(self, words: pa.DictionaryArray) -> pa.Array:
-        distinct = words.dictionary.to_numpy(False)
-        known = pa.array(list(map(self._known.get, distinct)), pa.binary())
-        new = distinct[known.is_null().to_numpy(False)].tolist()
-        inner = [word for word in new if word[0] == ord(" ") and len(word) > 1 and self._starts_word[word[1]]]
-        found = dict(zip(inner, self._inner_ids(inner)))
-        leading = [word for word in new if word not in found]
-        found.update(zip(leading, (ids.tobytes() for ids in self._ids([word.decode() for word in leading]))))
-        if len(self._known) > _CACHED_WORDS:
-            self._known = {word: self._known[word] for word in distinct if word in self._known}
-        self._known.update(found)
-        return pc.replace_with_mask(known, known.is_null(), pa.array([found[word] for word in new], pa.binary()))
-
-    def _inner_ids(self, words: list[bytes]) -> np.ndarray:
-        """Words that begin at a cut can be encoded in a row, and told apart again by the tokens' lengths."""
-        rows = [b"".join(words[at : at + _WORDS_PER_CALL]).decode() for at in range(0, len(words), _WORDS_PER_CALL)]
-        ids = np.concatenate(self._ids(rows or [""]))
-        edges = np.searchsorted(edges_of(self._token_bytes[ids]), edges_of(list(map(len, words))))
-        return binary_array(ids, edges * ID_BYTES).to_numpy(False)
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        spelled = words.to_numpy(False)
+        known = pa.array(list(map(self._known.get, spelled)), pa.binary())
+        is_new = known.is_null().to_numpy(False)
+        found = self._encode_in_rows(words.filter(is_new))
+        if len(self._known) + len(found) > _CACHED_WORDS:
+            self._known = {word: self._known[word] for word in spelled[~is_new]}
+        is_short = pc.binary_length(found).to_numpy() <= _CACHED_TOKENS * ID_BYTES
+        self._known.update(zip(spelled[is_new][is_short], found.to_numpy(False)[is_short]))
+        return pc.replace_with_mask(known, is_new, found)
+
+    def _encode_in_rows(self, words: pa.Array) -> pa.Array:
+        """A word that begins at a cut can be encoded behind any other, and told apart by the tokens' lengths."""
+        data, edges = flat_bytes(words)
+        starts = edges[:-1]
+        may_follow = (data[starts] == ord(" ")) & self._starts_word[data[np.minimum(starts + 1, edges[1:] - 1)]]
+        may_follow[::_WORDS_PER_CALL] = False
+        rows = binary_array(data, np.append(starts[~may_follow], edges[-1])).cast(pa.string())
+        ids = np.concatenate(self._ids(rows.to_pylist() or [""]))
+        return binary_array(ids, np.searchsorted(edges_of(self._token_bytes[ids]), edges) * ID_BYTES)
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)

@@ -31,6 +31,8 @@ def once_per_worker(spark: SparkSession, path: str, build: Callable[[str], Built
 
     def built() -> Built:
         if "built" not in shipped.value:
+            # A task owns one core, and every further thread of the library would hold memory of its own.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shipped.value["built"] = build(shipped.value["definition"])
         return shipped.value["built"]
 
