@@ -96,6 +96,14 @@ def test_odd_rows_round_trip(spark):
     assert {row.sequence_id: row.ids for row in assemble_sequences(pieces).collect()} == expected
 
 
+def test_lengths_that_fit_badly_are_cut_only_if_padding_matters(spark):
+    texts = [*["x " * 19 + "x"] * 100, *["x " * 9 + "x"] * 30]
+    docs = (documents(spark, texts), tokenizer_file(BYTE_BPE), 32)
+    whole, tight = (pack_documents(*docs, max_padding=share).toArrow().to_pylist() for share in (1, 0.01))
+    assert len(whole) == len(texts) and assert_packs(whole, dict(enumerate(texts)), 32) == pytest.approx(770 / 3200)
+    assert len(tight) < 1.5 * len(texts) and assert_packs(tight, dict(enumerate(texts)), 32) < 0.01
+
+
 def test_repeated_rows_are_one_document_and_empty_tables_stay_empty(spark):
     rows = table(spark, [(1, "b"), (1, "b"), (1, "a"), (None, "c")], "doc_id bigint, text string")
     assert_packs(pack_documents(rows, tokenizer_file(BYTE_BPE)).toArrow().to_pylist(), {1: "b"}, 1024)

@@ -3,7 +3,7 @@
 A turn's content is a list of typed parts. A visitor flattens them in order: text is escaped, and an image, audio
 clip or document becomes a placeholder, with a record of its reference and of the tokens it will expand to.
 
-    <s>[INST]Who is this? [IMG][/INST][RESP]A tram driver.[/RESP]</s>
+    <s>[INST]What is this? [IMG][/INST][RESP]A tram.[/RESP]</s>
 
 Only control strings are escaped, by writing their first character as an entity, so other text is left as it is.
 """

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from timepoint.llm.buffers import binary_array, edges_of, flat_bytes, ranges, sliced_batches
 from timepoint.llm.corpus import document_texts, stored
-from timepoint.llm.cutting_stock import TOLERANCE, Pattern, plan_patterns
+from timepoint.llm.cutting_stock import Pattern, plan_patterns
 from timepoint.llm.encoding import ID_BYTES, WordCachingEncoder
 from timepoint.llm.vocabularies import once_per_worker
 from timepoint.operators.joins import join_lookup
@@ -25,14 +25,17 @@ _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, part b
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 0, tolerance: float = TOLERANCE
+    docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 0, max_padding: float = 0.01
 ) -> DataFrame:
     """Place every token of every document, and `end_id` after each, into sequences of at most `capacity`.
 
-    A document is cut only if it is longer than a sequence: into full sequences and one rest. Returns one row per
-    piece: `doc_id`, its `start` and `length` among the document's `doc_tokens`, its `sequence_id` and `offset`
-    there, and its `ids` as little-endian 32-bit integers. Sequences are numbered from 0 and filled without gaps;
-    whatever room is left at the end of one is padding. Planning takes memory in the square of `capacity`.
+    A long document is cut into full sequences and one rest. Nothing else is cut, unless the lengths fit together
+    so badly that padding would exceed both one sequence and `max_padding` of the tokens. The emptiest patterns
+    are then closed up, and their pieces cut where they cross into the next sequence.
+
+    Returns one row per piece: `doc_id`, its `start` and `length` among the document's `doc_tokens`, its
+    `sequence_id` and `offset` there, and its `ids` as little-endian 32-bit integers. Sequences are numbered from 0
+    and filled without gaps; the room left at the end is padding. Planning takes memory in the square of `capacity`.
 
     A null or empty text is just `end_id`. Pieces of equal length are placed in the order in which they are read.
     Other columns are ignored, and `one_row_per_document` settles null and repeated ids.
@@ -48,9 +51,19 @@ def pack_documents(
     for length, count in counts.groupBy("length").sum("count").collect():
         demand[length] = count
 
-    place = _place(docs.sparkSession, plan_patterns(demand, tolerance), demand, F.col("before") + F.col("rank"))
-    placed = join_lookup(pieces, counts.drop("count"), ["length", "part"]).withColumn("place", place)
-    return placed.select("doc_id", "start", "length", "doc_tokens", "place.sequence_id", "place.offset", "ids")
+    plan = plan_patterns(demand)
+    closed_up = _emptiest(plan, capacity, max_padding)
+    position = _position(docs.sparkSession, _slots(plan, closed_up, demand), demand, F.col("before") + F.col("rank"))
+    placed = join_lookup(pieces, counts.drop("count"), ["length", "part"]).withColumn("position", position)
+    return (_cut_at_edges(placed, capacity) if closed_up else placed).select(
+        "doc_id",
+        "start",
+        "length",
+        "doc_tokens",
+        F.expr(f"position div {capacity}").alias("sequence_id"),
+        (F.col("position") % capacity).alias("offset"),
+        "ids",
+    )
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -97,27 +110,54 @@ def _cut_into_pieces(texts: DataFrame, tokenizer_path: str, capacity: int, end_i
     return texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(cut, _PIECES)
 
 
-def _place(spark: SparkSession, plan: Counter[Pattern], demand: np.ndarray, rank: Column) -> Column:
-    """The sequence and offset of the piece with a `length` and rank.
+def _emptiest(plan: Counter[Pattern], capacity: int, max_padding: float) -> set[Pattern]:
+    """The patterns that have to give up their padding; none for ordinary text."""
+    padding = {pattern: (capacity - sum(pattern)) * times for pattern, times in plan.items()}
+    tokens = capacity * plan.total() - sum(padding.values())
+    excess, chosen = sum(padding.values()) - max(max_padding * tokens, capacity), set()
+    for pattern in sorted(plan, key=sum):
+        if excess > 0:
+            chosen.add(pattern)
+            excess -= padding[pattern]
+    return chosen
+
 
-    A slot is one length's items in all uses of one pattern. A plan has a few patterns per length, so the
-    broadcast table of slots is bounded by the capacity, whatever the size of the corpus.
+def _slots(plan: Counter[Pattern], closed_up: set[Pattern], demand: np.ndarray) -> np.ndarray:
+    """One column per length of each pattern, by the first piece that it takes when all are sorted by length.
+
+    A plan has a few patterns per length, so this table is bounded by the capacity, whatever the size of the corpus.
     """
-    slots, next_piece, next_sequence = [], edges_of(demand), 0
-    for pattern, times in sorted(plan.items(), reverse=True):
+    slots, next_piece, position = [], edges_of(demand), 0
+    for pattern in sorted(plan, key=lambda pattern: (pattern in closed_up, pattern)):
+        stride = sum(pattern) if pattern in closed_up else len(demand) - 1
         for length, side_by_side in Counter(pattern).items():
-            slots.append((next_piece[length], side_by_side, next_sequence, sum(pattern[: pattern.index(length)])))
-            next_piece[length] += side_by_side * times
-        next_sequence += times
-    shipped = spark.sparkContext.broadcast((edges_of(demand), np.array(sorted(slots), np.int64).T))
-
-    @F.arrow_udf("sequence_id bigint, offset bigint")
-    def place(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
-        first_of_length, (first_piece, side_by_side, first_sequence, first_offset) = shipped.value
+            slots.append((next_piece[length], side_by_side, position + sum(pattern[: pattern.index(length)]), stride))
+            next_piece[length] += side_by_side * plan[pattern]
+        position += stride * plan[pattern]
+    return np.array(sorted(slots), np.int64).T
+
+
+def _position(spark: SparkSession, slots: np.ndarray, demand: np.ndarray, rank: Column) -> Column:
+    """Where the piece with a `length` and rank begins, in all sequences laid end to end."""
+    shipped = spark.sparkContext.broadcast((edges_of(demand), slots))
+
+    @F.arrow_udf("bigint")
+    def position(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
+        first_of_length, (first_piece, side_by_side, first_position, stride) = shipped.value
         piece = first_of_length[lengths.to_numpy()] + ranks.to_numpy()
         slot = np.searchsorted(first_piece, piece, "right") - 1
-        use, position = np.divmod(piece - first_piece[slot], side_by_side[slot])
-        places = [first_sequence[slot] + use, first_offset[slot] + position * lengths.to_numpy()]
-        return pa.StructArray.from_arrays(places, ["sequence_id", "offset"])
+        use, neighbours = np.divmod(piece - first_piece[slot], side_by_side[slot])
+        return pa.array(first_position[slot] + use * stride[slot] + neighbours * lengths.to_numpy())
+
+    return position("length", rank)
 
-    return place("length", rank)
+
+def _cut_at_edges(placed: DataFrame, capacity: int) -> DataFrame:
+    room, skipped = capacity - F.col("position") % capacity, F.col("skipped")
+    cuts = F.array_compact(F.array(F.lit(0), F.when(F.col("length") > room, room)))
+    return (
+        placed.withColumn("skipped", F.explode(cuts))
+        .withColumns({name: F.col(name) + skipped for name in ("start", "position")})
+        .withColumn("length", F.least(F.col("length") - skipped, room))
+        .withColumn("ids", F.substring("ids", skipped * ID_BYTES + 1, F.col("length") * ID_BYTES))
+    )
