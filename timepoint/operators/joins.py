@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.operators.skew import HOT_ROWS, hot_key_test
+from timepoint.session import expected_bytes
 
 BROADCAST_BYTES = 64 * 2**20
 
@@ -44,8 +45,7 @@ def join_lookup(
 
 def _fits(lookup: DataFrame, limit: int) -> bool:
     """Measure a lookup, unless Spark expects it to be huge and its first rows already prove it too large."""
-    expected = int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if expected > _FAR_TOO_LARGE * limit and not lookup.select().offset(limit // _ROW_BYTES).isEmpty():
+    if expected_bytes(lookup) > _FAR_TOO_LARGE * limit and not lookup.select().offset(limit // _ROW_BYTES).isEmpty():
         return False
     sizes = [str(_ROW_BYTES + 8 * len(lookup.columns))]
     for name, kind in lookup.dtypes:

@@ -95,6 +95,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def expected_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a result's size, without running anything: close for a scan, else a loose upper bound."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit a few independent Spark jobs at once, so that one's stragglers don't idle the cluster."""
     with ThreadPoolExecutor() as pool:
