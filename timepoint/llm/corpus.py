@@ -4,7 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint.llm.buffers import SLICE_BYTES
-from timepoint.session import configured, scratch_folder
+from timepoint.session import configured, expected_bytes, scratch_folder
+
+_WORTH_A_TASK_BYTES = 2**20
+# Parquet's usual row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -12,6 +16,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The `documents` of a corpus. Text costs much per byte, so a lone small file is shared out among the cores."""
+    docs, cores = read_table(spark, folder, "documents"), spark.sparkContext.defaultParallelism
+    tasks = expected_bytes(docs) // _WORTH_A_TASK_BYTES
+    is_lone_small_file = 1 < tasks < _ROW_GROUP_BYTES // _WORTH_A_TASK_BYTES and len(docs.inputFiles()) == 1
+    return docs.repartition(min(tasks, cores), "doc_id") if is_lone_small_file else docs
+
+
 def one_row_per_document(docs: DataFrame) -> DataFrame:
     """Make `doc_id` a key, as operators that compare documents need it to be.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.llm.corpus import read_table
+from timepoint.llm.corpus import read_documents, read_table
 from timepoint.llm.decontamination import find_contamination
 from timepoint.llm.packing import pack_documents
 from timepoint.llm.quality import fit_quality_model, is_held_out, quality_score, trusted_documents
@@ -19,14 +19,14 @@ TOKEN_LIMIT = 2048
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
-    pieces = pack_documents(read_table(spark, folder, "documents"), tokenizer_file(BYTE_BPE))
+    pieces = pack_documents(read_documents(spark, folder), tokenizer_file(BYTE_BPE))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats an earlier string of 100 bytes, with a digest of the rest."""
-    return remove_earlier_strings(read_table(spark, folder, "documents")).select(
+    return remove_earlier_strings(read_documents(spark, folder)).select(
         "doc_id",
         "n_bytes",
         _covered(F.col("spans")).alias("n_removed"),
@@ -37,13 +37,13 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash and the first document of its group of near duplicates."""
-    components = simhash_components(read_table(spark, folder, "documents"))
+    components = simhash_components(read_documents(spark, folder))
     return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document come from the benchmark, with a digest of the items."""
-    found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    found = find_contamination(read_documents(spark, folder), read_table(spark, folder, "benchmark"))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
         "doc_id",
@@ -57,7 +57,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in a repeated passage of 35 words, with a digest of the rest."""
-    cleaned = remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+    cleaned = remove_repeated_passages(read_documents(spark, folder).select("doc_id", "text"))
     return cleaned.withColumns({"n_removed": _covered(F.col("spans")), "words": split_words(F.col("text"))}).select(
         "doc_id",
         (F.size("words") + F.col("n_removed")).alias("n_words"),
@@ -68,7 +68,7 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality, by a model that never saw the labels of the held-out third."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     model = fit_quality_model(docs, trusted_documents(read_table(spark, folder, "labels")))
     scored = docs.select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), quality_score(F.col("text"), model).alias("score")
@@ -78,7 +78,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds `TOKEN_LIMIT`."""
-    return count_tokens(read_table(spark, folder, "documents"), tokenizer_file(WORD_BPE)).select(
+    return count_tokens(read_documents(spark, folder), tokenizer_file(WORD_BPE)).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
         "n_tokens",
