@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.llm.corpus import read_table, stored
+from timepoint.llm.corpus import read_documents, read_table, stored
 from timepoint.llm.decontamination import drop_contaminated
 from timepoint.llm.packing import pack_documents
 from timepoint.llm.quality import fit_quality_model, quality_score, trusted_documents
@@ -25,7 +25,7 @@ from timepoint.session import open_session
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier rejects. It is learnt from the corpus that the labels refer to."""
     trusted = trusted_documents(read_table(spark, sf_dir, "labels"))
-    model = fit_quality_model(read_table(spark, sf_dir, "documents"), trusted)
+    model = fit_quality_model(read_documents(spark, sf_dir), trusted)
     return docs.where(quality_score(F.col("text"), model) >= 0.5)
 
 
@@ -67,7 +67,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written to the shared folder and read back for the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
