@@ -123,7 +123,7 @@ def format_conversations(
 
     Every row is a turn, repeated ones too. Turns with the same number are ordered by role and content within a
     segment, and those without one end the first. Null texts and roles are empty, null ids form one conversation,
-    and other columns are ignored.
+    and other columns are ignored. Texts of any length are taken whole, and an empty table gives an empty result.
     """
     parts = text_parts(F.col("text")) if parts is None else F.coalesce(parts, F.array().cast(f"array<{PART}>"))
     role, content = F.coalesce("role", F.lit("")).alias("role"), _flatten(parts, flattener).alias("content")

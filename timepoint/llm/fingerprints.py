@@ -37,7 +37,10 @@ def sketch(text: Column, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORD
 
 
 def fingerprint_documents(docs: DataFrame, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Add the `sketch` of `text` and its estimated `distinct_shingles` to every row, replacing such columns."""
+    """Add the `sketch` of `text` and its estimated `distinct_shingles` to every row, replacing such columns.
+
+    Repeated rows stay and get equal sketches, a null text gets an empty one, and an empty table stays empty.
+    """
     sketched = docs.withColumn("sketch", sketch(F.col("text"), k, shingle_words))
     return sketched.withColumn("distinct_shingles", distinct_count(F.col("sketch"), k))
 

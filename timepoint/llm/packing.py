@@ -39,6 +39,7 @@ def pack_documents(
 
     A null or empty text is just `end_id`. Pieces of equal length are placed in the order in which they are read.
     Other columns are ignored, and `one_row_per_document` settles null and repeated ids.
+    Texts of any length are taken whole, and an empty table gives an empty result.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive.")

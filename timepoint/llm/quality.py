@@ -59,8 +59,8 @@ def fit_quality_model(docs: DataFrame, trusted: DataFrame, prior: float | None =
     """Learn from all of `docs` as unlabelled text and those whose `doc_id` is in `trusted` as positives.
 
     Only texts are looked at. Each row of `docs` counts, repeated ones too; repeated and null trusted ids and all
-    other columns don't matter. Without a trusted document, nothing can be told apart and every text is accepted.
-    `prior` replaces the estimated share of good text.
+    other columns don't matter. Without a trusted document, as with empty tables, nothing can be told apart and
+    every text is accepted. `prior` replaces the estimated share of good text.
     """
     marks = trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(True))
     placed = docs.select("doc_id", _cell(F.col("text")).alias("cell")).join(marks, "doc_id", "left")

@@ -49,6 +49,7 @@ def simhash_components(
 
     Texts without words all have fingerprint 0 and are linked like any others. Other columns are ignored, and
     `one_row_per_document` settles null and repeated ids. `tree_size` changes the plan, never the result.
+    Texts of any length are taken whole, and an empty table gives an empty result.
     """
     if not 0 <= radius < BITS // 2:
         raise ValueError(f"radius must be from 0 to {BITS // 2 - 1}.")

@@ -36,6 +36,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 35, buckets: Buck
 
     A text that loses nothing comes back unchanged, null included; one that loses all words is empty.
     `one_row_per_document` settles null and repeated ids.
+    Texts of any length are taken whole, and an empty table gives an empty result.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive.")

@@ -30,6 +30,7 @@ def remove_earlier_strings(docs: DataFrame, min_bytes: int = 100, buckets: Bucke
     byte `spans`, and the `kept` bytes, which are binary because a span may end inside a character.
 
     A null text is empty, other columns are ignored, and `one_row_per_document` settles null and repeated ids.
+    Texts of any length are taken whole, and an empty table gives an empty result.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive.")

@@ -30,6 +30,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_length: int = CHUNK
 
     No begin or end token is counted; a special token's string inside a text counts as that one token. Null and
     empty texts have 0. Every row is kept, repeated ones too, and an existing `n_tokens` column is replaced.
+    Nothing is truncated, and an empty table gives an empty result.
     """
     compiled = once_per_worker(docs.sparkSession, tokenizer_path, CountingTransducer)
 

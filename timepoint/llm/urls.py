@@ -92,6 +92,7 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = ())
     Of the rules that fit, the one with the longest name wins, and of equally long ones the first. Without a rule,
     a probability above one half blocks. A null or malformed URL is judged as an empty host and path. Every row is
     kept, repeated ones too, and existing columns with these five names are replaced.
+    URLs of any length are taken whole, and an empty table gives an empty result.
     """
     weights, bias = pages.sparkSession.sparkContext.broadcast(model.weights), model.bias
 
