@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder with the corpus's tables.
 All but the last return the columns that they were given. In every stage a null text is an empty one, and from the
-second on, rows without a `doc_id` are left out and rows that share one are a single document.
+second on, rows without a `doc_id` are left out and rows that share one are a single document. Texts of any
+length are taken whole, further columns pass through under any name, and no documents give no rows.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
