@@ -139,7 +139,11 @@ class PartitionedTable:
 
     def _progress(self) -> dict:
         """The ranges of applied batch numbers, and the partitions that the last of them touched."""
-        return json.loads(files.read_text_if_present(f"{self.path}/_progress.json") or '{"applied": [], "touched": []}')
+        if recorded := files.read_text_if_present(f"{self.path}/_progress.json"):
+            return json.loads(recorded)
+        # Version 0.1 left one marker per batch.
+        marked = sorted(int(name) for name in files.names_in(f"{self.path}/_applied") if name.isdigit())
+        return {"applied": [(number, number) for number in marked], "touched": []}
 
     def _overwrite(self, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -71,6 +71,8 @@ class LiveTable(ABC):
     @cached_property
     def _buckets(self) -> int:
         if not files.exists(record := f"{self.path}/_buckets"):
+            if files.exists(f"{self.path}/table"):
+                raise ValueError(f"{self.path} was written without buckets by version 0.1. Stream into a new folder.")
             files.write_text(record, str(self._wanted_buckets))
         return int(files.read_text(record))
 
