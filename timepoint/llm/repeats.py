@@ -80,9 +80,11 @@ def repeated_spans(texts: DataFrame, finder: RepeatFinder, buckets: Buckets) ->
     width = math.ceil(count ** (1 / levels))
     hot = _hot_minimisers(texts, finder, buckets) if size > buckets.text_bytes else []
 
-    def by_bucket(packets: DataFrame) -> GroupedData:
+    def by_bucket(packets: DataFrame, below: int = 0) -> GroupedData:
+        """Deal the groups out in turn; hashing so few of them would leave some tasks three times the load."""
         tasks = max(cores, count // _BUCKETS_PER_TASK)
-        return packets.repartition(tasks, "bucket", "share").groupBy("bucket", "share")
+        dealt = packets.withColumn("task", ((F.col("bucket") * width**below + F.col("share")) % tasks).cast("int"))
+        return dealt.repartitionById(tasks, "task").groupBy("task", "bucket", "share")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs in sliced_batches(batches, buckets.text_bytes):
@@ -91,11 +93,11 @@ def repeated_spans(texts: DataFrame, finder: RepeatFinder, buckets: Buckets) ->
 
     def relay(packets: DataFrame, below: int) -> DataFrame:
         def deal_on(key: tuple[pa.Scalar, ...], received: pa.Table) -> pa.Table:
-            bucket, share = (part.as_py() for part in key)
+            _, bucket, share = (part.as_py() for part in key)
             records = finder.merge(_unpack(received["records"]))
             return pa.table(_deal(finder, records, _unpack(received["settled"]), bucket, share, width, below))
 
-        return by_bucket(packets).applyInArrow(deal_on, _PACKETS)
+        return by_bucket(packets, below).applyInArrow(deal_on, _PACKETS)
 
     def solve(packets: pa.Table) -> pa.Table:
         found = [finder.repeats(finder.merge(_unpack(packets["records"]))), *_unpack(packets["settled"])]
