@@ -22,7 +22,7 @@ from tests.llm.samples import (
 )
 from timepoint.llm import queries, repeats
 from timepoint.llm.buffers import edges_of
-from timepoint.llm.minimisers import stretches
+from timepoint.llm.minimisers import Selection, stretches
 from timepoint.llm.repeats import Buckets
 from timepoint.llm.substring_dedup import remove_repeated_passages
 from timepoint.llm.suffix_dedup import remove_earlier_strings
@@ -67,7 +67,7 @@ def test_every_window_lies_in_one_stretch_and_a_hot_minimiser_is_spread():
     symbols, edges = texts.ravel(), edges_of([100] * 700)
 
     def keys(hot: list[int]) -> Counter:
-        found = list(stretches(symbols, edges, 30, 6, np.array(hot, np.int64)))
+        found = [run for part in range(3) for run in stretches(symbols, edges, 30, 6, Selection(tuple(hot), part, 3))]
         starts = [at for part in found for start, end in zip(part.start, part.end) for at in range(start, end - 29)]
         assert sorted(starts) == [edge + step for edge in edges[:-1] for step in range(71)]
         distinct = {(key, symbols[start:end].tobytes()) for part in found for start, end, _, key in zip(*part)}

@@ -15,6 +15,8 @@ from timepoint.llm.buffers import group_starts, ranges
 _BLOCK_WINDOWS = 2**15
 _MOST_STRETCHES = 2**17
 _POSITION_BITS = np.uint64(2**24 - 1)
+# A key's low bits choose its bucket, and the others its part.
+_ROUTE_BITS = 40
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
@@ -27,6 +29,14 @@ class Stretches(NamedTuple):
     key: np.ndarray
 
 
+class Selection(NamedTuple):
+    """The minimisers that are too `hot` to use, and which one of so many parts of all keys is wanted."""
+
+    hot: tuple[int, ...] = ()
+    part: int = 0
+    parts: int = 1
+
+
 def run_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
     """A hash of every run of `length` symbols, built by doubling the length."""
     hashes = symbols.astype(np.uint64) + np.uint64(1)
@@ -36,21 +46,21 @@ def run_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
     return hashes * np.uint64(_GOLDEN_RATIO)
 
 
-def stretches(symbols: np.ndarray, edges: np.ndarray, window: int, gram: int, hot: np.ndarray) -> Iterator[Stretches]:
-    """Put each window of the texts between `edges` into exactly one stretch, a bounded number at a time.
+def stretches(symbols: np.ndarray, edges: np.ndarray, window: int, gram: int, wanted: Selection) -> Iterator[Stretches]:
+    """Put each window of the texts between `edges` into one stretch of one part, a bounded number at a time.
 
-    A window whose minimiser is among the `hot` keys becomes a stretch of its own, keyed by all its symbols.
+    A window whose minimiser is hot becomes a stretch of its own, keyed by all its symbols.
     """
     is_window = np.ones(len(symbols), bool)
     tails = np.minimum(np.diff(edges), window - 1)
     is_window[ranges(edges[1:] - tails, tails)] = False
-    found = []
+    found, hot = [], np.array(wanted.hot, np.int64)
     for begin in range(0, len(symbols) - window + 1, _BLOCK_WINDOWS):
         block = symbols[begin : begin + _BLOCK_WINDOWS + window - 1]
         starts = np.flatnonzero(is_window[begin : begin + _BLOCK_WINDOWS])
         for start, end, anchor, key in _block_stretches(block, starts, window, gram, hot):
-            if len(key):
-                found.append((start + begin, end + begin, anchor + begin, key))
+            if len(own := np.flatnonzero((key >> _ROUTE_BITS) % wanted.parts == wanted.part)):
+                found.append((start[own] + begin, end[own] + begin, anchor[own] + begin, key[own]))
         if sum(len(key) for *_, key in found) >= _MOST_STRETCHES:
             yield Stretches(*map(np.concatenate, zip(*found)))
             found = []

@@ -6,12 +6,14 @@ so their number grows with the corpus. Three things keep every task small:
 - Copies of a stretch are settled by the first task that sees two of them, and only one travels on.
 - A minimiser that too many different stretches share is given up, and its windows are spread by their own hash.
 - No task writes to more than `fan_out` buckets. A larger corpus is dealt in several levels, one digit of the
-  bucket number at a time, so that packets stay large enough to compress.
+  bucket number at a time, so that packets stay large enough to compress. The keys are then taken in as
+  many turns as there are levels, so that the shuffles on disk never add up to more than one of the whole corpus.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import Protocol
 
 import numpy as np
@@ -23,13 +25,15 @@ from pyspark.sql import functions as F
 
 from timepoint.llm.buffers import SLICE_BYTES, group_starts, sliced_batches
 from timepoint.llm.corpus import stored
-from timepoint.llm.minimisers import Stretches
+from timepoint.llm.minimisers import Selection, Stretches
+from timepoint.session import configured
 
 NO_SPANS = "CAST(array() AS array<struct<start: bigint, end: bigint>>)"
 
 _SPAN = ["doc_id", "start", "end"]
 _PACKETS = "bucket bigint, share bigint, records binary, settled binary"
 _BUCKETS_PER_TASK = 4
+_MOST_TASKS_PER_CORE = 64
 
 # Hot minimisers are sought in a sample so large that a bucket's worth of text leaves this many bytes in it.
 # The answer only chooses routes; every window is compared either way.
@@ -50,7 +54,7 @@ class RepeatFinder(Protocol):
 
     spares_first: bool
 
-    def records(self, docs: pa.RecordBatch, hot: np.ndarray) -> Iterator[pa.Table]:
+    def records(self, docs: pa.RecordBatch, wanted: Selection) -> Iterator[pa.Table]:
         """The stretches of some documents."""
 
     def encode(self, records: pa.Table) -> pa.Table:
@@ -74,22 +78,32 @@ def stretch_records(found: Stretches, doc_ids: pa.Array, edges: np.ndarray, text
 def repeated_spans(texts: DataFrame, finder: RepeatFinder, buckets: Buckets) -> DataFrame:
     """The `spans` to remove from each `doc_id` that has any: maximal, ascending, each without its `end`."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    count = max(math.ceil(size / buckets.text_bytes), cores)
+    count = max(math.ceil(size / buckets.text_bytes), texts.sparkSession.sparkContext.defaultParallelism)
     levels = max(1, math.ceil(math.log(count, buckets.fan_out)))
-    width = math.ceil(count ** (1 / levels))
-    hot = _hot_minimisers(texts, finder, buckets) if size > buckets.text_bytes else []
+    width = math.ceil((count / levels) ** (1 / levels))
+    hot = _hot_minimisers(texts, finder, buckets) if size > buckets.text_bytes else ()
+    turns = [_exchange(texts, finder, buckets, Selection(hot, turn, levels), width, levels) for turn in range(levels)]
+    with configured(texts.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        earlier = [stored(spans, "spans") for spans in turns[:-1]]
+        return stored(_maximal_spans(reduce(DataFrame.unionByName, earlier, turns[-1])), "spans")
+
+
+def _exchange(
+    texts: DataFrame, finder: RepeatFinder, buckets: Buckets, wanted: Selection, width: int, levels: int
+) -> DataFrame:
+    """The spans of the repeated windows among the `wanted` ones, found in `width` ** `levels` buckets."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(cores, width**levels // _BUCKETS_PER_TASK), cores * _MOST_TASKS_PER_CORE)
 
     def by_bucket(packets: DataFrame, below: int = 0) -> GroupedData:
         """Deal the groups out in turn; hashing so few of them would leave some tasks three times the load."""
-        tasks = max(cores, count // _BUCKETS_PER_TASK)
         dealt = packets.withColumn("task", ((F.col("bucket") * width**below + F.col("share")) % tasks).cast("int"))
         return dealt.repartitionById(tasks, "task").groupBy("task", "bucket", "share")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs in sliced_batches(batches, buckets.text_bytes):
-            for records in finder.records(docs, np.array(hot, np.int64)):
-                yield _deal(finder, records, [], 0, TaskContext.get().partitionId(), width, levels - 1)
+        runs = (run for docs in sliced_batches(batches, buckets.text_bytes) for run in finder.records(docs, wanted))
+        for number, records in enumerate(runs):
+            yield _deal(finder, records, [], 0, hash((TaskContext.get().partitionId(), number)), width, levels - 1)
 
     def relay(packets: DataFrame, below: int) -> DataFrame:
         def deal_on(key: tuple[pa.Scalar, ...], received: pa.Table) -> pa.Table:
@@ -108,14 +122,13 @@ def repeated_spans(texts: DataFrame, finder: RepeatFinder, buckets: Buckets) ->
     packets = texts.sortWithinPartitions("doc_id").mapInArrow(send, _PACKETS)
     for below in reversed(range(levels - 1)):
         packets = relay(packets, below)
-    spans = by_bucket(packets).applyInArrow(solve, "doc_id bigint, start bigint, end bigint")
-    return stored(_maximal_spans(spans), "spans")
+    return by_bucket(packets).applyInArrow(solve, "doc_id bigint, start bigint, end bigint")
 
 
-def _hot_minimisers(texts: DataFrame, finder: RepeatFinder, buckets: Buckets) -> list[int]:
+def _hot_minimisers(texts: DataFrame, finder: RepeatFinder, buckets: Buckets) -> tuple[int, ...]:
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs in sliced_batches(batches, buckets.text_bytes):
-            for records in finder.records(docs, np.array([], np.int64)):
+            for records in finder.records(docs, Selection()):
                 distinct, _ = _settle_copies(records, finder.spares_first)
                 yield from pa.table({"key": distinct["route"], "size": pc.binary_length(distinct["text"])}).to_batches()
 
@@ -128,7 +141,7 @@ def _hot_minimisers(texts: DataFrame, finder: RepeatFinder, buckets: Buckets) ->
         .where(F.col("size") > fraction * buckets.text_bytes * _BUCKETS_PER_TASK)
         .orderBy(F.desc("size"))
     )
-    return [row.key for row in heaviest.take(_TRACKED_KEYS)]
+    return tuple(row.key for row in heaviest.take(_TRACKED_KEYS))
 
 
 def _deal(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from timepoint.llm.buffers import binary_array, edges_of, flat_bytes, group_starts, ranges
 from timepoint.llm.corpus import one_row_per_document
-from timepoint.llm.minimisers import run_hashes, stretches
+from timepoint.llm.minimisers import Selection, run_hashes, stretches
 from timepoint.llm.repeats import NO_SPANS, Buckets, repeated_spans, stretch_records
 from timepoint.llm.words import BETWEEN_BLANKS
 from timepoint.operators.joins import join_lookup
@@ -78,7 +78,7 @@ class _WindowCounter:
     window: int
     spares_first = False
 
-    def records(self, docs: pa.RecordBatch, hot: np.ndarray) -> Iterator[pa.Table]:
+    def records(self, docs: pa.RecordBatch, wanted: Selection) -> Iterator[pa.Table]:
         data, byte_edges = flat_bytes(pc.binary_join_element_wise(docs["text"].cast(pa.binary()), b"", b" "))
         in_word = (data != _SPACE) & ((data < ord("\t")) | (data > ord("\r")))
         ends_word = ~in_word & np.append(False, in_word[:-1])
@@ -87,7 +87,7 @@ class _WindowCounter:
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_numpy(False)), np.uint64)
         edges = np.searchsorted(np.flatnonzero(ends_word), byte_edges)
         text = packed.tobytes()
-        for found in stretches(hashes[words.indices.to_numpy()], edges, self.window, -(-self.window // 7), hot):
+        for found in stretches(hashes[words.indices.to_numpy()], edges, self.window, -(-self.window // 7), wanted):
             texts = [text[start:end] for start, end in zip(offsets[found.start].tolist(), offsets[found.end].tolist())]
             yield stretch_records(found, docs["doc_id"], edges, texts)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from timepoint.llm.buffers import edges_of, flat_bytes
 from timepoint.llm.corpus import document_texts
-from timepoint.llm.minimisers import stretches
+from timepoint.llm.minimisers import Selection, stretches
 from timepoint.llm.repeats import NO_SPANS, Buckets, repeated_spans, stretch_records
 from timepoint.llm.suffix_runs import common_prefixes, merge_runs
 from timepoint.operators.joins import join_lookup
@@ -54,10 +54,10 @@ class _SuffixSorter:
     window: int
     spares_first = True
 
-    def records(self, docs: pa.RecordBatch, hot: np.ndarray) -> Iterator[pa.Table]:
+    def records(self, docs: pa.RecordBatch, wanted: Selection) -> Iterator[pa.Table]:
         symbols, edges = flat_bytes(docs["text"])
         data = symbols.tobytes()
-        for found in stretches(symbols, edges, self.window, max(1, self.window // 5), hot):
+        for found in stretches(symbols, edges, self.window, max(1, self.window // 5), wanted):
             leads = (found.anchor - found.start).astype(np.int32)
             texts = [data[start:end] for start, end in zip(found.start.tolist(), found.end.tolist())]
             suffixes = [text[lead:] for text, lead in zip(texts, leads.tolist())]
