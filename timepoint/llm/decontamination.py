@@ -17,9 +17,8 @@ from timepoint.llm.corpus import document_texts, one_row_per_document, stored
 from timepoint.llm.words import ascii_lower, indices, let, split_words
 from timepoint.operators.joins import join_lookup
 
-# Letters and digits of ASCII, once lower-cased, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are parted by all of ASCII but its letters and digits. Java matches a list of characters faster than ranges.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 # A fingerprint is a hash with the gram's position in its low bits, so that the least one tells its place.
 _POSITION_BITS = 30
@@ -63,7 +62,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     """
     texts = document_texts(docs)
     found = _hit_documents(texts, benchmark, window)
-    sizes = texts.select("doc_id", F.regexp_count("text", F.lit(_WORD_IN_ANY_CASE)).cast("bigint").alias("n_words"))
+    sizes = texts.select("doc_id", F.regexp_count("text", F.lit(WORD)).cast("bigint").alias("n_words"))
     nothing = {name: F.coalesce(name, F.array().cast(found.schema[name].dataType)) for name in ("spans", "item_ids")}
     return (
         join_lookup(sizes, found.drop("n_words"), ["doc_id"], "left")
