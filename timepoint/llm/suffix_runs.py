@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 _EXHAUSTED = -1
+_BYTE_BITS = 9
 
 
 def common_prefix(one: bytes, other: bytes, known: int = 0) -> int:
@@ -20,35 +21,43 @@ def common_prefixes(run: Sequence[bytes]) -> list[int]:
 def merge_runs(strings: Sequence[bytes], shared: Sequence[int], edges: Sequence[int]) -> tuple[list[int], list[int]]:
     """Merge the sorted, non-empty runs between `edges` with a loser tree; return the order and its common prefixes.
 
-    Each node keeps the loser of its match and that string's common prefix with the winner. On the path of the
-    last string put out, all those prefixes refer to that string, as does the prefix of the next of its run. So
-    the longer prefix wins without a look at the strings, and equal ones are compared only from there on.
+    Each node keeps the loser of its match and that string's `_closeness` to the winner. On the path of the last
+    string put out, all of those refer to that string, as does the closeness of the next of its run. So the closer
+    string wins without a look at either, and equally close ones are compared only beyond their known prefix.
     """
-    heads, ends = list(edges[:-1]), edges[1:]
+    heads, ends, entering = list(edges[:-1]), edges[1:], list(map(_closeness, strings, shared))
     runs = len(heads)
-    losers, prefixes = [0] * runs, [0] * runs
+    losers, held = [0] * runs, [0] * runs
     winners = [0] * runs + list(range(runs))
     for node in range(runs - 1, 0, -1):
-        left, right = winners[2 * node], winners[2 * node + 1]
-        one, other = strings[heads[left]], strings[heads[right]]
-        prefixes[node] = same = common_prefix(one, other)
-        winners[node], losers[node] = (left, right) if one[same:] <= other[same:] else (right, left)
+        winners[node], losers[node] = sorted(winners[2 * node : 2 * node + 2], key=lambda run: strings[heads[run]])
+        loser = strings[heads[losers[node]]]
+        held[node] = _closeness(loser, common_prefix(loser, strings[heads[winners[node]]]))
 
     order, merged = [], []
-    run, known = winners[1], 0
-    while known != _EXHAUSTED:
-        order.append(heads[run])
-        merged.append(known)
-        heads[run] += 1
-        known = shared[heads[run]] if heads[run] < ends[run] else _EXHAUSTED
+    run, closeness = winners[1], 0
+    while closeness != _EXHAUSTED:
+        order.append(head := heads[run])
+        merged.append(closeness >> _BYTE_BITS)
+        heads[run] = head = head + 1
+        closeness = entering[head] if head < ends[run] else _EXHAUSTED
         node = (runs + run) >> 1
         while node:
-            if prefixes[node] > known:
-                run, losers[node], known, prefixes[node] = losers[node], run, prefixes[node], known
-            elif prefixes[node] == known != _EXHAUSTED:
+            if (rival := held[node]) > closeness:
+                run, losers[node], closeness, held[node] = losers[node], run, rival, closeness
+            elif rival == closeness != _EXHAUSTED:
                 one, other = strings[heads[run]], strings[heads[losers[node]]]
-                prefixes[node] = same = common_prefix(one, other, known)
-                if other[same:] < one[same:]:
-                    run, losers[node] = losers[node], run
+                end = min(len(one), len(other))
+                same = min((closeness >> _BYTE_BITS) + 1, end)
+                while same < end and one[same] == other[same]:
+                    same += 1
+                if same < len(one) and (same == end or other[same] < one[same]):
+                    run, losers[node], other = losers[node], run, one
+                held[node] = _closeness(other, same)
             node >>= 1
     return order, merged
+
+
+def _closeness(string: bytes, known: int) -> int:
+    """Of strings that share `known` bytes with the same lesser one, the greatest value marks the least string."""
+    return known << _BYTE_BITS | (255 - string[known] if known < len(string) else 256)
