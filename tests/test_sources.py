@@ -81,6 +81,13 @@ def test_files_with_protobuf_types_and_missing_columns_are_cast(spark, tmp_path)
     assert dict(rows.dtypes)["timestamp"] == "bigint"
 
 
+def test_a_flat_table_may_have_unsigned_epochs_too(spark, tmp_path):
+    columns = {"date": [march(10)], "base64url": ["42"], "timestamp": pa.array([7], pa.uint64())}
+    pq.write_table(pa.table(columns), tmp_path / f"{VEHICLE_POSITIONS}.parquet")
+    positions = Extract(spark, str(tmp_path)).positions
+    assert tuples(positions.select("partition_date", "feed_base64", "timestamp")) == [(march(10), "42", 7)]
+
+
 def test_every_file_may_have_types_of_its_own(spark, tmp_path):
     kinds = [pa.int64(), pa.uint64(), pa.uint32(), pa.int16(), pa.float64(), pa.int64()]
     for number, kind in enumerate(kinds):

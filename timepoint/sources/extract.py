@@ -10,26 +10,32 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.schemas import FEED_TYPES, SERVICE_ALERTS, TABLE_COLUMNS, TRIP_UPDATES, VEHICLE_POSITIONS, ddl
-from timepoint.session import scratch_folder, side_by_side
+from timepoint.session import qualified, scratch_folder, side_by_side
 from timepoint.sources import files
 from timepoint.sources.archive import feed_rows, read_feed, write_feed
 from timepoint.sources.inventory import INVENTORY_FILE, read_inventory, write_inventory
+from timepoint.sources.listing import table_types
 
 
 @dataclass(frozen=True)
 class Extract:
-    """The input tables of a folder, read with their declared schemas."""
+    """The input tables of a folder, in their declared types."""
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self):
+        object.__setattr__(self, "folder", qualified(self.spark, self.folder))
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(ddl(TABLE_COLUMNS[name])).parquet(f"{self.folder}/{name}.parquet")
 
     def feed(self, feed_type: str, row_ids: bool = False) -> DataFrame:
         if self.is_archived(feed_type):
             return read_feed(self.spark, self.folder, feed_type, row_ids=row_ids)
-        return feed_rows(self.table(feed_type), feed_type, row_ids)
+        path = f"{self.folder}/{feed_type}.parquet"
+        stored = self.spark.read.schema(ddl(TABLE_COLUMNS[feed_type] | table_types(path))).parquet(path)
+        return feed_rows(stored, feed_type, row_ids)
 
     @property
     def feeds(self) -> dict[str, DataFrame]:

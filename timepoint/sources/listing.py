@@ -18,7 +18,7 @@ from timepoint.functions.naming import DATA_FILE
 from timepoint.schemas import EPOCH_COLUMNS, FEED_COLUMNS, PATH_COLUMNS
 from timepoint.session import configured
 from timepoint.sources import files
-from timepoint.sources.partitions import PARTS_LIST, footer, is_data_file
+from timepoint.sources.partitions import PARTS_LIST, data_files, footer, is_data_file
 
 # More files or folders than this are opened by tasks.
 LOCAL_FILES = 2000
@@ -111,6 +111,13 @@ def layouts(spark: SparkSession, partitions: Sequence[Partition], local_files: i
     return [Layout(json.loads(types), sorted(group)) for types, group in sorted(groups.items())]
 
 
+def table_types(table: str) -> dict[str, str]:
+    """The Spark types in which a flat table, one file or a folder of files alike, stores its columns."""
+    store, path = files.locate(table)
+    paths = [table] if store.get_file_info(path).is_file else [f"{table}/{name}" for name in data_files(table)[:1]]
+    return Layout(json.loads(*_stored_types(paths)), paths).types if paths else {}
+
+
 def common_types(feed_type: str, seen: Sequence[Layout], expect_unsigned_epochs: bool) -> dict[str, str]:
     """One type per column into which Spark can widen all files, for readers that must fix theirs in advance.
 
