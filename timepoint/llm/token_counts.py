@@ -80,7 +80,7 @@ def _state_maps(machine: CountingTransducer, chunks: np.ndarray) -> tuple[np.nda
     predicted, _ = _run(machine, np.full(len(chunks), START), chunks[:, -_LOOKBEHIND:])
     rows, states = np.arange(len(chunks)), np.append(START, predicted[:-1])
     maps = np.empty((3, len(chunks), 0), np.int64)
-    widths = np.zeros(len(chunks), np.int64)
+    widths, reach = np.zeros(len(chunks), np.int64), 1
     while len(rows):
         if widths[rows].max() == maps.shape[2]:
             maps = np.pad(maps, [(0, 0), (0, 0), (0, 1)], constant_values=-1)
@@ -88,12 +88,21 @@ def _state_maps(machine: CountingTransducer, chunks: np.ndarray) -> tuple[np.nda
         widths[rows] += 1
         entries, exits, emitted = maps
         leads_to = exits[:-1, :, None] == entries[1:, None, :]
-        is_missing = (exits[:-1] >= 0) & ~leads_to.any(axis=2)
-        before = np.flatnonzero(is_missing.any(axis=1))
-        rows, states = before + 1, exits[before, is_missing[before].argmax(axis=1)]
+        missing = np.where(leads_to.any(axis=2), -1, exits[:-1]).max(axis=1)
+        rows, states = _offer_ahead(np.append(-1, missing), entries, reach)
+        reach = min(2 * reach, len(chunks))
     return entries, leads_to.argmax(axis=2), emitted[:-1]
 
 
+def _offer_ahead(missing: np.ndarray, entries: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """Offer each missing state to the next chunks too. In an endless periodic word, all of them will need it."""
+    rows = np.arange(len(missing))
+    source = np.maximum.accumulate(np.where(missing >= 0, rows, 0))
+    offered = missing[source]
+    is_new = (offered >= 0) & (rows - source < reach) & (entries != offered[:, None]).all(axis=1)
+    return rows[is_new], offered[is_new]
+
+
 def _prefix_scan(successors: np.ndarray, emitted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Compose each map with all maps before it, doubling the number covered in each step."""
     successors, emitted, reach = successors.copy(), emitted.copy(), 1
