@@ -1,6 +1,8 @@
 """Viewing Arrow batches of texts as flat arrays inside a task."""
 
+import ctypes
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +19,18 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def sliced_batches(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches, cut by the size of their `text`."""
-    return (batch[rows] for batch in batches for rows in slices(batch["text"], limit))
+    """All batches of a task, cut by the size of their `text`."""
+    release_memory()
+    yield from (batch[rows] for batch in batches for rows in slices(batch["text"], limit))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive tasks, and each allocator would keep its own peak."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this call.
+    with suppress(AttributeError, OSError, TypeError):
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

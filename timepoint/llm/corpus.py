@@ -6,13 +6,19 @@ from pyspark.sql import functions as F
 from timepoint.llm.buffers import SLICE_BYTES
 from timepoint.session import configured, expected_bytes, scratch_folder
 
+# Spark sizes batches for Python by their rows, and ten thousand documents are far more than one slice.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _WORTH_A_TASK_BYTES = 2**20
 # Parquet's usual row group, which only one task can read.
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of a corpus, such as `documents`, stored in its folder as NAME.parquet."""
+    """A table of a corpus, such as `documents`, stored in its folder as NAME.parquet.
+
+    This also lowers the session's limit on the bytes of an Arrow batch, for the plans that the caller runs later.
+    """
+    spark.conf.set(_BATCH_BYTES, str(SLICE_BYTES))
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -46,7 +52,6 @@ def document_texts(docs: DataFrame) -> DataFrame:
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` as a compressed table in the shared folder, where they outlive any executor, and read it back."""
     folder = scratch_folder(rows.sparkSession, label)
-    # Spark sizes batches for Python by their rows, and ten thousand documents are far more than one slice.
-    with configured(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES):
+    with configured(rows.sparkSession, _BATCH_BYTES, SLICE_BYTES):
         rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

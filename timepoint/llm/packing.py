@@ -21,6 +21,7 @@ from timepoint.llm.encoding import ID_BYTES, WordCachingEncoder
 from timepoint.llm.vocabularies import once_per_worker
 from timepoint.operators.joins import join_lookup
 
+_SLICE_BYTES = 2 * 2**20
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, part bigint, rank bigint, ids binary"
 
 
@@ -86,7 +87,7 @@ def _cut_into_pieces(texts: DataFrame, tokenizer_path: str, capacity: int, end_i
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(capacity + 1, np.int64)
-        for docs in sliced_batches(batches):
+        for docs in sliced_batches(batches, _SLICE_BYTES):
             ids, edges = flat_bytes(pc.binary_join_element_wise(encoder().encode(docs["text"]), ending, b""))
             tokens = np.diff(edges) // ID_BYTES
             per_document = -(-tokens // capacity)

@@ -33,6 +33,7 @@ SIGNALS = {
 _LEVELS = [len(edges) + 1 for edges in SIGNALS.values()]
 GRID_CELLS = math.prod(_LEVELS)
 
+_SLICE_BYTES = 2**20
 _BLANK, _LETTER, _CAPITAL, _DIGIT, _PUNCTUATION, _SYMBOL = range(6)
 _PROSE_PUNCTUATION = ".,;:'\"()-?"
 
@@ -125,7 +126,7 @@ def minimise_risk(features: np.ndarray, positive: np.ndarray, unlabelled: np.nda
 def text_cells(texts: pa.Array) -> np.ndarray:
     """The cell of each whole text in the grid of `SIGNALS`."""
     cells = []
-    for rows in slices(texts):
+    for rows in slices(texts, _SLICE_BYTES):
         signals = _signals(texts[rows].fill_null(""))
         levels = [np.searchsorted(edges, signals[name], "right") for name, edges in SIGNALS.items()]
         cells.append(np.ravel_multi_index(levels, _LEVELS))

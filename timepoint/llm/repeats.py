@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from timepoint.llm.buffers import SLICE_BYTES, group_starts, sliced_batches
+from timepoint.llm.buffers import SLICE_BYTES, group_starts, release_memory, sliced_batches
 from timepoint.llm.corpus import stored
 from timepoint.llm.minimisers import Selection, Stretches
 from timepoint.session import configured
@@ -115,6 +115,7 @@ def _exchange(
 
     def solve(packets: pa.Table) -> pa.Table:
         found = [finder.repeats(finder.merge(_unpack(packets["records"]))), *_unpack(packets["settled"])]
+        release_memory()
         schema = pa.schema([(name, pa.int64()) for name in _SPAN])
         return pa.concat_tables([spans.select(_SPAN).cast(schema) for spans in found]).combine_chunks()
 

@@ -89,7 +89,8 @@ def _shards(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFrame:
     entries, masks, settled = fingerprints.withColumn("mask", F.lit(0).cast("bigint")), {0}, []
     while masks:
         finer = [(mask, child, _free_bits(child) > radius) for mask in masks for child in _finer_masks(mask, radius)]
-        division = fingerprints.sparkSession.createDataFrame(finer, "mask bigint, finer bigint, divisible boolean")
+        columns = dict(zip(("mask", "finer", "divisible"), map(list, zip(*finer))))
+        division = fingerprints.sparkSession.createDataFrame(pa.table(columns))
         entries = join_lookup(entries, division, ["mask"]).select(
             "fingerprint", "divisible", F.col("finer").alias("mask"), F.expr("fingerprint & finer").alias("block")
         )

@@ -25,6 +25,7 @@ from timepoint.llm.words import BETWEEN_BLANKS
 from timepoint.operators.joins import join_lookup
 
 _SPACE = ord(" ")
+_WINDOWS_AT_ONCE = 2**14
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 35, buckets: Buckets = Buckets()) -> DataFrame:
@@ -62,7 +63,8 @@ def _without_words(text: Column, spans: Column) -> Column:
         rows = zip(texts.to_pylist(), spans.to_pylist())
         return pa.array([cut(text, removed) if removed else None for text, removed in rows], pa.string())
 
-    return cut_words(text, spans)
+    # Otherwise a filter on the result would get a copy of this step, and every task a second Python worker.
+    return cut_words.asNondeterministic()(text, spans)
 
 
 def _numbered_words(packed: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -102,7 +104,9 @@ class _WindowCounter:
         words = _numbered_words(flat_bytes(records["text"].combine_chunks())[0])[0].indices.to_numpy()
         edges = edges_of(end - start)
         windows = ranges(edges[:-1], end - start - self.window + 1)
-        windows = windows[_occurs_again(run_hashes(words, self.window)[windows])]
+        blocks = np.array_split(windows, len(windows) // _WINDOWS_AT_ONCE + 1)
+        hashes = [run_hashes(words[own[0] : own[-1] + self.window], self.window)[own - own[0]] for own in blocks]
+        windows = windows[_occurs_again(np.concatenate(hashes))]
         spelled_out = sliding_window_view(words, self.window)[windows]
         windows = windows[_occurs_again(spelled_out.view(f"V{words.itemsize * self.window}").ravel())]
 
