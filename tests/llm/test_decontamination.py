@@ -7,6 +7,7 @@ import pytest
 
 from tests.comparing import plan_of
 from tests.llm.samples import ODD_TEXTS, by_id, covered, documents, prose, table, with_clashing_columns
+from timepoint.llm import queries
 from timepoint.llm.decontamination import drop_contaminated, find_contamination
 
 ITEMS = "item_id bigint, text string"
@@ -61,3 +62,8 @@ def test_empty_tables_and_no_python(spark):
     assert [(row.n_words, row.n_hit, row.contaminated) for row in clean.collect()] == [(2, 0, False)]
     assert not re.search("Python|Pandas|InArrow", plan_of(clean))
     assert find_contamination(documents(spark, []), table(spark, [(1, "a b")], ITEMS)).isEmpty()
+
+
+def test_words_are_counted_while_probing_and_not_from_the_texts_again(spark, small):
+    read = queries.benchmark_contamination(spark, small.folder).inputFiles()
+    assert read and not any("documents.parquet" in name for name in read)

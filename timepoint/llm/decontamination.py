@@ -60,9 +60,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     Null and empty texts have no words on either side. Repeated items count once, and an item without an id hits
     words but is not listed. Other columns are ignored; `one_row_per_document` settles null and repeated ids.
     """
-    texts = document_texts(docs)
-    found = _hit_documents(texts, benchmark, window)
-    sizes = texts.select("doc_id", F.regexp_count("text", F.lit(WORD)).cast("bigint").alias("n_words"))
+    sizes, found = _search(document_texts(docs), benchmark, window)
     nothing = {name: F.coalesce(name, F.array().cast(found.schema[name].dataType)) for name in ("spans", "item_ids")}
     return (
         join_lookup(sizes, found.drop("n_words"), ["doc_id"], "left")
@@ -74,7 +72,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5) -> DataFrame:
     """The rows of `docs`, with all their columns, that `find_contamination` doesn't call contaminated."""
     docs = one_row_per_document(docs)
-    found = _hit_documents(docs.select("doc_id", "text"), benchmark, window)
+    _, found = _search(docs.select("doc_id", "text"), benchmark, window)
     return join_lookup(docs, found.where(_is_contaminated(percent)).select("doc_id"), ["doc_id"], "left_anti")
 
 
@@ -82,19 +80,14 @@ def _is_contaminated(percent: int) -> Column:
     return (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words"))
 
 
-def _hit_documents(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+def _search(texts: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """The `n_words` of every document, and the findings in those that have any."""
     if window < 1:
         raise ValueError("window must be positive.")
     words = split_words(ascii_lower(F.col("text")), WORD)
     windows = stored(_item_windows(benchmark.select("item_id", words.alias("words")), window), "windows")
-    schemes = {row.length: _scheme_for(row.length, window) for row in windows.select("length").distinct().collect()}
-    in_use = sorted(set(schemes.values()), key=lambda scheme: scheme.guarantee) or [Winnowing(window)]
-
-    fingerprint = F.explode(let(words, lambda words: F.concat(*[scheme.fingerprints(words) for scheme in in_use])))
-    probes = texts.select("doc_id", fingerprint.alias("fingerprint")).select("doc_id", *_hash_and("position"))
-    hits = join_lookup(probes, stored(_window_fingerprints(windows, schemes), "fingerprints"), ["hash"])
-    place = F.struct((F.col("position") - F.col("offset")).alias("start"), "length")
-    suspects = hits.where("position >= offset").groupBy("doc_id").agg(F.collect_set(place).alias("places"))
+    probed = stored(_probe(texts.select("doc_id", words.alias("words")), windows, window), "probed")
+    suspects = probed.where(F.size("places") > 0).select("doc_id", "places")
 
     def spelled_out(words: Column) -> Column:
         def candidate(place: Column) -> Column:
@@ -103,10 +96,31 @@ def _hit_documents(texts: DataFrame, benchmark: DataFrame, window: int) -> DataF
 
         return F.transform("places", candidate)
 
-    candidates = join_lookup(texts, stored(suspects, "suspects"), ["doc_id"]).select(
-        "doc_id", F.inline(let(words, spelled_out))
+    candidates = join_lookup(texts, suspects, ["doc_id"]).select("doc_id", F.inline(let(words, spelled_out)))
+    found = stored(_per_document(join_lookup(candidates, windows, ["passage"])), "contamination")
+    return probed.select("doc_id", F.col("n_words").cast("bigint")), found
+
+
+def _probe(docs: DataFrame, windows: DataFrame, window: int) -> DataFrame:
+    """Each document's `n_words`, and the `places` in its `words` at which a fingerprint suggests a window.
+
+    This is the only pass that splits all texts, so a document's first probe stays, hit or not, to carry its size.
+    """
+    schemes = {row.length: _scheme_for(row.length, window) for row in windows.select("length").distinct().collect()}
+    in_use = sorted(set(schemes.values()), key=lambda scheme: scheme.guarantee) or [Winnowing(window)]
+    fingerprints = F.concat(*[scheme.fingerprints(F.col("words")) for scheme in in_use])
+    probes = (
+        docs.select("doc_id", F.size("words").alias("n_words"), fingerprints.alias("fingerprints"))
+        .select("doc_id", "n_words", F.posexplode_outer("fingerprints").alias("number", "fingerprint"))
+        .select("doc_id", "n_words", (F.zeroifnull("number") == 0).alias("is_first"), *_hash_and("position"))
+    )
+    start = F.col("position") - F.col("offset")
+    return (
+        join_lookup(probes, stored(_window_fingerprints(windows, schemes), "fingerprints"), ["hash"], "left")
+        .where(F.col("is_first") | (start >= 0))
+        .groupBy("doc_id", "n_words")
+        .agg(F.collect_set(F.when(start >= 0, F.struct(start.alias("start"), "length"))).alias("places"))
     )
-    return stored(_per_document(join_lookup(candidates, windows, ["passage"])), "contamination")
 
 
 def _item_windows(items: DataFrame, window: int) -> DataFrame:
