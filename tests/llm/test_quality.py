@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, sample_rows, table, with_clashing_columns
 from timepoint.llm import queries
-from timepoint.llm.quality import fit_quality_model, quality_score, trusted_documents
+from timepoint.llm.quality import fit_quality_model, quality_score, score_documents, trusted_documents
 
 
 def spoiled(chance: random.Random, text: str) -> str:
@@ -31,16 +31,25 @@ def test_junk_is_learnt_without_a_bad_example(spark, good_share):
 def test_odd_rows_get_a_score(spark):
     docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, prose(random.Random(1), 300_000)]))
     docs = docs.unionByName(docs).unionByName(docs.withColumn("doc_id", F.lit(None)))
-    model = fit_quality_model(docs, table(spark, [(3,), (3,), (10,), (None,), (99,)], "doc_id bigint"))
-    scores = [score for (score,) in docs.select(quality_score(F.col("text"), model)).collect()]
-    assert len(scores) == docs.count() and all(0 <= score <= 1 for score in scores)
+    trusted = table(spark, [(3,), (3,), (10,), (None,), (99,)], "doc_id bigint")
+    score = quality_score(F.col("text"), fit_quality_model(docs, trusted)).alias("score")
+    apart = docs.select("doc_id", score).orderBy("doc_id", "score").collect()
+    assert len(apart) == docs.count() and all(0 <= row.score <= 1 for row in apart)
+
+    in_one_pass = score_documents(docs, trusted).orderBy("doc_id", "score").collect()
+    assert in_one_pass == [(row.doc_id, pytest.approx(row.score)) for row in apart]
+
+
+def test_scores_come_from_the_stored_cells_and_not_from_the_texts_again(spark, small):
+    read = queries.quality_scores(spark, small.folder).inputFiles()
+    assert read and not any("documents.parquet" in name for name in read)
 
 
 @pytest.mark.parametrize("texts", [[], [None], ["$$$ %%%"]])
 def test_without_trusted_documents_everything_is_accepted(spark, texts):
-    docs = documents(spark, texts)
-    model = fit_quality_model(docs, table(spark, [], "doc_id bigint"))
-    assert docs.where(quality_score(F.col("text"), model) >= 0.5).count() == len(texts)
+    docs, nobody = documents(spark, texts), table(spark, [], "doc_id bigint")
+    assert docs.where(quality_score(F.col("text"), fit_quality_model(docs, nobody)) >= 0.5).count() == len(texts)
+    assert score_documents(docs, nobody).where("score >= 0.5").count() == len(texts)
 
 
 def test_only_good_labels_outside_the_held_out_third_are_trusted(spark):

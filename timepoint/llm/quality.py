@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.llm.buffers import binary_array, flat_bytes, slices
+from timepoint.llm.corpus import stored
 from timepoint.llm.descent import descend, sigmoid
+from timepoint.operators.joins import join_lookup
 
 # The signals and the edges between their levels: shares of the bytes other than blanks, and shares of the words.
 SIGNALS = {
@@ -45,6 +47,9 @@ class QualityModel:
     weights: np.ndarray
     prior: float
 
+    def scores(self, cells: np.ndarray) -> np.ndarray:
+        return sigmoid(_features(cells) @ self.weights)
+
 
 def is_held_out(doc_id: Column) -> Column:
     """A fixed third of the ids, whose labels are kept for measuring the model."""
@@ -63,15 +68,23 @@ def fit_quality_model(docs: DataFrame, trusted: DataFrame, prior: float | None =
     other columns don't matter. Without a trusted document, as with empty tables, nothing can be told apart and
     every text is accepted. `prior` replaces the estimated share of good text.
     """
-    marks = trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(True))
-    placed = docs.select("doc_id", _cell(F.col("text")).alias("cell")).join(marks, "doc_id", "left")
-    counts = placed.groupBy("cell").agg(F.count("*").alias("all"), F.count("is_trusted").alias("trusted")).toArrow()
-    cells, unlabelled, positive = (column.to_numpy() for column in counts.sort_by("cell").columns)
-    features = _features(cells)
-    if not positive.any():
-        return QualityModel(np.append(np.zeros(features.shape[1] - 1), 1.0), 1.0)
-    prior = estimate_prior(features, positive, unlabelled) if prior is None else prior
-    return QualityModel(minimise_risk(features, positive, unlabelled, prior), prior)
+    return _fit_to_cells(_placed(docs), trusted, prior)
+
+
+def score_documents(docs: DataFrame, trusted: DataFrame, prior: float | None = None) -> DataFrame:
+    """The `doc_id` and `quality_score` of each row, under the model that `fit_quality_model` learns from them all.
+
+    The texts are read only once, since the stored cells serve both to learn and to score. Every row gets a
+    `score`, with a null or repeated id too. Other columns are ignored, and an empty table gives an empty result.
+    """
+    placed = stored(_placed(docs), "cells")
+    model = _fit_to_cells(placed, trusted, prior)
+
+    @F.arrow_udf("double")
+    def score(cells: pa.Array) -> pa.Array:
+        return pa.array(model.scores(cells.to_numpy()))
+
+    return placed.select("doc_id", score("cell").alias("score"))
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
@@ -79,7 +92,7 @@ def quality_score(text: Column, model: QualityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(sigmoid(_features(text_cells(texts)) @ model.weights))
+        return pa.array(model.scores(text_cells(texts)))
 
     return score(text)
 
@@ -133,12 +146,24 @@ def text_cells(texts: pa.Array) -> np.ndarray:
     return np.concatenate(cells)
 
 
-def _cell(text: Column) -> Column:
+def _placed(docs: DataFrame) -> DataFrame:
     @F.arrow_udf("bigint")
     def cell(texts: pa.Array) -> pa.Array:
         return pa.array(text_cells(texts))
 
-    return cell(text)
+    return docs.select("doc_id", cell("text").alias("cell"))
+
+
+def _fit_to_cells(placed: DataFrame, trusted: DataFrame, prior: float | None) -> QualityModel:
+    marks = trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(True))
+    by_cell = join_lookup(placed, marks, ["doc_id"], "left").groupBy("cell")
+    counts = by_cell.agg(F.count("*").alias("all"), F.count("is_trusted").alias("trusted")).toArrow()
+    cells, unlabelled, positive = (column.to_numpy() for column in counts.sort_by("cell").columns)
+    features = _features(cells)
+    if not positive.any():
+        return QualityModel(np.append(np.zeros(features.shape[1] - 1), 1.0), 1.0)
+    prior = estimate_prior(features, positive, unlabelled) if prior is None else prior
+    return QualityModel(minimise_risk(features, positive, unlabelled, prior), prior)
 
 
 def _features(cells: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from timepoint.llm.corpus import read_documents, read_table
 from timepoint.llm.decontamination import find_contamination
 from timepoint.llm.packing import pack_documents
-from timepoint.llm.quality import fit_quality_model, is_held_out, quality_score, trusted_documents
+from timepoint.llm.quality import is_held_out, score_documents, trusted_documents
 from timepoint.llm.simhash import simhash_components
 from timepoint.llm.substring_dedup import remove_repeated_passages
 from timepoint.llm.suffix_dedup import remove_earlier_strings
@@ -68,12 +68,9 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality, by a model that never saw the labels of the held-out third."""
-    docs = read_documents(spark, folder)
-    model = fit_quality_model(docs, trusted_documents(read_table(spark, folder, "labels")))
-    scored = docs.select(
-        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), quality_score(F.col("text"), model).alias("score")
-    )
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    scored = score_documents(read_documents(spark, folder), trusted_documents(read_table(spark, folder, "labels")))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", predicted)
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
