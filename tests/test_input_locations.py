@@ -14,6 +14,7 @@ from timepoint.sources.extract import Extract
 
 QUERIES = [
     "agency_activity_rollup",
+    "agency_listing",
     "agency_vehicle_locations",
 ]
 
