@@ -16,6 +16,7 @@ QUERIES = [
     "agency_activity_rollup",
     "agency_listing",
     "agency_vehicle_locations",
+    "alert_delay_impact",
     "approx_busiest_stops",
 ]
 
