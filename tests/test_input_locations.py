@@ -18,6 +18,7 @@ QUERIES = [
     "agency_vehicle_locations",
     "alert_delay_impact",
     "approx_busiest_stops",
+    "approx_rolling_distincts",
 ]
 
 
