@@ -17,6 +17,7 @@ QUERIES = [
     "agency_listing",
     "agency_vehicle_locations",
     "alert_delay_impact",
+    "alert_versions",
     "approx_busiest_stops",
     "approx_rolling_distincts",
 ]
