@@ -20,6 +20,7 @@ QUERIES = [
     "alert_versions",
     "approx_busiest_stops",
     "approx_rolling_distincts",
+    "archive_coverage_gaps",
 ]
 
 
