@@ -22,6 +22,7 @@ QUERIES = [
     "approx_mirrored_feeds",
     "approx_rolling_distincts",
     "archive_coverage_gaps",
+    "build_all_models",
 ]
 
 
