@@ -19,6 +19,7 @@ QUERIES = [
     "alert_delay_impact",
     "alert_versions",
     "approx_busiest_stops",
+    "approx_delay_percentiles",
     "approx_mirrored_feeds",
     "approx_rolling_distincts",
     "archive_coverage_gaps",
