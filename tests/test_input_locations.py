@@ -24,6 +24,7 @@ QUERIES = [
     "approx_rolling_distincts",
     "archive_coverage_gaps",
     "build_all_models",
+    "cluster_route_speed_profiles",
 ]
 
 
