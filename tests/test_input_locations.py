@@ -25,6 +25,7 @@ QUERIES = [
     "archive_coverage_gaps",
     "build_all_models",
     "cluster_route_speed_profiles",
+    "completed_vehicle_locations",
 ]
 
 
