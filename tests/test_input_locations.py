@@ -26,6 +26,7 @@ QUERIES = [
     "build_all_models",
     "cluster_route_speed_profiles",
     "completed_vehicle_locations",
+    "current_feed_catalog",
     "download_size_estimate",
 ]
 
