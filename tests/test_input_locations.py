@@ -28,6 +28,7 @@ QUERIES = [
     "completed_vehicle_locations",
     "current_feed_catalog",
     "download_size_estimate",
+    "duplicate_ping_groups",
 ]
 
 
