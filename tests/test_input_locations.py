@@ -29,6 +29,7 @@ QUERIES = [
     "current_feed_catalog",
     "download_size_estimate",
     "duplicate_ping_groups",
+    "earliest_arrivals",
 ]
 
 
