@@ -32,6 +32,7 @@ QUERIES = [
     "earliest_arrivals",
     "fct_tides_vehicle_locations",
     "fct_tides_vehicle_locations_quality",
+    "feed_health_daily",
 ]
 
 
