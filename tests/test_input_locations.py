@@ -33,6 +33,7 @@ QUERIES = [
     "fct_tides_vehicle_locations",
     "fct_tides_vehicle_locations_quality",
     "feed_health_daily",
+    "feed_key_audit",
 ]
 
 
