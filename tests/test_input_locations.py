@@ -34,6 +34,7 @@ QUERIES = [
     "fct_tides_vehicle_locations_quality",
     "feed_health_daily",
     "feed_key_audit",
+    "feed_silences",
 ]
 
 
