@@ -35,6 +35,7 @@ QUERIES = [
     "feed_health_daily",
     "feed_key_audit",
     "feed_silences",
+    "feed_summary",
     "field_completeness",
 ]
 
