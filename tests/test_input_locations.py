@@ -1,16 +1,19 @@
-"""An extract is read wherever Spark can read it."""
+"""An extract is read wherever Spark can read it, and tables are stored wherever Spark can write them."""
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.comparing import assert_matches_definition, to_arrow, tuples
 from tests.extracts import march, ping
 from timepoint.definitions import sql_definition
 from timepoint.registry import all_queries
 from timepoint.schemas import VEHICLE_POSITIONS
+from timepoint.sources import files
 from timepoint.sources.archive import write_feed
 from timepoint.sources.extract import Extract
+from timepoint.sources.tables import replace_table
 
 QUERIES = [
     "agency_activity_rollup",
@@ -39,6 +42,8 @@ QUERIES = [
     "field_completeness",
 ]
 
+STORING_QUERIES = ["agency_vehicle_locations"]
+
 
 @pytest.fixture(scope="module")
 def mounted(spark, tmp_path_factory):
@@ -48,6 +53,13 @@ def mounted(spark, tmp_path_factory):
     return lambda folder: f"viewfs://lake/data{str(folder).removeprefix(base)}"
 
 
+@pytest.fixture
+def mounted_shared_folder(spark, mounted, tmp_path, monkeypatch):
+    """A temporary folder that jobs take for the shared one, under its address in the mount table."""
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: mounted(tmp_path))
+    return tmp_path
+
+
 @pytest.fixture
 def cluster(spark, monkeypatch):
     """The session, passing for one on a cluster."""
@@ -100,3 +112,28 @@ def test_a_further_column_may_have_a_type_that_spark_lacks(spark, mounted, tmp_p
     columns = {"date": [march(10)], "base64url": ["42"], "loaded_at": pa.array([1], pa.timestamp("ns"))}
     pq.write_table(pa.table({**columns, "timestamp": [7]}), tmp_path / f"{VEHICLE_POSITIONS}.parquet")
     assert tuples(Extract(spark, mounted(tmp_path)).positions.select("feed_base64", "timestamp")) == [("42", 7)]
+
+
+@pytest.mark.parametrize("name", STORING_QUERIES)
+def test_a_query_stores_its_tables_where_only_spark_reaches(cluster, awkward, mounted_shared_folder, name):
+    query = all_queries()[name]
+    assert_matches_definition(query(cluster, awkward.folder), query, awkward.folder)
+    assert any(mounted_shared_folder.rglob("*.parquet"))
+
+
+def test_only_a_table_is_replaced_on_a_store_that_only_spark_reaches(spark, mounted, tmp_path):
+    replace_table(spark.range(3), mounted(tmp_path / "table"))
+    assert tuples(replace_table(spark.range(1), mounted(tmp_path / "table"))) == [(0,)]
+    (notes := tmp_path / "table" / "my notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="my notes.txt"):
+        replace_table(spark.range(1), mounted(tmp_path / "table"))
+    assert notes.read_text() == "keep"
+
+
+def test_a_task_says_that_it_cannot_open_a_store_that_only_spark_reaches(spark, mounted, tmp_path):
+    (tmp_path / "table").mkdir()
+    assert files.names_in(mounted(tmp_path)) == ["table"]
+    assert files.exists(mounted(tmp_path / "table")) and not files.exists(mounted(tmp_path / "absent"))
+    assert spark.sparkContext.parallelize([str(tmp_path)], 1).flatMap(files.names_in).collect() == ["table"]
+    with pytest.raises(Py4JJavaError, match="needs Arrow to reach viewfs://lake"):
+        spark.sparkContext.parallelize([mounted(tmp_path)], 1).flatMap(files.names_in).collect()
