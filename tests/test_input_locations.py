@@ -42,7 +42,7 @@ QUERIES = [
     "field_completeness",
 ]
 
-STORING_QUERIES = ["agency_vehicle_locations"]
+STORING_QUERIES = ["agency_vehicle_locations", "approx_rolling_distincts"]
 
 
 @pytest.fixture(scope="module")
