@@ -1,5 +1,8 @@
 """An extract is read wherever Spark can read it, and tables are stored wherever Spark can write them."""
 
+import time
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +16,7 @@ from timepoint.schemas import VEHICLE_POSITIONS
 from timepoint.sources import files
 from timepoint.sources.archive import write_feed
 from timepoint.sources.extract import Extract
+from timepoint.sources.listing import layouts, list_partitions
 from timepoint.sources.tables import replace_table
 
 QUERIES = [
@@ -42,7 +46,7 @@ QUERIES = [
     "field_completeness",
 ]
 
-STORING_QUERIES = ["agency_vehicle_locations", "approx_rolling_distincts"]
+STORING_QUERIES = ["agency_vehicle_locations", "approx_rolling_distincts", "build_all_models"]
 
 
 @pytest.fixture(scope="module")
@@ -137,3 +141,28 @@ def test_a_task_says_that_it_cannot_open_a_store_that_only_spark_reaches(spark,
     assert spark.sparkContext.parallelize([str(tmp_path)], 1).flatMap(files.names_in).collect() == ["table"]
     with pytest.raises(Py4JJavaError, match="needs Arrow to reach viewfs://lake"):
         spark.sparkContext.parallelize([mounted(tmp_path)], 1).flatMap(files.names_in).collect()
+
+
+def test_an_archive_is_read_in_its_own_types_on_a_store_that_only_spark_reaches(spark, mounted, tmp_path):
+    root = tmp_path / "my archive" / VEHICLE_POSITIONS
+    for key, kind in (("007", pa.int64()), ("42", pa.uint64())):
+        (folder := root / "date=2026-03-10" / f"base64url={key}").mkdir(parents=True)
+        pq.write_table(pa.table({"timestamp": pa.array(range(50_000), kind)}), folder / "data.parquet")
+    positions = Extract(spark, mounted(root.parent)).positions
+    assert sorted(tuples(positions.groupBy("feed_base64").max("timestamp"))) == [("007", 49_999), ("42", 49_999)]
+    found = layouts(spark, list_partitions(mounted(root)), local_files=1)
+    assert [layout.stored_types for layout in found] == [{"timestamp": "bigint"}, {"timestamp": "uint64"}]
+
+
+def test_laying_out_an_archive_leaves_no_shuffle_files(spark, extract_of):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    extract, earlier = extract_of(vehicle_positions=[ping(0), ping(60)]), shuffle_files()
+    archive, deadline = extract.as_archive(), time.monotonic() + 10
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= earlier
+    assert Extract(spark, archive).positions.count() == 2
